@@ -32,6 +32,65 @@ Row = tuple
 ReduceFn = Callable[[Row, Row], Row]
 
 
+# ---------------------------------------------------------------- exact doubles through pandas
+#
+# Arrow hands a null double to pandas as NaN and turns a NaN coming back into
+# null. User functions here see Python semantics instead: a null double is
+# None and NaN stays NaN. Inputs carry a null mask that restores None; double
+# outputs travel as exact text (repr, "NaN", "Infinity") and are cast back.
+
+_DOUBLE_TYPES = (T.DoubleType, T.FloatType)
+
+
+def _double_names(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema.fields if isinstance(f.dataType, _DOUBLE_TYPES)]
+
+
+def _with_null_masks(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    doubles = _double_names(df.schema)
+    return df.select("*", *[F.col(c).isNull().alias(f"__null_{c}") for c in doubles]), doubles
+
+
+def _python_nulls(pdf: pd.DataFrame, doubles: Sequence[str]) -> pd.DataFrame:
+    for c in doubles:
+        mask = pdf.pop(f"__null_{c}").astype(bool)
+        pdf[c] = pdf[c].astype(object).where(~mask, None)
+    return pdf
+
+
+def _double_text(v: Any) -> str | None:
+    if v is None or v is pd.NA:
+        return None
+    x = float(v)
+    if x != x:
+        return "NaN"
+    if x in (float("inf"), float("-inf")):
+        return "Infinity" if x > 0 else "-Infinity"
+    return repr(x)
+
+
+def _transport_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType(
+        [T.StructField(f.name, T.StringType(), True) if isinstance(f.dataType, _DOUBLE_TYPES) else f for f in schema.fields]
+    )
+
+
+def _encode_doubles(pdf: pd.DataFrame, doubles: Sequence[str]) -> pd.DataFrame:
+    for c in doubles:
+        pdf[c] = pdf[c].astype(object).map(_double_text)
+    return pdf
+
+
+def _decode_doubles(df: DataFrame, schema: T.StructType) -> DataFrame:
+    return df.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) if isinstance(f.dataType, _DOUBLE_TYPES) else F.col(f.name) for f in schema.fields]
+    )
+
+
+def _as_schema(schema: str | T.StructType) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def map_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """One-to-one transform written as Column expressions (the fast path)."""
     return df.withColumns(columns)
@@ -40,14 +99,18 @@ def map_columns(df: DataFrame, **columns: Column) -> DataFrame:
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """One-to-one Python transform over Arrow batches; ``fn`` keeps the row count."""
 
+    out_schema = _as_schema(schema)
+    masked, doubles = _with_null_masks(df)
+    out_doubles = _double_names(out_schema)
+
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = fn(batch)
+            out = fn(_python_nulls(batch, doubles))
             if len(out) != len(batch):
                 raise ValueError("a map function must return one row per input row")
-            yield out
+            yield _encode_doubles(out[out_schema.names].copy(), out_doubles)
 
-    return df.mapInPandas(apply, schema)
+    return _decode_doubles(masked.mapInPandas(apply, _transport_schema(out_schema)), out_schema)
 
 
 def filter_rows(df: DataFrame, predicate: Column | Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
@@ -67,11 +130,16 @@ def filter_rows(df: DataFrame, predicate: Column | Callable[[pd.DataFrame], pd.S
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
     """One-to-many Python transform over Arrow batches; ``fn`` returns any number of rows."""
 
+    out_schema = _as_schema(schema)
+    masked, doubles = _with_null_masks(df)
+    out_doubles = _double_names(out_schema)
+
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield fn(batch)
+            out = fn(_python_nulls(batch, doubles))
+            yield _encode_doubles(out[out_schema.names].copy(), out_doubles)
 
-    return df.mapInPandas(apply, schema)
+    return _decode_doubles(masked.mapInPandas(apply, _transport_schema(out_schema)), out_schema)
 
 
 # ---------------------------------------------------------------- folds
@@ -116,16 +184,21 @@ def _scan_sorted(
     of the current group carries across Arrow batches. ``start(key, row)``
     opens a group with its first row, ``step(state, row)`` folds a row,
     ``finish(key, state)`` may emit the group's row, ``per_row(state, row)``
-    may emit a row after each step. Arrow hands a null double to pandas as NaN,
-    so callers that must tell null from NaN drop null values first.
+    may emit a row after each step. Null doubles arrive as None, NaN as NaN.
     """
     groups, order, fields = list(groups), list(order), list(fields)
-    sorted_rows = data.repartition(*[F.col(g) for g in groups]).sortWithinPartitions(*groups, *order)
+    masked, doubles = _with_null_masks(data.select(*dict.fromkeys([*groups, *order, *fields])))
+    sorted_rows = masked.repartition(*[F.col(g) for g in groups]).sortWithinPartitions(*groups, *order)
     width = len(groups)
+    out_doubles = _double_names(schema)
+
+    def frame(rows: list) -> pd.DataFrame:
+        return _encode_doubles(pd.DataFrame(rows, columns=schema.names), out_doubles)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, state, out = None, None, []
         for batch in batches:
+            batch = _python_nulls(batch, doubles)
             for rec in batch[groups + fields].itertuples(index=False, name=None):
                 rec = tuple(_plain(v) for v in rec)
                 k, row = rec[:width], rec[width:]
@@ -142,15 +215,15 @@ def _scan_sorted(
                     if emitted is not None:
                         out.append(emitted)
             if len(out) >= 10_000:
-                yield pd.DataFrame(out, columns=schema.names)
+                yield frame(out)
                 out = []
         if key is not None:
             done = finish(key, state)
             if done is not None:
                 out.append(done)
-        yield pd.DataFrame(out, columns=schema.names)
+        yield frame(out)
 
-    return sorted_rows.mapInPandas(run, schema)
+    return _decode_doubles(sorted_rows.mapInPandas(run, _transport_schema(schema)), schema)
 
 
 def reduce_rows(

@@ -33,7 +33,11 @@ PARSED_SCHEMA = "line_id long, ts long, sensor string, value double, well_formed
 
 
 def parse_batch(batch: pd.DataFrame) -> pd.DataFrame:
-    """Parse ``line`` into ts, sensor and value with pandas string methods."""
+    """Parse ``line`` into ts, sensor and value with pandas string methods.
+
+    Null doubles are None in object-dtype series (a float series would turn
+    them into NaN).
+    """
     parts = batch["line"].str.split(",", regex=False)
     n_fields = parts.str.len()
     ts_text = parts.str[0].str.strip(STRIP_CHARS)
@@ -49,7 +53,9 @@ def parse_batch(batch: pd.DataFrame) -> pd.DataFrame:
             "line_id": batch["line_id"],
             "ts": ts_num.where(good).astype("Int64"),
             "sensor": parts.str[1].where(good),
-            "value": pd.to_numeric(value_text.where(good), errors="coerce"),
+            "value": pd.Series(
+                [float(t) if ok else None for t, ok in zip(value_text, good)], dtype=object, index=batch.index
+            ),
             "well_formed": good,
         }
     )
@@ -63,8 +69,7 @@ def custom_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plausible(batch: pd.DataFrame) -> pd.Series:
     """A value that is present, finite and not the -999 sentinel."""
-    v = batch["value"]
-    return v.notna() & v.map(lambda x: math.isfinite(x) if x == x else False) & (v != SENTINEL)
+    return batch["value"].map(lambda x: x is not None and math.isfinite(x) and x != SENTINEL).astype(bool)
 
 
 def custom_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +84,8 @@ FANNED_SCHEMA = "seq long, derived boolean, ts long, sensor string, value double
 def derive_batch(batch: pd.DataFrame) -> pd.DataFrame:
     """Each reading, then its copy with "-F" appended and 100 added."""
     original = batch.assign(derived=False)
-    copy = batch.assign(derived=True, sensor=batch["sensor"] + "-F", value=batch["value"] + 100.0)
+    raised = pd.Series([None if v is None else v + 100.0 for v in batch["value"]], dtype=object, index=batch.index)
+    copy = batch.assign(derived=True, sensor=batch["sensor"] + "-F", value=raised)
     both = pd.concat([original, copy], ignore_index=True)
     return both[["seq", "derived", "ts", "sensor", "value"]]
 

@@ -1,12 +1,15 @@
-"""Compare a Spark result with a DuckDB result as multisets of rows."""
+"""Compare a Spark result with a DuckDB result as multisets of rows.
+
+Rows travel through Arrow on both sides, so a null stays distinct from NaN.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 TABLES = ("readings", "sensor_lines", "landing_files", "fault_labels")
 
@@ -19,49 +22,58 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            s = out[c]
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]")
-    return out
+def rows_of(result) -> list[dict]:
+    """Rows of a Spark DataFrame, a DuckDB result or an Arrow table, as dicts."""
+    if isinstance(result, pa.Table):
+        table = result
+    elif hasattr(result, "toArrow"):
+        table = result.toArrow()
+    else:
+        table = result.to_arrow_table()
+    if isinstance(table, pa.RecordBatchReader):
+        table = table.read_all()
+    return table.to_pylist()
+
+
+def _plain(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
 
 
 def _same(a, b, rel: float) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a) and not isinstance(b, float)):
-        return b is None or (isinstance(b, float) and math.isnan(b))
+    a, b = _plain(a), _plain(b)
+    if a is None or b is None:
+        return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None or pd.isna(a) or pd.isna(b):
-            return (a is None or pd.isna(a)) and (b is None or pd.isna(b))
         fa, fb = float(a), float(b)
         if math.isnan(fa) or math.isnan(fb):
             return math.isnan(fa) and math.isnan(fb)
         if math.isinf(fa) or math.isinf(fb):
             return fa == fb
         return math.isclose(fa, fb, rel_tol=rel, abs_tol=rel)
-    if pd.isna(a) if not isinstance(a, (list, tuple, np.ndarray)) else False:
-        return b is None or pd.isna(b)
     return a == b
 
 
-def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame, keys: list[str], rel: float = 1e-9) -> None:
-    """Equal row counts, equal key sets, equal values per key (floats within ``rel``)."""
-    got, want = _normalise(got), _normalise(want[list(got.columns)])
-    assert len(got) == len(want), f"row counts differ: {len(got)} != {len(want)}"
-    assert not got.duplicated(keys).any(), "result keys repeat"
-    merged = want.merge(got, on=keys, how="outer", suffixes=("_want", "_got"), indicator=True)
-    missing = merged[merged["_merge"] != "both"]
-    assert missing.empty, f"keys differ, e.g.\n{missing.head(5)}"
+def assert_same_rows(got, want, keys: list[str], rel: float = 1e-9) -> None:
+    """Same keys, each once; same values per key (floats within ``rel``; null is not NaN)."""
+    got_rows, want_rows = rows_of(got), rows_of(want)
+    assert len(got_rows) == len(want_rows), f"row counts differ: {len(got_rows)} != {len(want_rows)}"
+    index = {}
+    for r in got_rows:
+        k = tuple(_plain(r[c]) for c in keys)
+        assert k not in index, f"result key repeats: {k}"
+        index[k] = r
     bad = []
-    for c in got.columns:
-        if c in keys:
-            continue
-        for i, (x, y) in enumerate(zip(merged[f"{c}_want"].tolist(), merged[f"{c}_got"].tolist())):
-            if not _same(x, y, rel):
-                bad.append((c, merged.iloc[i][keys].to_dict(), x, y))
-                if len(bad) > 5:
-                    break
-    assert not bad, f"values differ: {bad}"
+    for w in want_rows:
+        k = tuple(_plain(w[c]) for c in keys)
+        g = index.get(k)
+        if g is None:
+            bad.append(("missing key", k))
+        else:
+            for c in g:
+                if c not in keys and not _same(w[c], g[c], rel):
+                    bad.append((c, k, w[c], g[c]))
+        if len(bad) > 5:
+            break
+    assert not bad, f"rows differ: {bad}"

@@ -14,24 +14,24 @@ from tests.frames import assert_same_rows
 
 
 def test_python_parser_matches_column_parser(spark, odd):
-    got = cq.custom_map(spark, odd).toPandas()
+    got = cq.custom_map(spark, odd)
     want = lines.classify_lines(tables.sensor_lines(spark, odd)).select(
         "line_id", "ts", "sensor", "value", F.col("reason").isNull().alias("well_formed")
-    ).toPandas()
+    )
     assert_same_rows(got, want, ["line_id"], rel=0.0)
 
 
 def test_python_predicate_matches_column_predicate(spark, odd):
-    got = cq.custom_filter(spark, odd).toPandas()
+    got = cq.custom_filter(spark, odd)
     r = tables.readings(spark, odd).select("seq", "ts", "sensor", "value")
     v = F.col("value")
-    want = r.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(math.inf)) & (v != -999.0)).toPandas()
+    want = r.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(math.inf)) & (v != -999.0))
     assert_same_rows(got, want, ["seq"], rel=0.0)
 
 
 def test_python_fan_out_matches_fan_out(spark, odd):
-    got = cq.custom_flat_map(spark, odd).toPandas()
-    want = q.fan_out_derived(spark, odd).toPandas()
+    got = cq.custom_flat_map(spark, odd)
+    want = q.fan_out_derived(spark, odd)
     assert_same_rows(got, want, ["seq", "derived"], rel=0.0)
 
 
@@ -39,8 +39,8 @@ def test_user_reducer_matches_tumbling_min_without_nan(spark, sf0001, small_bloc
     r = tables.readings(spark, sf0001).where(F.col("value").isNotNull() & ~F.isnan("value"))
     got = custom.reduce_rows(
         r.select("seq", "ts", "sensor", "value"), cq.least_value, mode="time", fields=("seq", "ts", "value")
-    ).toPandas()
-    want = event_time.tumbling_min_row(r).toPandas()
+    )
+    want = event_time.tumbling_min_row(r)
     assert_same_rows(got, want, ["sensor", "window_start"], rel=0.0)
 
 
@@ -52,8 +52,8 @@ def test_running_user_fold_matches_running_sum(spark, sf0001, small_blocks):
     r = tables.readings(spark, sf0001).where(F.col("value").isNotNull() & ~F.isnan("value")).select(
         "seq", "ts", "sensor", "value"
     )
-    got = custom.reduce_rows(r, _sum_latest_ts, mode="running").toPandas()
-    want = readings.running_sum_latest_ts(r).toPandas()
+    got = custom.reduce_rows(r, _sum_latest_ts, mode="running")
+    want = readings.running_sum_latest_ts(r)
     assert_same_rows(got, want[["seq", "ts", "sensor", "value"]], ["seq"])
 
 
@@ -65,14 +65,14 @@ def test_count_user_fold_matches_count_window(spark, sf0001, small_blocks):
     def keep_first_ts(a, b):
         return (a[0], a[1] + b[1])
 
-    got = custom.reduce_rows(r, keep_first_ts, mode="count", fields=("ts", "value"), n=3).toPandas()
-    want = count_windows.count_window_sum(r).toPandas()
+    got = custom.reduce_rows(r, keep_first_ts, mode="count", fields=("ts", "value"), n=3)
+    want = count_windows.count_window_sum(r)
     assert_same_rows(got, want, ["sensor", "group_no"])
 
 
 def test_user_aggregate_matches_sliding_mean(spark, sf0001):
-    got = cq.custom_aggregate(spark, sf0001).toPandas()
-    want = q.sliding_window_mean(spark, sf0001).toPandas()
+    got = cq.custom_aggregate(spark, sf0001)
+    want = q.sliding_window_mean(spark, sf0001)
     assert_same_rows(got, want, ["sensor", "window_start"])
 
 
@@ -81,6 +81,6 @@ def test_reducer_on_made_up_ties_keeps_later_arrival(spark):
     rows = [(0, 5, "a", 7.0), (1, 3, "a", 2.0), (2, 4, "a", 2.0), (3, 3, "b", -1.0),
             (4, 8, "a", 9.0), (5, 6, "a", 1.0), (6, 7, "a", 4.0), (7, 9, "a", 3.0)]
     df = spark.createDataFrame(rows, "seq long, ts long, sensor string, value double")
-    got = custom.reduce_rows(df, cq.least_value, mode="time", fields=("seq", "ts", "value")).toPandas()
-    picked = sorted((r.sensor, r.ts, r.value) for r in got.itertuples())
+    got = custom.reduce_rows(df, cq.least_value, mode="time", fields=("seq", "ts", "value"))
+    picked = sorted((r.sensor, r.ts, r.value) for r in got.collect())
     assert picked == [("a", 4, 2.0), ("a", 6, 1.0), ("a", 9, 3.0), ("b", 3, -1.0)]
