@@ -25,6 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gaugeflow.functions.exchange import (
+    as_schema as _as_schema,
+    decode_doubles as _decode_doubles,
+    double_names as _double_names,
+    encode_doubles as _encode_doubles,
+    python_nulls as _python_nulls,
+    transport_schema as _transport_schema,
+    with_null_masks as _with_null_masks,
+)
 from gaugeflow.functions.windows import tumbling_start
 from gaugeflow.operators.blocks import BLOCK, assign_blocks, plan_blocks
 
@@ -32,65 +41,6 @@ Row = tuple
 ReduceFn = Callable[[Row, Row], Row]
 
 
-# ---------------------------------------------------------------- exact doubles through pandas
-#
-# Arrow hands a null double to pandas as NaN and turns a NaN coming back into
-# null. User functions here see Python semantics instead: a null double is
-# None and NaN stays NaN. Inputs carry a null mask that restores None; double
-# outputs travel as exact text (repr, "NaN", "Infinity") and are cast back.
-
-_DOUBLE_TYPES = (T.DoubleType, T.FloatType)
-
-
-def _double_names(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields if isinstance(f.dataType, _DOUBLE_TYPES)]
-
-
-def _with_null_masks(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    doubles = _double_names(df.schema)
-    return df.select("*", *[F.col(c).isNull().alias(f"__null_{c}") for c in doubles]), doubles
-
-
-def _python_nulls(pdf: pd.DataFrame, doubles: Sequence[str]) -> pd.DataFrame:
-    for c in doubles:
-        mask = pdf.pop(f"__null_{c}").astype(bool)
-        pdf[c] = pdf[c].astype(object).where(~mask, None)
-    return pdf
-
-
-def _double_text(v: Any) -> str | None:
-    if v is None or v is pd.NA:
-        return None
-    x = float(v)
-    if x != x:
-        return "NaN"
-    if x in (float("inf"), float("-inf")):
-        return "Infinity" if x > 0 else "-Infinity"
-    return repr(x)
-
-
-def _transport_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f.name, T.StringType(), True) if isinstance(f.dataType, _DOUBLE_TYPES) else f for f in schema.fields]
-    )
-
-
-def _encode_doubles(pdf: pd.DataFrame, doubles: Sequence[str]) -> pd.DataFrame:
-    for c in doubles:
-        pdf[c] = pdf[c].astype(object).map(_double_text)
-    return pdf
-
-
-def _decode_doubles(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) if isinstance(f.dataType, _DOUBLE_TYPES) else F.col(f.name) for f in schema.fields]
-    )
-
-
-def _as_schema(schema: str | T.StructType) -> T.StructType:
-    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
 def map_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """One-to-one transform written as Column expressions (the fast path)."""
     return df.withColumns(columns)

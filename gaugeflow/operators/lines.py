@@ -44,11 +44,12 @@ def number_lines(
     lines: DataFrame,
     files: DataFrame,
     rows_per_block: int | None = None,
+    order: tuple[str, ...] = ("line_no", "line_id"),
 ) -> DataFrame:
     """Add ``seq``, the 0-based arrival position of every line across all files.
 
     Every line is numbered: malformed, empty and repeated ones too, so ``seq``
-    is a permutation of ``0 .. n-1``.
+    is a permutation of ``0 .. n-1``. ``order`` orders lines within a file.
     """
     offsets = file_offsets(lines, files, rows_per_block).select(
         "file_name", F.col("offset").alias("seq"), F.col("offset").alias("_rows")
@@ -56,7 +57,7 @@ def number_lines(
     numbered = running_scan(
         lines,
         keys=["file_name"],
-        order=["line_no", "line_id"],
+        order=list(order),
         aggs=[Running("seq", "count", F.lit(1), inclusive=False)],
         rows_per_block=rows_per_block,
         init=offsets,

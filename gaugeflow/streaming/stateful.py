@@ -1,0 +1,162 @@
+"""Per-sensor state kept across micro-batches with ``applyInPandasWithState``.
+
+Spark rejects analytic window functions on streams, so running aggregates and
+count windows keep their own state per sensor: a handful of numbers, whatever
+the number of readings. Within a micro-batch a sensor's rows are sorted by
+``seq``; across micro-batches, arrival order is batch order. The state lives
+in Spark's state store under the query's checkpoint, so a restarted query
+resumes from the last committed batch.
+
+A hot sensor's rows of one micro-batch are processed by one task; the trigger
+size (files per trigger) bounds that work.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from gaugeflow.functions.exchange import decode_doubles, double_text, encode_doubles, transport_schema
+
+
+def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind, True) for name, kind in fields])
+
+
+LONG, TEXT, DOUBLE = T.LongType(), T.StringType(), T.DoubleType()
+
+STATS_SCHEMA = _schema(
+    ("seq", LONG), ("sensor", TEXT), ("ts", LONG), ("first_ts", LONG), ("n_rows", LONG), ("n_values", LONG),
+    ("sum_value", DOUBLE), ("min_value", DOUBLE), ("max_value", DOUBLE),
+)
+# Doubles are kept as exact text so NaN survives the state store.
+STATS_STATE = "first_ts long, n_rows long, n_values long, sum_value string, min_value string, max_value string, seen_nan boolean"
+
+
+def _number(text: str | None) -> float | None:
+    return None if text is None else float(text)
+
+
+def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    return pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable").reset_index(drop=True)
+
+
+def _running_stats(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = _batch(pdfs)
+    if pdf.empty:
+        return
+    if state.exists:
+        first_ts, rows0, values0, s0, mn0, mx0, nan0 = state.get
+        s0, mn0, mx0 = _number(s0), _number(mn0), _number(mx0)
+    else:
+        first_ts, rows0, values0, s0, mn0, mx0, nan0 = int(pdf["ts"].iloc[0]), 0, 0, None, None, None, False
+    valid = ~pdf["value_is_null"].to_numpy(bool)
+    values = pdf["value"].to_numpy(float)
+    n_rows = rows0 + np.arange(1, len(pdf) + 1)
+    n_values = values0 + np.cumsum(valid)
+    sums = np.cumsum(np.concatenate([[0.0 if s0 is None else s0], np.where(valid, values, 0.0)]))[1:]
+    present = np.where(valid, values, np.nan)
+    mins = np.fmin.accumulate(np.concatenate([[np.nan if mn0 is None else mn0], present]))[1:]
+    maxs = np.fmax.accumulate(np.concatenate([[np.nan if mx0 is None else mx0], present]))[1:]
+    nan_seen = nan0 | (np.cumsum(valid & np.isnan(values)) > 0)
+    maxs = np.where(nan_seen, np.nan, maxs)
+    has = n_values > 0
+
+    def nullable(a: np.ndarray) -> pd.Series:
+        return pd.Series([float(x) if h else None for x, h in zip(a, has)], dtype=object)
+
+    out = pd.DataFrame(
+        {
+            "seq": pdf["seq"],
+            "sensor": key[0],
+            "ts": pdf["ts"],
+            "first_ts": first_ts,
+            "n_rows": n_rows,
+            "n_values": n_values,
+            "sum_value": nullable(sums),
+            "min_value": nullable(mins),
+            "max_value": nullable(maxs),
+        }
+    )
+    last = len(pdf) - 1
+    state.update(
+        (
+            first_ts,
+            int(n_rows[last]),
+            int(n_values[last]),
+            double_text(sums[last]) if has[last] else None,
+            double_text(mins[last]) if has[last] else None,
+            double_text(maxs[last]) if has[last] else None,
+            bool(nan_seen[last]),
+        )
+    )
+    yield encode_doubles(out, ["sum_value", "min_value", "max_value"])
+
+
+def running_stats_stream(readings: DataFrame) -> DataFrame:
+    """Per reading: running count, sum, minimum and maximum of its sensor, kept in state."""
+    data = readings.select("seq", "ts", "sensor", "value", F.col("value").isNull().alias("value_is_null"))
+    out = data.groupBy("sensor").applyInPandasWithState(
+        _running_stats, transport_schema(STATS_SCHEMA), STATS_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return decode_doubles(out, STATS_SCHEMA)
+
+
+COUNT_SCHEMA = _schema(
+    ("kind", TEXT), ("seq", LONG), ("sensor", TEXT), ("group_no", LONG), ("ts", LONG), ("value", DOUBLE),
+    ("acc_ts", LONG), ("acc_value", DOUBLE), ("in_ts", LONG), ("in_value", DOUBLE),
+)
+COUNT_STATE = "n_rows long, first_ts long, acc string, size long"
+
+
+def _count_windows(n: int):
+    def fold(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _batch(pdfs)
+        if pdf.empty:
+            return
+        if state.exists:
+            rows, first_ts, acc, size = state.get
+            acc = _number(acc)
+        else:
+            rows, first_ts, acc, size = 0, None, None, 0
+        out = []
+        sensor = key[0]
+        for seq, ts, value, is_null in zip(pdf["seq"], pdf["ts"], pdf["value"], pdf["value_is_null"]):
+            value = None if is_null else float(value)
+            group_no = rows // n
+            if rows % n == 0:
+                first_ts, acc, size = int(ts), value, 1
+            else:
+                out.append(("step", int(seq), sensor, group_no, None, None, first_ts, acc, int(ts), value))
+                acc = value if acc is None else (acc if value is None else acc + value)
+                size += 1
+            if size == n:
+                out.append(("group", None, sensor, group_no, first_ts, acc, None, None, None, None))
+            rows += 1
+        state.update((rows, first_ts, double_text(acc), size))
+        frame = pd.DataFrame(out, columns=COUNT_SCHEMA.names).astype(object)
+        yield encode_doubles(frame, ["value", "acc_value", "in_value"])
+
+    return fold
+
+
+def count_windows_stream(readings: DataFrame, n: int = 3) -> DataFrame:
+    """Complete count-window groups (``kind`` 'group') and fold steps (``kind`` 'step').
+
+    A group is emitted in the micro-batch that completes it; a partial group
+    stays in state.
+    """
+    data = readings.select("seq", "ts", "sensor", "value", F.col("value").isNull().alias("value_is_null"))
+    out = data.groupBy("sensor").applyInPandasWithState(
+        _count_windows(n), transport_schema(COUNT_SCHEMA), COUNT_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return decode_doubles(out, COUNT_SCHEMA)
