@@ -78,6 +78,13 @@ def plan_blocks(
     return BlockPlan(tuple(sorted({c for c in cuts if c is not None and not math.isnan(c)})), has_nulls)
 
 
+def dense_plan(n_rows: int, rows_per_block: int, may_have_nulls: bool = False) -> BlockPlan:
+    """Cut points for an order column known to hold 0 .. n_rows-1 (such as line
+    positions), found without a pass over the data."""
+    cuts = tuple(float(k * rows_per_block) for k in range(1, -(-n_rows // rows_per_block)))
+    return BlockPlan(cuts, may_have_nulls)
+
+
 def assign_blocks(
     df: DataFrame,
     order: Column,

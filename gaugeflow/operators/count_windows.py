@@ -44,9 +44,10 @@ def count_window_sums(
     keys: tuple[str, ...] = ("sensor",),
     order: tuple[str, ...] = ("seq",),
     rows_per_block: int | None = None,
+    plan: BlockPlan | None = None,
 ) -> DataFrame:
     """One row per complete group: keys, ``group_no``, the group's first ``ts`` and its sum."""
-    grouped = with_groups(df, n, keys, order, rows_per_block)
+    grouped = with_groups(df, n, keys, order, rows_per_block, plan=plan)
     first_key = F.struct(*[F.col(o) for o in order])
     sums = grouped.groupBy(*keys, "group_no").agg(
         F.min_by("ts", first_key).alias("ts"),
@@ -61,7 +62,9 @@ def count_window_sum(readings: DataFrame, n: int = 3, rows_per_block: int | None
     return count_window_sums(readings.select(*READING_COLUMNS), n, rows_per_block=rows_per_block)
 
 
-def count_window_trace(readings: DataFrame, n: int = 3, rows_per_block: int | None = None) -> DataFrame:
+def count_window_trace(
+    readings: DataFrame, n: int = 3, rows_per_block: int | None = None, plan: BlockPlan | None = None
+) -> DataFrame:
     """Each fold step of the count window: accumulator before it and the incoming reading.
 
     One row per reading that is not the first of its group, in complete and
@@ -69,7 +72,8 @@ def count_window_trace(readings: DataFrame, n: int = 3, rows_per_block: int | No
     ``acc_value`` the sum of the group's earlier non-null values.
     """
     data = readings.select(*READING_COLUMNS)
-    plan = plan_blocks(data, F.col("seq"), rows_per_block)
+    if plan is None:
+        plan = plan_blocks(data, F.col("seq"), rows_per_block)
     grouped = with_groups(data, n, plan=plan)
     folded = running_scan(
         grouped,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import parsing
+from gaugeflow.operators.blocks import BlockPlan, dense_plan, resolve_rows_per_block
 from gaugeflow.operators.running import Running, running_scan
 
 
@@ -30,12 +31,18 @@ def file_offsets(
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
     landed = files.select("file_name", F.unix_micros("landed_at").alias("_landed_us"))
     per_file = counts.join(landed, on="file_name", how="left")
+    # There are never more files than lines: when the lines fit in one block,
+    # so do the files, and no pass over the per-file counts is needed. Files
+    # missing from the landing log (null time) sort last, in their own block.
+    limit = resolve_rows_per_block(lines, rows_per_block)
+    plan = BlockPlan((), True) if lines.count() <= limit else None
     scanned = running_scan(
         per_file,
         keys=[],
         order=["_landed_us", "file_name"],
         aggs=[Running("offset", "sum", "n_lines", inclusive=False)],
         rows_per_block=rows_per_block,
+        plan=plan,
     )
     return scanned.select("file_name", "n_lines", F.coalesce("offset", F.lit(0)).cast("long").alias("offset"))
 
@@ -133,6 +140,11 @@ def ingest(
     return typed, quarantine(classified)
 
 
+def position_plan(lines: DataFrame, rows_per_block: int | None = None) -> BlockPlan:
+    """Block cuts for the ``seq`` of numbered lines, which runs densely from 0."""
+    return dense_plan(lines.count(), resolve_rows_per_block(lines, rows_per_block))
+
+
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: its landing facts, line count, and malformed lines by reason."""
     reason = parsing.reason(F.col("line"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.blocks import BlockPlan
 from gaugeflow.operators.running import Running, running_scan
 
 READING_COLUMNS = ("seq", "ts", "sensor", "value")
@@ -60,6 +61,7 @@ def running_stats(
     ts_col: str = "ts",
     rows_per_block: int | None = None,
     init: DataFrame | None = None,
+    plan: BlockPlan | None = None,
 ) -> DataFrame:
     """Add ``first_ts, n_rows, n_values, sum_value, min_value, max_value`` to each row.
 
@@ -77,7 +79,7 @@ def running_stats(
         Running("min_value", "min", value_col),
         Running("max_value", "max", value_col),
     ]
-    out = running_scan(readings, list(keys), list(order), aggs, rows_per_block=rows_per_block, init=init)
+    out = running_scan(readings, list(keys), list(order), aggs, rows_per_block=rows_per_block, init=init, plan=plan)
     return out.withColumn("n_rows", F.col("n_rows").cast("long")).withColumn(
         "n_values", F.col("n_values").cast("long")
     )
@@ -89,10 +91,11 @@ def running_sum(
     order: tuple[str, ...] = ("seq",),
     value_col: str = "value",
     rows_per_block: int | None = None,
+    plan: BlockPlan | None = None,
 ) -> DataFrame:
     """Replace ``value`` with the running sum of non-null values of its key."""
     out = running_scan(
-        readings, list(keys), list(order), [Running("_sum", "sum", value_col)], rows_per_block=rows_per_block
+        readings, list(keys), list(order), [Running("_sum", "sum", value_col)], rows_per_block=rows_per_block, plan=plan
     )
     return out.withColumn(value_col, F.col("_sum")).drop("_sum")
 

@@ -42,6 +42,11 @@ def _preview(spark: SparkSession, tables_dir: str, n: int) -> None:
         writers.print_preview(lines.first_lines(lines.number_lines(all_lines, files), n), n)
 
 
+def _positions(spark: SparkSession, tables_dir: str):
+    """Block cuts of the arrival positions, from the line count alone."""
+    return lines.position_plan(_inputs(spark, tables_dir)[0])
+
+
 def _parsed(spark: SparkSession, tables_dir: str, output_dir: str | None, numbered: bool) -> DataFrame:
     """Well-formed lines as readings; writes the quarantine when there is an output."""
     all_lines, files = _inputs(spark, tables_dir)
@@ -90,7 +95,7 @@ def fan_out_job(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 def running_sum_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
     """Running sum per sensor in arrival order, each row with its own timestamp."""
     typed = _parsed(spark, tables_dir, output_dir, numbered=True)
-    out = readings.running_sum(typed).select("line_id", "ts", "sensor", "value")
+    out = readings.running_sum(typed, plan=_positions(spark, tables_dir)).select("line_id", "ts", "sensor", "value")
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
         _preview(spark, tables_dir, preview)
@@ -104,7 +109,7 @@ def running_stats_job(spark: SparkSession, tables_dir: str, output_dir: str | No
     three outputs are written from them.
     """
     typed = _parsed(spark, tables_dir, output_dir, numbered=True)
-    stats = readings.running_stats(typed).select(
+    stats = readings.running_stats(typed, plan=_positions(spark, tables_dir)).select(
         "line_id", "sensor", "first_ts", "min_value", "max_value", "sum_value"
     )
     if output_dir:
@@ -127,10 +132,11 @@ def count_window_job(
 ) -> DataFrame:
     """Sums of consecutive groups of ``n`` readings per sensor, with the fold trace."""
     typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "ts", "sensor", "value")
-    out = count_windows.count_window_sums(typed, n)
+    plan = _positions(spark, tables_dir)
+    out = count_windows.count_window_sums(typed, n, plan=plan)
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
-        writers.write_table(count_windows.count_window_trace(typed, n), f"{output_dir}/trace")
+        writers.write_table(count_windows.count_window_trace(typed, n, plan=plan), f"{output_dir}/trace")
         _preview(spark, tables_dir, preview)
     return out
 
@@ -148,7 +154,7 @@ def tumbling_min_job(
     Every window still open when the input ends is emitted.
     """
     typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "ts", "sensor", "value")
-    kept = event_time.with_watermark(typed, delay, window).where(~F.col("late"))
+    kept = event_time.with_watermark(typed, delay, window, plan=_positions(spark, tables_dir)).where(~F.col("late"))
     out = event_time.tumbling_min(kept, window, carry=("line_id",)).select(
         "sensor", "window_start", "line_id", "ts", "value"
     )
