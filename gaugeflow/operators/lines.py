@@ -137,9 +137,22 @@ def ingest(
         F.col("sensor").cast("string"),
         F.col("value").cast("double"),
     )
+    check_reading_schema(typed)
     return typed, quarantine(classified)
 
 
+# Types every typed readings table must have.
+READING_TYPES = {"seq": "bigint", "ts": "bigint", "sensor": "string", "value": "double"}
+
+
+def check_reading_schema(df: DataFrame) -> None:
+    """Fail unless ``df`` has the typed reading columns with their types."""
+    types = dict(df.dtypes)
+    wrong = {c: types.get(c) for c, t in READING_TYPES.items() if types.get(c) != t}
+    if wrong:
+        raise TypeError(f"typed readings have wrong or missing columns: {wrong}; expected {READING_TYPES}")
+
+
 def position_plan(lines: DataFrame, rows_per_block: int | None = None) -> BlockPlan:
     """Block cuts for the ``seq`` of numbered lines, which runs densely from 0."""
     return dense_plan(lines.count(), resolve_rows_per_block(lines, rows_per_block))
@@ -147,12 +160,15 @@ def position_plan(lines: DataFrame, rows_per_block: int | None = None) -> BlockP
 
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per landed file: its landing facts, line count, and malformed lines by reason."""
-    reason = parsing.reason(F.col("line"))
+    # The reason is computed once per line, below the aggregation; each count
+    # then only compares a short string.
+    reasons = lines.select("file_name", parsing.reason(F.col("line")).alias("reason"))
+    reason = F.col("reason")
 
     def n_reason(name: str):
         return F.count(F.when(reason == F.lit(name), F.lit(1))).alias(f"n_{name}")
 
-    per_file = lines.groupBy("file_name").agg(
+    per_file = reasons.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(reason.isNull(), F.lit(1))).alias("n_good"),
         *[n_reason(r) for r in parsing.REASONS],

@@ -23,11 +23,12 @@ import argparse
 import sys
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.formatting import csv_line, number_text
-from gaugeflow.operators import count_windows, event_time, lines, readings
+from gaugeflow.functions.formatting import csv_line, number_text, reading_line
+from gaugeflow.operators import classifier, count_windows, event_time, lines, readings
 from gaugeflow.operators.joins import attach_per_key
 from gaugeflow.sources import tables, writers
 
@@ -154,12 +155,17 @@ def tumbling_min_job(
     Every window still open when the input ends is emitted.
     """
     typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "ts", "sensor", "value")
-    kept = event_time.with_watermark(typed, delay, window, plan=_positions(spark, tables_dir)).where(~F.col("late"))
-    out = event_time.tumbling_min(kept, window, carry=("line_id",)).select(
+    marked = event_time.with_watermark(typed, delay, window, plan=_positions(spark, tables_dir))
+    out = event_time.tumbling_min(marked.where(~F.col("late")), window, carry=("line_id",)).select(
         "sensor", "window_start", "line_id", "ts", "value"
     )
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
+        late = marked.where(F.col("late")).select(
+            "seq", "line_id", "sensor", "ts", "value", "watermark", "window_end",
+            (F.col("watermark") - F.col("ts")).alias("behind"),
+        )
+        writers.write_table(late, f"{output_dir}/late")
         _preview(spark, tables_dir, preview)
     return out
 
@@ -187,7 +193,62 @@ def sliding_mean_job(
     return out
 
 
+def preview_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """Print the first ``preview`` landed lines in arrival order, untruncated."""
+    all_lines, files = _inputs(spark, tables_dir)
+    out = lines.first_lines(lines.number_lines(all_lines, files), preview)
+    writers.print_preview(out, preview)
+    return out
+
+
+def format_csv_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """Write every typed reading as a headerless ``ts,sensor,value`` line."""
+    r = tables.readings(spark, tables_dir)
+    out = r.select("seq", reading_line(F.col("ts"), F.col("sensor"), F.col("value")).alias("line"))
+    if output_dir:
+        writers.write_text(out, "line", f"{output_dir}/readings")
+    return out
+
+
+def sensor_state_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """Merge the readings' per-sensor state into the keyed table ``output/state``.
+
+    Each run writes a new version folder: sensors already in the newest
+    version are updated, new ones inserted. The readings must have greater
+    ``seq`` than those merged before.
+    """
+    delta = readings.sensor_state(tables.readings(spark, tables_dir))
+    if not output_dir:
+        return delta
+    root = f"{output_dir}/state"
+    try:
+        versions = spark.read.parquet(root)
+        newest = versions.agg(F.max("version")).first()[0]
+    except AnalysisException:
+        versions, newest = None, None
+    if newest is None:
+        merged, version = delta, 0
+    else:
+        merged = readings.merge_sensor_state(versions.where(F.col("version") == F.lit(newest)).drop("version"), delta)
+        version = newest + 1
+    merged.write.mode("overwrite").parquet(f"{root}/version={version}")
+    return merged
+
+
+def fault_scores_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """Train the fault classifier, print the hold-out AUC and write every reading's score."""
+    result = classifier.score_faults(tables.readings(spark, tables_dir), tables.fault_labels(spark, tables_dir))
+    print(f"hold-out area under the ROC curve: {result.holdout_auc:.4f}")
+    if output_dir:
+        writers.write_table(result.scores, f"{output_dir}/fault_scores")
+    return result.scores
+
+
 JOBS = {
+    "preview": preview_job,
+    "format-csv": format_csv_job,
+    "sensor-state": sensor_state_job,
+    "fault-scores": fault_scores_job,
     "copy-lines": copy_lines_job,
     "filter-sensor": filter_sensor_job,
     "fan-out": fan_out_job,
@@ -203,7 +264,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="gaugeflow.plans.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("--input", required=True, help="folder holding sensor_lines.parquet and landing_files.parquet")
-    parser.add_argument("--output", required=True, help="output folder; earlier output is replaced")
+    parser.add_argument("--output", default=None, help="output folder; earlier output is replaced")
     parser.add_argument("--preview", type=int, default=20, help="input lines to print (0 for none)")
     parser.add_argument("--name", default="sensor1", help="sensor kept by filter-sensor")
     parser.add_argument("--master", default=None, help="Spark master when not using spark-submit")
