@@ -48,7 +48,7 @@ def count_window_sums(
 ) -> DataFrame:
     """One row per complete group: keys, ``group_no``, the group's first ``ts`` and its sum."""
     grouped = with_groups(df, n, keys, order, rows_per_block, plan=plan)
-    first_key = F.struct(*[F.col(o) for o in order])
+    first_key = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
     sums = grouped.groupBy(*keys, "group_no").agg(
         F.min_by("ts", first_key).alias("ts"),
         F.sum("value").alias("value"),

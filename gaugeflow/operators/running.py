@@ -75,10 +75,16 @@ def _total(agg: Running, order: Sequence[str]) -> Column:
         "count": lambda: F.count(c),
         "min": lambda: F.min(c),
         "max": lambda: F.max(c),
-        "first": lambda: F.min_by(c, F.struct(*[F.col(o) for o in order])),
+        "first": lambda: F.min_by(c, _order_key(order)),
     }[agg.kind]()
 
 
+def _order_key(order: Sequence[str]) -> Column:
+    """The order as one comparable value; a single column stays a primitive so
+    the aggregation can use a hash map rather than sorting."""
+    return F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(o) for o in order])
+
+
 def _carry(agg: Running, total: Column, window) -> Column:
     return {
         "sum": lambda: F.sum(total),
