@@ -9,7 +9,7 @@ lines in arrival order.
 
 Run one with::
 
-    spark-submit -m gaugeflow.plans.jobs running-sum --input TABLES --output OUT
+    spark-submit --py-files gaugeflow.zip gaugeflow/plans/jobs.py running-sum --input TABLES --output OUT
 
 or ``python -m gaugeflow.plans.jobs ...`` for a local session.
 

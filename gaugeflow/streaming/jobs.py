@@ -110,30 +110,86 @@ def start_fan_out(stream: DataFrame, output: str, checkpoint: str, trigger: dict
     return _start(fanned, sinks.fan_out_batches(_reading_outputs(output, cols)), checkpoint, "fan_out", trigger)
 
 
+def _stats_outputs(output: str) -> dict:
+    def as_reading(name: str):
+        return lambda b: b.select(F.col("first_ts").alias("ts"), "sensor", F.col(name).alias("value"))
+
+    return {
+        f"{output}/min": (as_reading("min_value"), sinks.write_csv_lines),
+        f"{output}/max": (as_reading("max_value"), sinks.write_csv_lines),
+        f"{output}/sum": (as_reading("sum_value"), sinks.write_csv_lines),
+        f"{output}/rows": (_same, sinks.write_parquet),
+    }
+
+
+def _read_version(spark, root: str, version: int) -> DataFrame | None:
+    if version < 0:
+        return None
+    try:
+        return spark.read.parquet(f"{root}/version={version}")
+    except AnalysisException:
+        return None
+
+
+def running_stats_batches(outputs: dict, state_root: str):
+    """A ``foreachBatch`` function: running stats of each micro-batch, carried across batches.
+
+    Batch k starts every sensor from the state table version k-1, scans its
+    own rows with the blocked running scan (hot sensors split over many
+    tasks, no Python), writes the rows, and writes state version k. A batch
+    replayed after a restart reads the same version k-1 and rewrites the same
+    outputs, so nothing is counted twice.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = batch.select("seq", "ts", "sensor", "value").persist()
+        try:
+            previous = _read_version(spark, state_root, batch_id - 1)
+            init = readings.state_as_init(previous) if previous is not None else None
+            stats = readings.running_stats(kept, init=init).select(
+                "seq", "sensor", "ts", "first_ts", "n_rows", "n_values", "sum_value", "min_value", "max_value"
+            )
+            sinks.fan_out_batches(outputs)(stats, batch_id)
+            delta = readings.sensor_state(kept)
+            state = readings.merge_sensor_state(previous, delta) if previous is not None else delta
+            state.write.mode("overwrite").parquet(f"{state_root}/version={batch_id}")
+        finally:
+            kept.unpersist()
+
+    return write
+
+
 def start_running_sum(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append one row per reading with its sensor's running sum, state kept across batches."""
-    stats = running_stats_stream(stream).select("seq", "ts", "sensor", F.col("sum_value").alias("value"))
-    return _start(stats, sinks.fan_out_batches(_reading_outputs(output, ("seq", "ts", "sensor", "value"))), checkpoint, "running_sum", trigger)
+    def as_sum(stats: DataFrame) -> DataFrame:
+        return stats.select("seq", "ts", "sensor", F.col("sum_value").alias("value"))
+
+    outputs = {
+        f"{output}/csv": (as_sum, sinks.write_csv_lines),
+        f"{output}/rows": (as_sum, sinks.write_parquet),
+    }
+    return _start(stream, running_stats_batches(outputs, f"{output}/_state"), checkpoint, "running_sum", trigger)
 
 
 def start_running_stats(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running minimum, maximum and sum from one read, each to its own output.
 
     ``output/min``, ``output/max`` and ``output/sum`` hold ``first_ts,sensor,value``
-    CSV lines; ``output/rows`` keeps the full rows.
+    CSV lines; ``output/rows`` keeps the full rows; ``output/_state`` the
+    per-sensor state after each batch.
     """
-    stats = running_stats_stream(stream)
+    return _start(stream, running_stats_batches(_stats_outputs(output), f"{output}/_state"), checkpoint, "running_stats", trigger)
 
-    def as_reading(name: str):
-        return lambda b: b.select(F.col("first_ts").alias("ts"), "sensor", F.col(name).alias("value"))
 
-    outputs = {
-        f"{output}/min": (as_reading("min_value"), sinks.write_csv_lines),
-        f"{output}/max": (as_reading("max_value"), sinks.write_csv_lines),
-        f"{output}/sum": (as_reading("sum_value"), sinks.write_csv_lines),
-        f"{output}/rows": (_same, sinks.write_parquet),
-    }
-    return _start(stats, sinks.fan_out_batches(outputs), checkpoint, "running_stats", trigger)
+def start_running_stats_in_state(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """``start_running_stats`` with the per-sensor state in Spark's state store.
+
+    Lower latency per micro-batch (no state table to read and write), but a
+    sensor's rows of one micro-batch are folded by one task, so keep
+    micro-batches bounded when one sensor dominates.
+    """
+    return _start(running_stats_stream(stream), sinks.fan_out_batches(_stats_outputs(output)), checkpoint, "running_stats_in_state", trigger)
 
 
 def start_count_window(stream: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
@@ -224,13 +280,9 @@ def start_sensor_state_upsert(stream: DataFrame, output: str, checkpoint: str, t
     state_root = f"{output}/state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         delta = readings.sensor_state(batch)
-        try:
-            previous = spark.read.parquet(state_root).where(F.col("version") == F.lit(batch_id - 1)).drop("version")
-            merged = readings.merge_sensor_state(previous, delta) if batch_id > 0 else delta
-        except AnalysisException:
-            merged = delta
+        previous = _read_version(batch.sparkSession, state_root, batch_id - 1)
+        merged = readings.merge_sensor_state(previous, delta) if previous is not None else delta
         merged.write.mode("overwrite").parquet(f"{state_root}/version={batch_id}")
 
     return _start(stream, write, checkpoint, "sensor_state_upsert", trigger)
