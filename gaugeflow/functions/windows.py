@@ -29,3 +29,8 @@ def sliding_starts(ts: Column, size: int, slide: int) -> Column:
     first = low - F.pmod(low, F.lit(slide)) + F.lit(slide)
     last = ts - F.pmod(ts, F.lit(slide))
     return F.sequence(first, last, F.lit(slide).cast("long"))
+
+
+def event_time(ts: Column) -> Column:
+    """Event time of a reading: its ``ts`` field read as epoch seconds, as a timestamp."""
+    return F.timestamp_seconds(ts)

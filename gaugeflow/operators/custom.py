@@ -143,7 +143,7 @@ def _scan_sorted(
     out_doubles = _double_names(schema)
 
     def frame(rows: list) -> pd.DataFrame:
-        return _encode_doubles(pd.DataFrame(rows, columns=schema.names), out_doubles)
+        return _encode_doubles(pd.DataFrame(rows, columns=schema.names, dtype=object), out_doubles)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, state, out = None, None, []

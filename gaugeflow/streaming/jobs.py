@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeflow.functions.windows import event_time
 from gaugeflow.operators import lines, readings
+from gaugeflow.operators.running import Running, running_scan
 from gaugeflow.streaming import sinks
 from gaugeflow.streaming.stateful import count_windows_stream, running_stats_stream
 
@@ -40,6 +42,14 @@ def _same(df: DataFrame) -> DataFrame:
     return df
 
 
+def start_console(stream: DataFrame, rows: int = 20, trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch's first ``rows`` rows to the console, untruncated."""
+    return (
+        stream.writeStream.format("console").option("numRows", rows).option("truncate", False)
+        .trigger(**(trigger or AVAILABLE_NOW)).start()
+    )
+
+
 def start_copy_lines(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Copy each landed line verbatim to ``output/lines`` (text); ``output/rows`` keeps its position."""
     outputs = {
@@ -192,8 +202,108 @@ def start_running_stats_in_state(stream: DataFrame, output: str, checkpoint: str
     return _start(running_stats_stream(stream), sinks.fan_out_batches(_stats_outputs(output)), checkpoint, "running_stats_in_state", trigger)
 
 
+def count_window_batches(n: int, output: str):
+    """A ``foreachBatch`` function: count windows of ``n`` carried across micro-batches.
+
+    The state table (one row per sensor: rows seen, and the open partial
+    group's number, first ``ts``, sum and size) is versioned per batch like the
+    running stats. Within a batch, ranks come from the blocked running scan
+    started at each sensor's row count, and the open group of a sensor enters
+    the per-group scan as its starting state, so no sensor is folded by a
+    single task. A group is written in the batch that completes it.
+    """
+    state_root = f"{output}/_state"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = batch.select("seq", "ts", "sensor", "value").persist()
+        try:
+            previous = _read_version(spark, state_root, batch_id - 1)
+            rank_start = None
+            open_groups = None
+            if previous is not None:
+                rank_start = previous.select("sensor", F.col("n_rows").alias("_rank"), F.col("n_rows").alias("_rows"))
+                open_groups = previous.where(F.col("g_size") > 0).select(
+                    "sensor", F.col("g_no").alias("group_no"), F.col("g_first_ts").alias("acc_ts"),
+                    F.col("g_acc").alias("acc_value"), F.col("g_size").alias("_rows"),
+                )
+            ranked = running_scan(kept, ["sensor"], ["seq"], [Running("_rank", "count", F.lit(1), inclusive=False)], init=rank_start)
+            rank = F.col("_rank").cast("long")
+            grouped = ranked.withColumn("group_no", F.floor(rank / F.lit(n)).cast("long")).withColumn(
+                "pos", F.pmod(rank, F.lit(n))
+            )
+            folded = running_scan(
+                grouped, ["sensor", "group_no"], ["seq"],
+                [Running("acc_ts", "first", "ts"), Running("acc_value", "sum", "value", inclusive=False)],
+                init=open_groups,
+            )
+            trace = folded.where(F.col("pos") > 0).select(
+                "seq", "sensor", "group_no", "acc_ts", "acc_value", F.col("ts").alias("in_ts"), F.col("value").alias("in_value")
+            )
+            sinks.write_parquet(trace, sinks.batch_path(f"{output}/trace", batch_id))
+
+            in_batch = grouped.groupBy("sensor", "group_no").agg(
+                F.min_by("ts", "seq").alias("b_first_ts"), F.sum("value").alias("b_acc"), F.count(F.lit(1)).alias("b_size")
+            )
+            if open_groups is not None:
+                carried = open_groups.select(
+                    "sensor", "group_no", F.col("acc_ts").alias("c_first_ts"), F.col("acc_value").alias("c_acc"),
+                    F.col("_rows").alias("c_size"),
+                )
+                in_batch = in_batch.join(carried, ["sensor", "group_no"], "left")
+            else:
+                in_batch = in_batch.select(
+                    "*", F.lit(None).cast("long").alias("c_first_ts"), F.lit(None).cast("double").alias("c_acc"),
+                    F.lit(None).cast("long").alias("c_size"),
+                )
+            groups = in_batch.select(
+                "sensor", "group_no",
+                F.coalesce("c_first_ts", "b_first_ts").alias("ts"),
+                F.when(F.col("c_acc").isNull(), F.col("b_acc")).when(F.col("b_acc").isNull(), F.col("c_acc"))
+                .otherwise(F.col("c_acc") + F.col("b_acc")).alias("value"),
+                (F.coalesce("c_size", F.lit(0)) + F.col("b_size")).alias("size"),
+            ).persist()
+            complete = groups.where(F.col("size") == F.lit(n)).select("sensor", "group_no", "ts", "value")
+            sinks.write_parquet(complete, sinks.batch_path(f"{output}/groups", batch_id))
+            sinks.write_csv_lines(complete, sinks.batch_path(f"{output}/csv", batch_id))
+
+            still_open = groups.where(F.col("size") < F.lit(n)).select(
+                "sensor", F.col("group_no").alias("g_no"), F.col("ts").alias("g_first_ts"),
+                F.col("value").alias("g_acc"), F.col("size").alias("g_size"),
+            )
+            seen = kept.groupBy("sensor").agg(F.count(F.lit(1)).alias("b_rows")).join(still_open, "sensor", "left")
+            if previous is not None:
+                seen = seen.join(previous.select("sensor", F.col("n_rows").alias("p_rows")), "sensor", "left")
+            else:
+                seen = seen.withColumn("p_rows", F.lit(None).cast("long"))
+            updated = seen.select(
+                "sensor",
+                (F.coalesce("p_rows", F.lit(0)) + F.col("b_rows")).alias("n_rows"),
+                "g_no", "g_first_ts", "g_acc", F.coalesce("g_size", F.lit(0)).alias("g_size"),
+            )
+            state = updated
+            if previous is not None:
+                state = updated.unionByName(previous.join(updated.select("sensor"), "sensor", "left_anti"))
+            state.write.mode("overwrite").parquet(f"{state_root}/version={batch_id}")
+            groups.unpersist()
+        finally:
+            kept.unpersist()
+
+    return write
+
+
 def start_count_window(stream: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Complete count-window groups to ``output/groups`` (and CSV), fold steps to ``output/trace``."""
+    """Complete count-window groups to ``output/groups`` (and CSV), fold steps to ``output/trace``.
+
+    Runs on the blocked scans with a per-batch state table (see
+    ``count_window_batches``); ``start_count_window_in_state`` keeps the
+    state in Spark's state store instead.
+    """
+    return _start(stream, count_window_batches(n, output), checkpoint, "count_window", trigger)
+
+
+def start_count_window_in_state(stream: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Count windows with the per-sensor state in Spark's state store (one task per sensor and batch)."""
     folded = count_windows_stream(stream, n)
 
     def groups(b: DataFrame) -> DataFrame:
@@ -207,7 +317,7 @@ def start_count_window(stream: DataFrame, output: str, checkpoint: str, n: int =
             sinks.write_parquet,
         ),
     }
-    return _start(folded, sinks.fan_out_batches(outputs), checkpoint, "count_window", trigger)
+    return _start(folded, sinks.fan_out_batches(outputs), checkpoint, "count_window_in_state", trigger)
 
 
 def start_tumbling_min(
@@ -218,7 +328,7 @@ def start_tumbling_min(
     A window is emitted once, when the watermark (greatest event time seen,
     minus ``delay``) passes its end.
     """
-    timed = stream.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", f"{delay} seconds")
+    timed = stream.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", f"{delay} seconds")
     windowed = timed.withColumn("w", F.window("event_time", f"{window} seconds"))
     best = F.min(F.struct(F.col("value"), (-F.col("seq")).alias("neg_seq"), "seq", "ts"))
     out = (

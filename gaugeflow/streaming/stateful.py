@@ -143,7 +143,7 @@ def _count_windows(n: int):
                 out.append(("group", None, sensor, group_no, first_ts, acc, None, None, None, None))
             rows += 1
         state.update((rows, first_ts, double_text(acc), size))
-        frame = pd.DataFrame(out, columns=COUNT_SCHEMA.names).astype(object)
+        frame = pd.DataFrame(out, columns=COUNT_SCHEMA.names, dtype=object)
         yield encode_doubles(frame, ["value", "acc_value", "in_value"])
 
     return fold
