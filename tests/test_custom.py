@@ -84,3 +84,18 @@ def test_reducer_on_made_up_ties_keeps_later_arrival(spark):
     got = custom.reduce_rows(df, cq.least_value, mode="time", fields=("seq", "ts", "value"))
     picked = sorted((r.sensor, r.ts, r.value) for r in got.collect())
     assert picked == [("a", 4, 2.0), ("a", 6, 1.0), ("a", 9, 3.0), ("b", 3, -1.0)]
+
+
+def _max_ignoring_none(a, b):
+    if b[1] is None:
+        return (b[0], a[1])
+    if a[1] is None:
+        return (b[0], b[1])
+    return (b[0], max(a[1], b[1]))
+
+
+def test_running_user_fold_keeps_nulls(spark, odd, small_blocks):
+    r = tables.readings(spark, odd).where(F.col("value").isNull() | ~F.isnan("value")).select("seq", "ts", "sensor", "value")
+    got = custom.reduce_rows(r, _max_ignoring_none, mode="running", fields=("ts", "value"))
+    want = readings.running_stats(r).select("seq", "ts", F.col("max_value").alias("value"))
+    assert_same_rows(got, want, ["seq"])
