@@ -16,6 +16,15 @@ Subpackages:
 - ``streaming``: Structured Streaming versions of the jobs, with checkpoints.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Functions of this package that run in Spark's Python workers (pandas UDFs,
+# user folds, stream state) travel with the task, so workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -78,18 +78,21 @@ def score_faults(readings: DataFrame, labels: DataFrame, holdout_mod: int = 5) -
     """Train on verdicts outside the hold-out and score every reading."""
     features = reading_features(readings)
     verdicts = label_verdicts(labels).select("seq", F.col("fault").cast("double").alias("label"))
-    labelled = features.join(verdicts, on="seq", how="inner")
-    in_holdout = F.pmod(F.col("seq"), F.lit(holdout_mod)) == F.lit(0)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train = assembler.transform(labelled.where(~in_holdout))
-    model = LogisticRegression(maxIter=100, regParam=0.001, labelCol="label").fit(train)
-
+    # Verdicts cover a few percent of readings; the labelled rows are kept
+    # while the model is fitted and evaluated instead of being recomputed.
+    labelled = features.join(verdicts, on="seq", how="inner").persist()
+    try:
+        in_holdout = F.pmod(F.col("seq"), F.lit(holdout_mod)) == F.lit(0)
+        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+        train = assembler.transform(labelled.where(~in_holdout))
+        model = LogisticRegression(maxIter=30, regParam=0.001, labelCol="label").fit(train)
+        holdout = model.transform(assembler.transform(labelled.where(in_holdout)))
+        auc = BinaryClassificationEvaluator(
+            rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
+        ).evaluate(holdout)
+    finally:
+        labelled.unpersist()
+    log.info("fault classifier hold-out AUC: %.4f", auc)
     scored = model.transform(assembler.transform(features))
     scores = scored.select("seq", vector_to_array("probability")[1].alias("fault_score"))
-
-    holdout = model.transform(assembler.transform(labelled.where(in_holdout)))
-    auc = BinaryClassificationEvaluator(
-        rawPredictionCol="rawPrediction", labelCol="label", metricName="areaUnderROC"
-    ).evaluate(holdout)
-    log.info("fault classifier hold-out AUC: %.4f", auc)
     return FaultScores(scores, float(auc))
