@@ -218,3 +218,17 @@ def fan_out_running_sum(readings: DataFrame, rows_per_block: int | None = None)
     fanned = fan_out(readings.select(*READING_COLUMNS))
     out = running_sum(fanned, order=("seq", "derived"), rows_per_block=rows_per_block)
     return out.select("seq", "derived", "ts", "sensor", "value")
+
+
+def duplicate_deliveries(readings: DataFrame) -> DataFrame:
+    """Readings delivered more than once: the same ``(ts, sensor, value)`` under several offsets.
+
+    One row per repeated reading with the number of copies and the first and
+    last offset that carried it. Null values match each other, as do NaN
+    values. The jobs keep every copy; this report measures how many there are.
+    A single grouped aggregation whose partial counts merge map-side.
+    """
+    grouped = readings.groupBy("sensor", "ts", "value").agg(
+        F.count(F.lit(1)).alias("n_copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
+    return grouped.where(F.col("n_copies") > 1).select("sensor", "ts", "value", "n_copies", "first_seq", "last_seq")

@@ -115,6 +115,11 @@ def fan_out_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings.fan_out_running_sum(_readings(spark, tables_dir))
 
 
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings delivered more than once, with their number of copies."""
+    return readings.duplicate_deliveries(_readings(spark, tables_dir))
+
+
 def count_window_sum(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Sums of consecutive groups of ``n`` readings per sensor."""
     return count_windows.count_window_sum(_readings(spark, tables_dir), n)
