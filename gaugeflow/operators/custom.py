@@ -95,13 +95,6 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 # ---------------------------------------------------------------- folds
 
 
-def _fold(rows: Sequence[Row], fn: ReduceFn) -> Row:
-    acc = rows[0]
-    for row in rows[1:]:
-        acc = fn(acc, row)
-    return acc
-
-
 def _plain(v: Any) -> Any:
     return v.item() if hasattr(v, "item") else v
 

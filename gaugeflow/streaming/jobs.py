@@ -9,10 +9,17 @@ same checkpoint loses no row and writes none twice.
 
 ``trigger`` defaults to ``availableNow`` (process what has landed, then stop);
 pass ``{"processingTime": "1 second"}`` for a continuously running job.
+
+From the command line::
+
+    python -m gaugeflow.streaming.jobs running-stats --landing IN --output OUT --checkpoint CKPT
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,21 +67,20 @@ def start_copy_lines(landed: DataFrame, output: str, checkpoint: str, trigger: d
 
 
 def _lines_before(spark, manifest: str, batch_id: int) -> int:
-    """Lines of all earlier micro-batches, from the per-batch manifest."""
-    try:
-        done = spark.read.parquet(manifest).where(F.col("batch_id") < F.lit(batch_id))
-    except AnalysisException:
+    """Lines of all earlier micro-batches: the end offset recorded by the previous batch."""
+    previous = _read_version(spark, manifest, batch_id - 1)
+    if previous is None:
         return 0
-    total = done.agg(F.sum("n_lines")).first()[0]
-    return int(total or 0)
+    return int(previous.first()["end_offset"])
 
 
 def start_ingest_lines(landed: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Parse landed lines into ``output/readings``; malformed lines go to ``output/quarantine``.
 
     ``seq`` continues across micro-batches: each batch numbers its lines in
-    landing order after all lines of earlier batches, counted in
-    ``output/_manifest`` (one row per batch, rewritten on replay).
+    landing order after all lines of earlier batches. ``output/_manifest``
+    holds, per batch, its line count and the offset after it (rewritten on
+    replay), so a batch reads one small row to know where to start.
     """
     manifest = f"{output}/_manifest"
 
@@ -92,8 +98,9 @@ def start_ingest_lines(landed: DataFrame, output: str, checkpoint: str, trigger:
             bad = classified.where(F.col("reason").isNotNull()).select("seq", "file_name", "line_no", "line", "reason")
             sinks.write_parquet(typed, sinks.batch_path(f"{output}/readings", batch_id))
             sinks.write_parquet(bad, sinks.batch_path(f"{output}/quarantine", batch_id))
-            count = spark.createDataFrame([(kept.count(),)], "n_lines long")
-            sinks.write_parquet(count, sinks.batch_path(manifest, batch_id))
+            n_lines = kept.count()
+            entry = spark.createDataFrame([(n_lines, offset + n_lines)], "n_lines long, end_offset long")
+            entry.write.mode("overwrite").parquet(f"{manifest}/version={batch_id}")
         finally:
             kept.unpersist()
 
@@ -403,3 +410,48 @@ def latest_state(spark, output: str) -> DataFrame:
     versions = spark.read.parquet(f"{output}/state")
     newest = versions.agg(F.max("version")).first()[0]
     return versions.where(F.col("version") == F.lit(newest)).drop("version")
+
+
+# Stream jobs over the readings log (Parquet files) and over landed text files.
+READINGS_JOBS = {
+    "filter-sensor": start_filter_sensor,
+    "fan-out": start_fan_out,
+    "running-sum": start_running_sum,
+    "running-stats": start_running_stats,
+    "count-window": start_count_window,
+    "tumbling-min": start_tumbling_min,
+    "sliding-mean-replay": start_sliding_mean_replay,
+    "sliding-mean-live": start_sliding_mean_live,
+    "sensor-state": start_sensor_state_upsert,
+}
+LANDING_JOBS = {"copy-lines": start_copy_lines, "ingest-lines": start_ingest_lines}
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="gaugeflow.streaming.jobs", description="Run one stream job.")
+    parser.add_argument("job", choices=sorted([*READINGS_JOBS, *LANDING_JOBS]))
+    parser.add_argument("--landing", required=True, help="folder the input files land in")
+    parser.add_argument("--output", required=True, help="output folder")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
+    parser.add_argument("--files-per-trigger", type=int, default=None, help="files per micro-batch")
+    parser.add_argument("--every", default=None, help="run continuously, one micro-batch per interval (e.g. '1 second')")
+    parser.add_argument("--master", default=None, help="Spark master when not using spark-submit")
+    args = parser.parse_args(argv)
+
+    from gaugeflow.session import build_session
+    from gaugeflow.streaming import sources
+
+    spark = build_session(f"gaugeflow-stream-{args.job}", master=args.master)
+    trigger = {"processingTime": args.every} if args.every else None
+    if args.job in LANDING_JOBS:
+        stream = sources.landed_text_stream(spark, args.landing, args.files_per_trigger)
+        query = LANDING_JOBS[args.job](stream, args.output, args.checkpoint, trigger=trigger)
+    else:
+        stream = sources.readings_stream(spark, args.landing, args.files_per_trigger)
+        query = READINGS_JOBS[args.job](stream, args.output, args.checkpoint, trigger=trigger)
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
