@@ -8,6 +8,7 @@ implementation of the format; plans for pushdown and for staying in the JVM.
 from __future__ import annotations
 
 import math
+import re
 from decimal import Decimal
 
 import pytest
@@ -163,7 +164,8 @@ def test_batch_operators_stay_in_the_jvm(spark, odd, query):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_running_scan_moves_only_the_carry(spark, odd, small_blocks):
-    plan = q.running_sum_latest_ts(spark, odd)._jdf.queryExecution().sparkPlan().toString()
-    # One shuffle of the readings (by sensor and block); the rest are the small carry table.
-    assert plan.count("Window [") >= 2
+def test_running_scan_splits_sensors_by_block(spark, odd, small_blocks):
+    plan = q.running_stats_all(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    # Readings are shuffled by (sensor, block), never gathered into one partition.
+    assert re.search(r"Exchange hashpartitioning\(sensor#\d+, _block#\d+", plan)
+    assert "SinglePartition" not in plan
