@@ -123,6 +123,7 @@ def test_late_rows_dropped_by_watermark(spark):
     assert sorted((r.ts, r.value) for r in event_time.tumbling_min_row(df).collect()) == [(2, 1.0), (10, 7.0)]
 
 
+# Made-up lines, each probing one clause of the parse rule, with the expected result.
 PARSE_CASES = [
     ("1,a,2,extra", (1, "a", 2.0, None)),
     ("1,,2", (1, "", 2.0, None)),
@@ -157,6 +158,7 @@ def test_parsing_rule(spark):
 
 
 def test_strict_parse_fails_on_a_malformed_line(spark):
+    # Made-up lines: one good, one malformed.
     df = spark.createDataFrame([(0, "1,a,2"), (1, "oops")], "line_id long, line string")
     with pytest.raises(Exception, match="malformed line 1"):
         lines.parse_strict(df).collect()
@@ -165,6 +167,7 @@ def test_strict_parse_fails_on_a_malformed_line(spark):
 
 def test_line_jobs_on_the_sample(spark, tmp_path):
     folder = str(tmp_path / "tables")
+    # The sample lines plus one made-up malformed line, landed as one made-up file.
     sample_lines = spark.createDataFrame(
         [(i, "gw/readings-0.csv", i + 1, line) for i, line in enumerate([*SAMPLE, "bad line"])],
         "line_id long, file_name string, line_no long, line string",
