@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.session import materialize_small
+
 # Largest per-key table sent whole to every task.
 BROADCAST_ROWS = 1_000_000
 # Rows of one key handled by one task in the shuffled join.
@@ -30,6 +32,7 @@ def attach_per_key(
 ) -> DataFrame:
     """Left join ``per_key`` (unique on ``keys``) onto ``large``."""
     keys = list(keys)
+    per_key = materialize_small(per_key)
     if per_key.count() <= broadcast_rows:
         return large.join(F.broadcast(per_key), on=keys, how="left")
     hot = (

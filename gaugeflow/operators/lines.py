@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions import parsing
 from gaugeflow.operators.blocks import BlockPlan, dense_plan, resolve_rows_per_block
 from gaugeflow.operators.running import Running, running_scan
+from gaugeflow.session import materialize_small
 
 
 def file_offsets(
@@ -36,6 +37,10 @@ def file_offsets(
     # missing from the landing log (null time) sort last, in their own block.
     limit = resolve_rows_per_block(lines, rows_per_block)
     plan = BlockPlan((), True) if lines.count() <= limit else None
+    if plan is None:
+        # Several passes follow (count, quantiles, scan): compute the per-file
+        # counts, one row per file, once.
+        per_file = materialize_small(per_file)
     scanned = running_scan(
         per_file,
         keys=[],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for epoch-second arithmetic, adaptive
 # execution for runtime re-planning (partition coalescing, skew splitting and
@@ -57,3 +57,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize_small(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage.
+
+    Writes it to the shared checkpoint folder (``spark.checkpoint.dir``) so
+    later passes over it (a count, quantiles, a join) do not recompute the
+    large input it came from, and a lost executor does not either. Without a
+    checkpoint folder the table is returned as it is.
+    """
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)
