@@ -131,10 +131,13 @@ def ingest(
     """Typed readings with arrival positions, and the quarantine of malformed lines.
 
     Positions are numbered over all lines, so ``seq`` has gaps where malformed
-    lines were. Nothing is deduplicated.
+    lines were. Nothing is deduplicated. Lines are parsed before they are
+    numbered, and the numbering shuffle carries the parsed fields, not the
+    line text; the quarantine needs no positions and reads the text directly.
     """
-    classified = classify_lines(number_lines(lines, files, rows_per_block))
-    typed = well_formed(classified).select(
+    classified = classify_lines(lines)
+    numbered = number_lines(classified.drop("line"), files, rows_per_block)
+    typed = well_formed(numbered).select(
         "seq",
         "line_id",
         "file_name",
