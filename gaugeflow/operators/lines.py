@@ -131,12 +131,12 @@ def ingest(
     """Typed readings with arrival positions, and the quarantine of malformed lines.
 
     Positions are numbered over all lines, so ``seq`` has gaps where malformed
-    lines were. Nothing is deduplicated. Lines are parsed before they are
-    numbered, and the numbering shuffle carries the parsed fields, not the
-    line text; the quarantine needs no positions and reads the text directly.
+    lines were. Nothing is deduplicated. Lines are parsed after the numbering
+    shuffle, by as many tasks as there are (file, block) groups; the parsed
+    fields are about as wide as the text, so parsing first would not shrink
+    the shuffle. The quarantine needs no positions and skips the numbering.
     """
-    classified = classify_lines(lines)
-    numbered = number_lines(classified.drop("line"), files, rows_per_block)
+    numbered = classify_lines(number_lines(lines, files, rows_per_block))
     typed = well_formed(numbered).select(
         "seq",
         "line_id",
@@ -146,7 +146,7 @@ def ingest(
         F.col("value").cast("double"),
     )
     check_reading_schema(typed)
-    return typed, quarantine(classified)
+    return typed, quarantine(classify_lines(lines))
 
 
 # Types every typed readings table must have.
