@@ -9,8 +9,8 @@ that can't reach the overlap that their sizes ask for are dropped, and what is
 left is compared exactly.
 
 Texts with equal shingle sets count as one. Columns that stay large belong to
-groups of near copies: their members are first compared with two of them, and
-then only members of different groups are.
+groups of near copies: their members are first compared with a few of them, and
+then, in tiles of rows, only members of different groups are.
 """
 
 from __future__ import annotations
@@ -35,7 +35,11 @@ COMMON_SHARE = 1 / (1 << 19)
 SEARCHED_SHARE = 0.4
 # Columns up to this size give all their pairs.
 WHOLE_COLUMN = 64
+# Rounds in which members of large columns are compared with two others only.
+FEW_ROUNDS = 2
+TILE_NODES = 512
 _FILTER_BITS = 23
+_PARITY_BITS = 2048
 
 
 def least_overlap(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -141,50 +145,161 @@ def _could_be_similar(percent: int) -> Column:
     return F.col("common") + outside >= F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` of document ids whose shingle sets are similar enough, compared exactly."""
-    pairs = checkpointed(pairs.select("a", "b").distinct())
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``node, size, hashes, parity`` of the documents whose ids ``nodes`` has.
+
+    ``parity`` has a bit for each slot that an odd number of the hashes falls into.
+    """
+    wanted = checkpointed(nodes.distinct())
     # A bitmap of fixed size lets tasks pass over most other texts.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << _FILTER_BITS))
-    bits = wanted.groupBy(F.shiftright(place, 5).alias("at")).agg(F.bit_or(F.lit(1).cast("long") * F.pow(F.lit(2.0), place % 32).cast("long")).alias("bits")).toPandas()
+    bit = F.pow(F.lit(2.0), place % 32).cast("long")
+    bits = wanted.groupBy(F.shiftright(place, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bitmap = np.zeros(1 << (_FILTER_BITS - 5), np.int64)
     bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"]
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def sets(frames):
+    def describe(frames):
         for frame in frames:
             at = frame["place"].to_numpy()
             frame = frame[(shared.value[at >> 5] >> (at & 31)) & 1 == 1]
-            yield pd.DataFrame({"node": frame["doc_id"], "hashes": [shingle_hashes(lower_words(t), width).tobytes() for t in frame["text"]]})
+            sets = [shingle_hashes(lower_words(text), width) for text in frame["text"]]
+            slots = (np.bincount((x & np.uint64(_PARITY_BITS - 1)).astype(np.int64), minlength=_PARITY_BITS) & 1 for x in sets)
+            yield pd.DataFrame(
+                {"node": frame["doc_id"], "size": list(map(len, sets)), "hashes": [x.tobytes() for x in sets], "parity": [np.packbits(x).tobytes() for x in slots]}
+            )
 
     places = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS)).alias("place"))
-    found = checkpointed(places.mapInPandas(sets, "node long, hashes binary").join(wanted, "node"))
+    found = places.mapInPandas(describe, "node long, size long, hashes binary, parity binary")
+    return checkpointed(found.join(wanted, "node", "left_semi"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose shingle sets are similar enough, compared exactly.
+
+    Slots whose parity differs hold a shingle that only one of the sets has. A
+    pair with more of them than its sizes allow is dropped before its sets move.
+    """
+
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+    def screen(frames):
+        for frame in frames:
+            if len(frame):
+                total = (frame["size_a"] + frame["size_b"]).to_numpy()
+                x, y = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(len(frame), -1) for c in ("parity_a", "parity_b"))
+                apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                yield frame.loc[apart <= total - 2 * least_overlap(total, percent), ["a", "b"]]
 
     def compare(frames):
         for frame in frames:
             keep = []
-            for one, other in zip(frame["hashes"], frame["other"]):
+            for one, other in zip(frame["hashes_a"], frame["hashes_b"]):
                 x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
                 both = np.sort(np.concatenate((x, y)))
                 keep.append(np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(len(x) + len(y), percent))
             yield frame.loc[np.array(keep, bool), ["a", "b"]]
 
-    first = pairs.join(found.withColumnRenamed("node", "a"), "a")
-    both = first.join(found.select(F.col("node").alias("b"), F.col("hashes").alias("other")), "b")
-    return both.select("a", "b", "hashes", "other").mapInPandas(compare, "a long, b long")
+    described = pairs.select("a", "b").distinct().join(side("a", "size", "parity"), "a").join(side("b", "size", "parity"), "b")
+    screened = checkpointed(described.mapInPandas(screen, "a long, b long"))
+    both = screened.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b")
+    return checkpointed(both.mapInPandas(compare, "a long, b long"))
 
 
-def _pairs_in_large_columns(entries: DataFrame, others: DataFrame, percent: int, apart: Column | None = None) -> DataFrame:
-    """Pairs of an entry and another one of its column, with fitting sizes."""
-    other = others.select("column", *(F.col(c).alias(f"other_{c}") for c in others.columns if c != "column"))
+def _pairs_in_large_columns(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
+    """Pairs of an entry and another one of its column, of different groups and with fitting sizes."""
+    other = others.select("column", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
     small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
-    joined = entries.join(other, "column").where((F.col("node") != F.col("other_node")) & (100 * small >= percent * large))
-    if apart is not None:
-        joined = joined.where(apart)
+    joined = entries.join(other, "column").where((F.col("component") != F.col("other_component")) & (100 * small >= percent * large))
     return joined.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
+def _tile(frames):
+    """Rows of at most ``TILE_NODES`` neighbouring nodes of one cluster, with their sets."""
+    for frame in frames:
+        for cluster, nodes in frame.groupby("cluster"):
+            for at in range(0, len(nodes), TILE_NODES):
+                part = nodes.iloc[at : at + TILE_NODES]
+                yield pd.DataFrame(
+                    {
+                        "cluster": [cluster],
+                        "lowest": [part["component"].min()],
+                        "highest": [part["component"].max()],
+                        "nodes": [part["node"].to_numpy(np.int64).tobytes()],
+                        "components": [part["component"].to_numpy(np.int64).tobytes()],
+                        "sizes": [part["size"].to_numpy(np.int64).tobytes()],
+                        "parities": [b"".join(part["parity"])],
+                        "hashes": [b"".join(part["hashes"])],
+                    }
+                )
+
+
+def _tile_links(percent: int):
+    """Links between the nodes of two tiles, as few as connect what they connect."""
+
+    def run(frames):
+        for frame in frames:
+            links = []
+            for row in frame.itertuples(index=False):
+                sides = []
+                for side in ("", "other_"):
+                    read = {c: np.frombuffer(getattr(row, f"{side}{c}"), np.int64) for c in ("nodes", "components", "sizes")}
+                    parity = np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(read["nodes"]), -1)
+                    sets = np.split(np.frombuffer(getattr(row, f"{side}hashes"), np.uint64), np.cumsum(read["sizes"])[:-1])
+                    sides.append((read["nodes"], read["components"], read["sizes"], parity, sets))
+                (nodes, groups, sizes, parity, sets), (others, other_groups, other_sizes, other_parity, other_sets) = sides
+                group = {x: x for x in (*groups.tolist(), *other_groups.tolist())}
+
+                def root(x):
+                    while group[x] != x:
+                        group[x] = x = group[group[x]]
+                    return x
+
+                for i, mine in enumerate(nodes):
+                    total = sizes[i] + other_sizes
+                    apart = np.bitwise_count(parity[i] ^ other_parity).sum(axis=1, dtype=np.int64)
+                    for j in np.flatnonzero(apart <= total - 2 * least_overlap(total, percent)):
+                        one, other = root(int(groups[i])), root(int(other_groups[j]))
+                        if one != other:
+                            both = np.sort(np.concatenate((sets[i], other_sets[j])))
+                            if np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(int(total[j]), percent):
+                                group[one] = other
+                                links.append((int(mine), int(others[j])))
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
+
+
+def _link_large_columns(large: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect what is similar in large columns ``column, node, size``, with the links known so far.
+
+    Near copies are mostly linked to one of a few members, so a few rounds leave
+    large groups. Nodes of different groups are then compared tile by tile; a
+    pair of tiles that one group fills is passed over.
+    """
+    order = [F.xxhash64("node", F.lit(turn)) for turn in range(FEW_ROUNDS + 1)]
+    for turn in range(FEW_ROUNDS):
+        grouped = checkpointed(large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+        member = F.struct("node", "size", "component")
+        few = grouped.groupBy("column").agg(F.array(F.min_by(member, order[turn]), F.max_by(member, order[turn])).alias("few"))
+        pairs = _pairs_in_large_columns(grouped, few.select("column", F.inline("few")), percent)
+        links = links.unionByName(similar_pairs(pairs, sets, percent))
+
+    # Nodes that share a large column, directly or through others, are in one cluster.
+    heads = large.groupBy("column").agg(F.min("node").alias("b"))
+    clusters = connected_components(large.join(heads, "column").select(F.col("node").alias("a"), "b").distinct()).withColumnRenamed("component", "cluster")
+    placed = sets.join(clusters, "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ordered = placed.repartitionByRange("cluster", "component", "size", "node").sortWithinPartitions("cluster", "component", "size", "node")
+    columns = "lowest long, highest long, nodes binary, components binary, sizes binary, parities binary, hashes binary"
+    tiles = checkpointed(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
+    others = tiles.select("cluster", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "cluster"))
+    one_group = (F.col("lowest") == F.col("highest")) & (F.col("lowest") == F.col("other_lowest")) & (F.col("lowest") == F.col("other_highest"))
+    tile_pairs = tiles.join(others, "cluster").where((F.col("tile") <= F.col("other_tile")) & ~one_group)
+    found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_tile_links(percent), "a long, b long")
+    return links.unionByName(checkpointed(found))
+
+
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
     """Groups of ``doc_id, text`` that links of at least ``percent`` similarity connect.
 
@@ -208,23 +323,15 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     pairs = pairs.join(in_large.withColumnRenamed("node", "a"), "a", "left").withColumn("common", F.col("common") + F.coalesce("large", F.lit(0)))
     candidates = pairs.where(_could_be_similar(percent)).select("a", "b")
 
-    order = F.xxhash64("node")
-    hubs = large.groupBy("column").agg(F.array(F.min_by(F.struct("node", "size"), order), F.max_by(F.struct("node", "size"), order)).alias("hubs"))
-    hubs = hubs.select("column", F.explode("hubs").alias("hub")).select("column", "hub.node", "hub.size")
-    candidates = candidates.unionByName(_pairs_in_large_columns(large, hubs, percent))
-    links = [checkpointed(similar_pairs(candidates, docs, width, percent))]
-
+    candidates = checkpointed(candidates)
+    nodes = reduce(DataFrame.unionByName, (candidates.select(F.col(c).alias("node")) for c in ("a", "b")), large.select("node"))
+    sets = _sets_of(nodes, docs, width)
+    links = similar_pairs(candidates, sets, percent)
     if not large.isEmpty():
-        groups = connected_components(links[0])
-        grouped = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        main = grouped.groupBy("column", "component").agg(F.count("*").alias("members")).groupBy("column").agg(F.max_by("component", "members").alias("main"))
-        grouped = checkpointed(grouped)
-        rest = grouped.join(main, "column").where("component != main").drop("main")
-        apart = F.col("component") != F.col("other_component")
-        links.append(checkpointed(similar_pairs(_pairs_in_large_columns(rest, grouped, percent, apart), docs, width, percent)))
+        links = _link_large_columns(large, links, sets, percent)
 
     same_set = described.where("n_shingles > 0").join(classes.select(*key, "node"), key).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(reduce(DataFrame.unionByName, links, same_set))
+    groups = connected_components(links.unionByName(same_set))
     return described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
