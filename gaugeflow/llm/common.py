@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import sys
 import uuid
 from collections.abc import Callable
 
@@ -39,6 +40,18 @@ def lower_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
+def kept_in_worker(key: str, make: Callable):
+    """What ``make`` returns, made once for each Python worker.
+
+    Functions travel to workers by value, so what their modules hold ends with a task; this outlives it.
+    """
+    held = vars(sys).setdefault("_corpus_objects", {})
+    if key not in held:
+        held.clear()
+        held[key] = make()
+    return held[key]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write a derived table to the shared checkpoint folder, so that later passes and lost executors don't recompute it."""
     context = df.sparkSession.sparkContext

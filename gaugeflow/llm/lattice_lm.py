@@ -2,8 +2,8 @@
 
 A word's probability is the sum over all ways to cut it into pieces of an
 existing subword vocabulary, found by a forward recursion in log space. The
-vocabulary's own order gives the first piece weights; a few rounds of
-expectation maximisation over all distinct training words refine them. A word
+vocabulary's own order gives the first piece weights; expectation
+maximisation over all distinct training words refines them. A word
 that training texts hold is one more piece of the lattice: absolute discounting
 splits the probability between these whole words and the cut ones. Next to this
 score stands that of a smoothed word-unigram model.
@@ -28,9 +28,9 @@ END = b""
 LONGEST_PIECE = 12
 # Longer words are cut every so many bytes; pieces don't cross such a cut.
 STRETCH = 64
-ROUNDS = 2
+ROUNDS = 1
 # Words with at least this share of all tokens are sent to every task; at most 1 / share words have it.
-FREQUENT_SHARE = 1 / 200_000
+FREQUENT_SHARE = 1 / 1_000_000
 _WORDS_HELD = 300_000
 _ROWS_AT_ONCE = 20_000
 
@@ -99,17 +99,20 @@ def _forward(by_end: list, rows: int) -> np.ndarray:
 
 
 def _stretches(words: list[bytes]):
-    """Parts of words by (length, first part?, last part?), as (indexes, byte matrix) of bounded size."""
-    groups: dict[tuple, list] = {}
-    for i, word in enumerate(words):
-        for at in range(0, len(word), STRETCH):
-            part = word[at : at + STRETCH]
-            groups.setdefault((len(part), at == 0, at + STRETCH >= len(word)), []).append((i, part))
-    for (size, first, last), parts in groups.items():
-        for at in range(0, len(parts), _ROWS_AT_ONCE):
-            some = parts[at : at + _ROWS_AT_ONCE]
-            letters = np.frombuffer(b"".join(p for _, p in some), np.uint8).reshape(len(some), size)
-            yield np.array([i for i, _ in some]), letters, first, last
+    """Parts of words of equal length, as (indexes, byte matrix, first part?, last part?), of bounded size."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    groups = {(size, True, True): np.flatnonzero(lengths == size).tolist() for size in np.unique(lengths[(lengths > 0) & (lengths <= STRETCH)])}
+    parts = {key: [words[i] for i in index] for key, index in groups.items()}
+    for i in np.flatnonzero(lengths > STRETCH).tolist():
+        for at in range(0, lengths[i], STRETCH):
+            part = words[i][at : at + STRETCH]
+            key = (len(part), at == 0, at + STRETCH >= lengths[i])
+            groups.setdefault(key, []).append(i)
+            parts.setdefault(key, []).append(part)
+    for (size, first, last), index in groups.items():
+        for at in range(0, len(index), _ROWS_AT_ONCE):
+            some = parts[size, first, last][at : at + _ROWS_AT_ONCE]
+            yield np.array(index[at : at + _ROWS_AT_ONCE]), np.frombuffer(b"".join(some), np.uint8).reshape(len(some), size), first, last
 
 
 def word_log_probabilities(words: list[bytes], pieces: Pieces) -> np.ndarray:

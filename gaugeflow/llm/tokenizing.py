@@ -15,7 +15,7 @@ import os
 import re
 import struct
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,15 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gaugeflow.llm.common import documents, open_filesystem, shared_folder
+from gaugeflow.llm.common import documents, kept_in_worker, open_filesystem, shared_folder
 
 # Words of at least this share of some task's words can enter the lexicon, of which the most frequent stay.
 LEAST_SHARE = 1 / 50_000
 LEXICON_WORDS = 50_000
-_WORDS_HELD = 500_000
+_WORDS_HELD = 800_000
 _COUNTED_AT_ONCE = 5_000_000
 # Characters that Python's split takes for white space and the tokenizer doesn't.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+# Signs that often follow a word; the tokenizer always parts them from it.
+_SIGNS = ".,;:!?"
+_MERGED_AT_ONCE = 10_000
 _HEADER = struct.Struct("<4q")
 
 
@@ -132,6 +135,32 @@ def _pack(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
+def split_word(word: str) -> tuple[str | None, str]:
+    """A plain word as its stem, letters in lower case, and the sign behind it; the stem of others is None."""
+    stem, sign = (word[:-1], word[-1]) if word[-1] in _SIGNS else (word, "")
+    # A capital sigma is lowered by its place in the word here, and always alike by tokenizers.
+    if not stem.isalpha() or "\u03a3" in stem:
+        return None, ""
+    stem = stem.lower()
+    return (stem, sign) if stem.isalpha() else (None, "")
+
+
+def word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """For each token id, whether it ends a word."""
+    suffix = tokenizer.model.end_of_word_suffix
+    if not suffix:
+        raise ValueError("only tokenizers that mark the ends of words are supported")
+    return np.array([(tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(tokenizer.get_vocab_size())])
+
+
+def merge_words(tokenizer: Tokenizer, stems: list[str], ends: np.ndarray) -> list[bytes]:
+    """Packed ids of each stem by the tokenizer's merges, applied to all of them in one text."""
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+    stops = (np.flatnonzero(ends[ids]) + 1) * 4
+    packed = ids.tobytes()
+    return [packed[a:b] for a, b in zip([0, *stops[:-1].tolist()], stops.tolist())]
+
+
 class TextEncoder:
     """Encodes texts word by word; the ids of words met lately are kept, up to a fixed number."""
 
@@ -139,6 +168,8 @@ class TextEncoder:
         self._tokenizer = load_tokenizer(tokenizer_json)
         self._lexicon = lexicon
         self._known: dict[str, bytes] = {}
+        self._ends = word_ends(self._tokenizer)
+        self._signs = {"": b""} | {x: _pack(self._tokenizer.encode(x, add_special_tokens=False).ids) for x in _SIGNS}
         added = json.loads(tokenizer_json)["added_tokens"]
         self._special = {x["content"]: _pack([x["id"]]) for x in added}
         self._specials = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if added else None
@@ -165,16 +196,31 @@ class TextEncoder:
         return [word for part in self._specials.split(text) for word in ([part] if part in self._special else part.split())]
 
     def _learn(self, words: set[str]) -> None:
-        unseen = []
+        """Find the ids of new words: of plain ones by their stem, of all others in one piece."""
+        stems: dict[str, bytes] = {}
+        plain, odd = [], []
         for word in words:
-            ids = self._lexicon.find(word.encode())
+            stem, sign = split_word(word)
+            if stem is None:
+                odd.append(word)
+            else:
+                plain.append((word, stem, sign))
+                stems[stem] = b""
+        unseen = []
+        for stem in stems:
+            ids = self._lexicon.find(stem.encode())
             if ids is None:
-                unseen.append(word)
+                unseen.append(stem)
             else:
-                self._known[word] = ids
-        for at in range(0, len(unseen), 10_000):
-            part = unseen[at : at + 10_000]
-            for word, found in zip(part, self._tokenizer.encode_batch(part, add_special_tokens=False)):
+                stems[stem] = ids
+        for at in range(0, len(unseen), _MERGED_AT_ONCE):
+            part = unseen[at : at + _MERGED_AT_ONCE]
+            stems.update(zip(part, merge_words(self._tokenizer, part, self._ends)))
+        for word, stem, sign in plain:
+            self._known[word] = stems[stem] + self._signs[sign]
+        for at in range(0, len(odd), _MERGED_AT_ONCE):
+            part = odd[at : at + _MERGED_AT_ONCE]
+            for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self._known[word] = _pack(found.ids)
 
 
@@ -219,9 +265,10 @@ def frequent_words(docs: DataFrame, least_share: float = LEAST_SHARE, most: int
 
 def publish_lexicon(docs: DataFrame, tokenizer_json: str) -> str:
     """Compile the corpus's lexicon and hand its file to all executors; returns the file's name."""
-    words = frequent_words(docs)
-    found = load_tokenizer(tokenizer_json).encode_batch(words, add_special_tokens=False) if words else []
-    block = build_lexicon([(word.encode(), _pack(x.ids)) for word, x in zip(words, found)])
+    tokenizer = load_tokenizer(tokenizer_json)
+    stems = sorted({stem for stem, _ in map(split_word, frequent_words(docs)) if stem})
+    found = merge_words(tokenizer, stems, word_ends(tokenizer)) if stems else []
+    block = build_lexicon([(stem.encode(), ids) for stem, ids in zip(stems, found)])
     spark = docs.sparkSession
     path = shared_folder(spark, "lexicon") + ".bin"
     files, inner = open_filesystem(path)
@@ -232,16 +279,10 @@ def publish_lexicon(docs: DataFrame, tokenizer_json: str) -> str:
     return os.path.basename(path)
 
 
-@lru_cache(maxsize=2)
-def _encoder(lexicon_file: str, tokenizer_json: str) -> TextEncoder:
-    """One encoder for each Python worker, kept between its tasks."""
+def _load_encoder(lexicon_file: str, tokenizer_json: str) -> TextEncoder:
     with open(SparkFiles.get(lexicon_file), "rb") as file:
-        return TextEncoder(tokenizer_json, Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)))
-
-
-@lru_cache(maxsize=2)
-def _decoder(tokenizer_json: str) -> TextDecoder:
-    return TextDecoder(tokenizer_json)
+        lexicon = Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
+    return TextEncoder(tokenizer_json, lexicon)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -256,7 +297,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(_encoder(lexicon, shared.value).encode(texts.tolist()), dtype=object)
+        encoder = kept_in_worker(lexicon, lambda: _load_encoder(lexicon, shared.value))
+        return pd.Series(encoder.encode(texts.tolist()), dtype=object)
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -267,9 +309,10 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
-        decoder = _decoder(shared.value)
-        return pd.Series([decoder.decode(x or b"") for x in ids], dtype=object)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decoder = TextDecoder(shared.value)
+        for ids in batches:
+            yield pd.Series([decoder.decode(x or b"") for x in ids], dtype=object)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
