@@ -1,8 +1,8 @@
-"""Exact doubles between Spark and pandas.
+"""Exact doubles and integers between Spark and pandas.
 
 Arrow hands a null double to pandas as NaN and turns a NaN coming back into
-null. Python functions here see Python semantics instead: a null double is
-None and NaN stays NaN. Inputs carry a null mask that restores None; double
+null, and it turns integers beside a null into floats. Python functions here see
+Python semantics instead: a null is None, NaN stays NaN and integers stay exact. Inputs carry a null mask that restores None; double
 outputs travel as exact text (``repr``, ``NaN``, ``Infinity``) and are cast
 back, which round-trips every double.
 """
@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _DOUBLE_TYPES = (T.DoubleType, T.FloatType)
+_INTEGER_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
 
 
 def double_names(schema: T.StructType) -> list[str]:
@@ -25,17 +26,29 @@ def double_names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, _DOUBLE_TYPES)]
 
 
+def masked_columns(schema: T.StructType) -> tuple[list[Column], list[str]]:
+    """All columns, with ``__null_<c>`` for every number column ``c``; returns the number columns' names too.
+
+    Null integers travel as 0, so that Arrow doesn't make floats of the others.
+    """
+    integers = {f.name for f in schema.fields if isinstance(f.dataType, _INTEGER_TYPES)}
+    numbers = [f.name for f in schema.fields if f.name in integers or isinstance(f.dataType, _DOUBLE_TYPES)]
+    kept = [F.coalesce(F.col(c), F.lit(0).cast(schema[c].dataType)).alias(c) if c in integers else F.col(c) for c in schema.names]
+    return [*kept, *[F.col(c).isNull().alias(f"__null_{c}") for c in numbers]], numbers
+
+
 def with_null_masks(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add ``__null_<c>`` for every double column ``c``; returns the double names."""
-    doubles = double_names(df.schema)
-    return df.select("*", *[F.col(c).isNull().alias(f"__null_{c}") for c in doubles]), doubles
+    """``df`` with the columns of ``masked_columns``, and the masked names."""
+    columns, numbers = masked_columns(df.schema)
+    return df.select(*columns), numbers
 
 
-def python_nulls(pdf: pd.DataFrame, doubles: Sequence[str]) -> pd.DataFrame:
-    """Turn masked doubles into object columns holding None for null, NaN for NaN."""
-    for c in doubles:
+def python_nulls(pdf: pd.DataFrame, numbers: Sequence[str]) -> pd.DataFrame:
+    """Restore None in masked columns. Integers without a null keep their type."""
+    for c in numbers:
         mask = pdf.pop(f"__null_{c}").astype(bool)
-        pdf[c] = pdf[c].astype(object).where(~mask, None)
+        if mask.any() or pdf[c].dtype.kind == "f":
+            pdf[c] = pdf[c].astype(object).where(~mask, None)
     return pdf
 
 

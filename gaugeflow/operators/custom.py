@@ -33,6 +33,7 @@ from gaugeflow.functions.exchange import (
     python_nulls as _python_nulls,
     transport_schema as _transport_schema,
     with_null_masks as _with_null_masks,
+    masked_columns,
 )
 from gaugeflow.functions.windows import tumbling_start
 from gaugeflow.operators.blocks import BLOCK, assign_blocks, plan_blocks
@@ -67,14 +68,15 @@ def filter_rows(df: DataFrame, predicate: Column | Callable[[pd.DataFrame], pd.S
     """Rows for which ``predicate`` holds: a Column, or a Python function of a batch."""
     if isinstance(predicate, Column):
         return df.where(predicate)
-    columns = df.columns
+    columns, numbers = masked_columns(df.schema)
+    names = [*df.columns, *[f"__null_{c}" for c in numbers]]
 
     @F.pandas_udf(T.BooleanType())
     def keep(*cols: pd.Series) -> pd.Series:
-        batch = pd.concat(cols, axis=1, keys=columns)
+        batch = _python_nulls(pd.concat(cols, axis=1, keys=names), numbers)
         return predicate(batch).fillna(False).astype(bool)
 
-    return df.where(keep(*[F.col(c) for c in columns]))
+    return df.where(keep(*columns))
 
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str | T.StructType) -> DataFrame:
@@ -130,8 +132,8 @@ def _scan_sorted(
     may emit a row after each step. Null doubles arrive as None, NaN as NaN.
     """
     groups, order, fields = list(groups), list(order), list(fields)
-    masked, doubles = _with_null_masks(data.select(*dict.fromkeys([*groups, *order, *fields])))
-    sorted_rows = masked.repartition(*[F.col(g) for g in groups]).sortWithinPartitions(*groups, *order)
+    rows = data.select(*dict.fromkeys([*groups, *order, *fields]))
+    sorted_rows, doubles = _with_null_masks(rows.repartition(*[F.col(g) for g in groups]).sortWithinPartitions(*groups, *order))
     width = len(groups)
     out_doubles = _double_names(schema)
 
@@ -185,7 +187,8 @@ def reduce_rows(
     Rows and accumulators are tuples of ``fields``. Modes:
 
     - ``running``: every row gets the fold of its key's rows up to it
-      (output: ``order`` plus ``fields``);
+      (output: ``order`` plus ``fields``); long histories are folded in
+      blocks, so ``fn`` must be associative in this mode;
     - ``count``: one row per complete group of ``n`` consecutive rows
       (output: keys, ``group_no`` plus ``fields``);
     - ``time``: one row per tumbling window of ``window`` seconds of ``ts``
@@ -193,43 +196,29 @@ def reduce_rows(
     """
     keys = list(keys)
     out_fields = _field_schema(df, fields, prefix="_v_")
+    if mode == "time":
+        data = df.withColumn("window_start", tumbling_start(F.col("ts"), window).cast("long"))
+        return _fold_groups(data, fn, [*keys, "window_start"], order, fields, out_fields)
     plan = plan_blocks(df, F.col(order), rows_per_block)
-
     if mode == "count":
         from gaugeflow.operators.count_windows import with_groups
 
         grouped = with_groups(df, n, keys=tuple(keys), order=(order,), plan=plan).drop("pos")
-        data = assign_blocks(grouped, F.col(order), plan)
-        return _two_level(data, fn, [*keys, "group_no"], order, fields, out_fields, complete=n)
-    data = assign_blocks(df, F.col(order), plan)
-    if mode == "time":
-        data = data.withColumn("window_start", tumbling_start(F.col("ts"), window).cast("long"))
-        return _two_level(data, fn, [*keys, "window_start"], order, fields, out_fields)
+        return _fold_groups(grouped, fn, [*keys, "group_no"], order, fields, out_fields, complete=n)
     if mode == "running":
-        return _running_fold(data, fn, keys, order, fields, out_fields)
+        return _running_fold(assign_blocks(df, F.col(order), plan), fn, keys, order, fields, out_fields)
     raise ValueError(f"unknown fold mode {mode!r}")
 
 
-def _two_level(data, fn, groups, order, fields, out_fields, complete: int | None = None) -> DataFrame:
-    """Fold per (group, block), then fold the block partials in block order."""
-    key_fields = _field_schema(data, groups)
-    partial_schema = T.StructType(
-        [*key_fields, T.StructField(BLOCK, T.LongType()), T.StructField("_n", T.LongType()), *out_fields]
-    )
-    partials = _scan_sorted(
-        data, [*groups, BLOCK], [order], fields, partial_schema,
+def _fold_groups(data, fn, groups, order, fields, out_fields, complete: int | None = None) -> DataFrame:
+    """Fold each group's rows in one pass in ``order``, so ``fn`` needn't be associative."""
+    schema = T.StructType([*_field_schema(data, groups), T.StructField("_n", T.LongType()), *out_fields])
+    folded = _scan_sorted(
+        data, groups, [order], fields, schema,
         start=lambda k, row: (row, 1),
         step=lambda st, row: (fn(st[0], row), st[1] + 1),
         finish=lambda k, st: [*k, st[1], *st[0]],
     )
-    names = [f.name for f in out_fields]
-    final_schema = T.StructType([*key_fields, T.StructField("_n", T.LongType()), *out_fields])
-    folded = _scan_sorted(
-        partials, groups, [BLOCK], ["_n", *names], final_schema,
-        start=lambda k, row: (row[1:], row[0]),
-        step=lambda st, row: (fn(st[0], row[1:]), st[1] + row[0]),
-        finish=lambda k, st: [*k, st[1], *st[0]],
-    )
     if complete is not None:
         folded = folded.where(F.col("_n") == F.lit(complete))
     return _values_out(folded, groups, fields)

@@ -14,7 +14,7 @@ of that scan, through the small per-block carry table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import parsing
@@ -103,24 +103,16 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def parse_strict(lines: DataFrame) -> DataFrame:
-    """Parse every line or fail the job naming the first malformed line met.
+    """Parse every line, or fail naming the first malformed one.
 
-    The check is a filter predicate, so it cannot be pruned away by a later
-    projection: any action on the result evaluates it on every line.
+    All lines are looked at before any row is returned, so a caller never gets a part of a bad table.
     """
     classified = classify_lines(lines)
-    failure = F.raise_error(
-        F.concat(
-            F.lit("malformed line "),
-            F.col("line_id").cast("string"),
-            F.lit(" ("),
-            F.col("reason"),
-            F.lit("): "),
-            F.substring(F.col("line"), 1, 200),
-        )
-    )
-    checked = classified.where(F.when(F.col("reason").isNotNull(), failure).otherwise(F.lit(True)))
-    return checked.select("line_id", "ts", "sensor", "value")
+    bad = classified.where(F.col("reason").isNotNull()).select("line_id", "reason", F.substring("line", 1, 200).alias("line"))
+    first = bad.orderBy("line_id").limit(1).collect()
+    if first:
+        raise ValueError(f"malformed line {first[0]['line_id']} ({first[0]['reason']}): {first[0]['line']}")
+    return classified.select("line_id", "ts", "sensor", "value")
 
 
 def ingest(
@@ -192,8 +184,10 @@ def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def first_lines(numbered: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` lines with the smallest ``seq``: a distributed top-n, not a sort."""
-    return numbered.orderBy("seq").limit(n).select(
-        "line_id", F.col("seq").alias("position"), "line"
-    )
+def first_lines(lines: DataFrame, files: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` lines in arrival order, numbered from 0: a distributed top-n; only these lines are numbered."""
+    order = [F.col("landed_at").isNull(), "landed_at", "file_name", "line_no", "line_id"]
+    landed = lines.join(files.select("file_name", "landed_at"), "file_name", "left")
+    first = landed.orderBy(*order).limit(n)
+    position = F.row_number().over(Window.orderBy(*order)) - 1
+    return first.select("line_id", position.cast("long").alias("position"), "line")

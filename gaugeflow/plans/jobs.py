@@ -40,7 +40,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def _preview(spark: SparkSession, tables_dir: str, n: int) -> None:
     if n > 0:
         all_lines, files = _inputs(spark, tables_dir)
-        writers.print_preview(lines.first_lines(lines.number_lines(all_lines, files), n), n)
+        writers.print_preview(lines.first_lines(all_lines, files, n), n)
 
 
 def _positions(spark: SparkSession, tables_dir: str):
@@ -196,7 +196,7 @@ def sliding_mean_job(
 def preview_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
     """Print the first ``preview`` landed lines in arrival order, untruncated."""
     all_lines, files = _inputs(spark, tables_dir)
-    out = lines.first_lines(lines.number_lines(all_lines, files), preview)
+    out = lines.first_lines(all_lines, files, preview)
     writers.print_preview(out, preview)
     return out
 
@@ -214,12 +214,12 @@ def sensor_state_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Merge the readings' per-sensor state into the keyed table ``output/state``.
 
     Each run writes a new version folder: sensors already in the newest
-    version are updated, new ones inserted. The readings must have greater
-    ``seq`` than those merged before.
+    version are updated, new ones inserted. Only readings with a greater
+    ``seq`` than all merged before are read, so running it again changes nothing.
     """
-    delta = readings.sensor_state(tables.readings(spark, tables_dir))
+    arrived = tables.readings(spark, tables_dir)
     if not output_dir:
-        return delta
+        return readings.sensor_state(arrived)
     root = f"{output_dir}/state"
     try:
         versions = spark.read.parquet(root)
@@ -227,9 +227,12 @@ def sensor_state_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     except AnalysisException:
         versions, newest = None, None
     if newest is None:
-        merged, version = delta, 0
+        merged, version = readings.sensor_state(arrived), 0
     else:
-        merged = readings.merge_sensor_state(versions.where(F.col("version") == F.lit(newest)).drop("version"), delta)
+        state = versions.where(F.col("version") == F.lit(newest)).drop("version")
+        last = state.agg(F.max("last_seq")).first()[0]
+        later = arrived if last is None else arrived.where(F.col("seq") > F.lit(last))
+        merged = readings.merge_sensor_state(state, readings.sensor_state(later))
         version = newest + 1
     merged.write.mode("overwrite").parquet(f"{root}/version={version}")
     return merged

@@ -47,8 +47,7 @@ def file_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_lines(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` landed lines in arrival order."""
-    numbered = lines.number_lines(tables.sensor_lines(spark, tables_dir), tables.landing_files(spark, tables_dir))
-    return lines.first_lines(numbered, n)
+    return lines.first_lines(tables.sensor_lines(spark, tables_dir), tables.landing_files(spark, tables_dir), n)
 
 
 # ---------------------------------------------------------------- readings

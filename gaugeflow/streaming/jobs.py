@@ -140,12 +140,13 @@ def _stats_outputs(output: str) -> dict:
 
 
 def _read_version(spark, root: str, version: int) -> DataFrame | None:
+    """State after batch ``version``, or None before the first batch. A missing version is an error: going on without it would restart every sum."""
     if version < 0:
         return None
     try:
         return spark.read.parquet(f"{root}/version={version}")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        raise RuntimeError(f"state version {version} is missing below {root}; restore it or start anew with a new checkpoint") from error
 
 
 def running_stats_batches(outputs: dict, state_root: str):

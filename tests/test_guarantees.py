@@ -128,10 +128,8 @@ def test_sensor_state_merges_in_place(spark, odd, tmp_path):
     out = str(tmp_path / "state")
     jobs.sensor_state_job(spark, odd, out)
     jobs.sensor_state_job(spark, odd, out)
-    newest = spark.read.parquet(f"{out}/state").where("version = 1").drop("version")
-    assert newest.count() == want.count()
-    doubled = {row["sensor"]: row["n_rows"] for row in rows_of(newest)}
-    assert all(doubled[row["sensor"]] == 2 * row["n_rows"] for row in rows_of(want))
+    again = spark.read.parquet(f"{out}/state").where("version = 1").drop("version")
+    assert_same_rows(again, want, ["sensor"])
 
 
 def test_strict_parse_fails_on_the_landed_lines(spark, odd):
