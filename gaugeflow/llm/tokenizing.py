@@ -36,7 +36,7 @@ _NOT_SPACE = re.compile("[\x1c-\x1f]")
 # Signs that often follow a word; the tokenizer always parts them from it.
 _SIGNS = ".,;:!?"
 _MERGED_AT_ONCE = 10_000
-_HEADER = struct.Struct("<4q")
+_HEADER = "<4q"
 
 
 def build_lexicon(entries: list[tuple[bytes, bytes]]) -> bytes:
@@ -88,7 +88,7 @@ def build_lexicon(entries: list[tuple[bytes, bytes]]) -> bytes:
     offsets = np.cumsum([0, *(len(ids) for _, ids in entries)], dtype="<u4").tobytes()
     numbers = np.array([*first_arc, *targets, *skipped], "<u4").tobytes()
     ids = b"".join(ids for _, ids in entries)
-    return _HEADER.pack(len(states), len(labels), len(entries), len(ids)) + numbers + offsets + ids + labels + finals
+    return struct.pack(_HEADER, len(states), len(labels), len(entries), len(ids)) + numbers + offsets + ids + labels + finals
 
 
 class Lexicon:
@@ -96,8 +96,8 @@ class Lexicon:
 
     def __init__(self, block) -> None:
         self._block = block
-        states, arcs, words, id_bytes = _HEADER.unpack_from(block, 0)
-        view, at = memoryview(block), _HEADER.size
+        states, arcs, words, id_bytes = struct.unpack_from(_HEADER, block)
+        view, at = memoryview(block), struct.calcsize(_HEADER)
 
         def numbers(count: int):
             nonlocal at
