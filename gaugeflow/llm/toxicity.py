@@ -25,6 +25,8 @@ BUCKET_BITS = 21
 SAMPLE_ROWS = 30_000
 FEATURES = 20_000
 COUNTING_TASKS = 12
+# The scaled features are small, so that a few tasks make the rounds of the fit short.
+FITTING_TASKS = 3
 # A feature's class shares must differ by this many standard errors.
 LEAST_DEVIATION = 4.0
 _BYTES_AT_ONCE = 1 << 20
@@ -122,7 +124,7 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, features:
         return Vectors.sparse(len(ratios), hits, ratios[hits])
 
     vectors = sample.select(scaled("text").alias("features"), F.col("label").cast("double").alias("label"))
-    model = LogisticRegression(regParam=1e-4, standardization=False, maxIter=60).fit(checkpointed(vectors))
+    model = LogisticRegression(regParam=1e-4, standardization=False, maxIter=30).fit(checkpointed(vectors).coalesce(FITTING_TASKS))
     return ToxicityModel(slots, model.coefficients.toArray() * ratios, float(model.intercept))
 
 
