@@ -29,7 +29,8 @@ from gaugeflow.llm.common import documents, kept_in_worker, open_filesystem, sha
 # Words of at least this share of some task's words can enter the lexicon, of which the most frequent stay.
 LEAST_SHARE = 1 / 50_000
 LEXICON_WORDS = 50_000
-_WORDS_HELD = 800_000
+_WORDS_HELD = 500_000
+_TEXTS_AT_ONCE = 500
 _COUNTED_AT_ONCE = 5_000_000
 # Characters that Python's split takes for white space and the tokenizer doesn't.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -298,7 +299,8 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
         encoder = kept_in_worker(lexicon, lambda: _load_encoder(lexicon, shared.value))
-        return pd.Series(encoder.encode(texts.tolist()), dtype=object)
+        parts = (encoder.encode(texts[at : at + _TEXTS_AT_ONCE].tolist()) for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        return pd.Series([ids for part in parts for ids in part], dtype=object)
 
     return docs.withColumn("token_ids", encode("text"))
 
