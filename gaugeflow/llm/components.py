@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import checkpointed
+from gaugeflow.llm.common import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,15 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     all smaller ones, until only stars are left. Nodes with many neighbours are
     aggregated before the shuffle, and no neighbourhood is gathered in one row.
     """
-    edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        large = checkpointed(large)
+        large = written(large)
         small_least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(small_least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        after = checkpointed(small.where("a != b").distinct())
+        after = written(small.where("a != b").distinct())
         if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
             break
         edges = after

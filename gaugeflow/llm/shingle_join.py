@@ -8,9 +8,10 @@ make no large columns. Overlaps are added up over the blocks of columns, pairs
 that can't reach the overlap that their sizes ask for are dropped, and what is
 left is compared exactly.
 
-Texts with equal shingle sets count as one. Columns that stay large belong to
-groups of near copies: their members are first compared with a few of them, and
-then, in tiles of rows, only members of different groups are.
+Texts with equal shingle sets count as one. Sets that pairs connect are in one
+cluster; clusters are laid out in tiles of neighbouring rows, and sets are
+compared within a tile. Clusters of several tiles, such as large groups of near
+copies, are then compared tile by tile where their members aren't connected yet.
 """
 
 from __future__ import annotations
@@ -23,23 +24,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import checkpointed, documents, lower_words, shingle_hashes
+from gaugeflow.llm.common import documents, lower_words, shingle_hashes, written
 from gaugeflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-# Common shingles are those in more columns than both figures say, so tasks get at most 2^19 of them.
+# Slots with more shingles than this and twice the mean are those of common shingles.
 COMMON_DOCUMENTS = 40
-COMMON_SHARE = 1 / (1 << 19)
-# Share of a set's lowest hashes searched for common shingles; more than the columns a document enters.
-SEARCHED_SHARE = 0.4
 # Columns up to this size give all their pairs.
 WHOLE_COLUMN = 64
-# Rounds in which members of large columns are compared with two others only.
-FEW_ROUNDS = 2
+# Rounds in which one member of each group is compared with two others of its cluster only.
+FEW_ROUNDS = 3
 TILE_NODES = 512
 _FILTER_BITS = 23
 _PARITY_BITS = 2048
+_SLOTS = 1 << 20
+_SLOT_SHIFT = np.uint64(44)
+_SLOT_PARTS = 4096
 
 
 def least_overlap(sizes: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -51,43 +52,48 @@ def _columns(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1 if size else 0
 
 
-def common_shingles(docs: DataFrame, width: int, percent: int) -> np.ndarray:
-    """Sorted hashes of shingles that very many documents hold."""
+def crowded_slots(docs: DataFrame, width: int) -> np.ndarray:
+    """Which slots, of a fixed number that all shingles fall into, hold far more of them than the mean.
 
-    def low(frames):
+    Those are the slots of shingles that very many documents hold.
+    """
+
+    def count(frames):
+        counts = np.zeros(_SLOTS, np.int64)
         for frame in frames:
-            found = []
-            for text in frame["text"]:
-                hashes = shingle_hashes(lower_words(text), width)
-                found.append(hashes[: max(_columns(len(hashes), percent), int(SEARCHED_SHARE * len(hashes)))])
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.uint64),) * 2
-            yield pd.DataFrame({"shingle": hashes.view(np.int64), "documents": counts.astype(np.int32)})
+            if len(frame):
+                hashes = np.concatenate([shingle_hashes(lower_words(text), width) for text in frame["text"]])
+                counts += np.bincount((hashes >> _SLOT_SHIFT).astype(np.int64), minlength=_SLOTS)
+        parts = counts.astype(np.int32).reshape(_SLOT_PARTS, -1)
+        yield pd.DataFrame({"part": range(_SLOT_PARTS), "counts": [x.tobytes() for x in parts]})
+
+    def add(frames):
+        sums = {}
+        for frame in frames:
+            for part, counts in zip(frame["part"], frame["counts"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int32).astype(np.int64)
+        yield pd.DataFrame({"part": list(sums), "counts": [x.tobytes() for x in sums.values()]})
 
-    counted = docs.select("text").mapInPandas(low, "shingle long, documents int").groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    seen = checkpointed(counted.where(F.col("documents") > COMMON_DOCUMENTS))
-    # Each counts once for each document and column, of which there are fewer than words.
-    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    found = seen.where(F.col("documents") > COMMON_SHARE * total / 4).select("shingle").toPandas()["shingle"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    schema = "part int, counts binary"
+    found = docs.select("text").mapInPandas(count, schema).repartition("part").mapInPandas(add, schema).toPandas()
+    counts = np.zeros((_SLOT_PARTS, _SLOTS // _SLOT_PARTS), np.int64)
+    for part, sums in zip(found["part"], found["counts"]):
+        counts[part] = np.frombuffer(sums, np.int64)
+    return counts.ravel() > COMMON_DOCUMENTS + 2 * counts.mean()
 
 
 def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, columns``: a digest of the set, and the shingles under which it is joined."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width, percent))
+    shared = docs.sparkSession.sparkContext.broadcast(crowded_slots(docs, width))
 
     def describe(frames):
-        common = shared.value
         for frame in frames:
             rows = []
             for text in frame["text"]:
                 hashes = shingle_hashes(lower_words(text), width)
                 wanted = _columns(len(hashes), percent)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                    often = common[at] == hashes
-                    chosen = np.concatenate((hashes[~often][:wanted], hashes[often]))[:wanted]
-                else:
-                    chosen = hashes[:wanted]
+                common = shared.value[hashes >> _SLOT_SHIFT]
+                chosen = np.concatenate((hashes[~common][:wanted], hashes[common][:wanted]))[:wanted]
                 rows.append((len(hashes), xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63, chosen.view(np.int64)))
             yield pd.DataFrame({"doc_id": frame["doc_id"], **dict(zip(("n_shingles", "set_id", "columns"), map(list, zip(*rows))))})
 
@@ -150,11 +156,10 @@ def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
     ``parity`` has a bit for each slot that an odd number of the hashes falls into.
     """
-    wanted = checkpointed(nodes.distinct())
-    # A bitmap of fixed size lets tasks pass over most other texts.
+    # A bitmap of fixed size lets tasks pass over most other texts; joins with these sets leave out the rest.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << _FILTER_BITS))
     bit = F.pow(F.lit(2.0), place % 32).cast("long")
-    bits = wanted.groupBy(F.shiftright(place, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bits = nodes.groupBy(F.shiftright(place, 5).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
     bitmap = np.zeros(1 << (_FILTER_BITS - 5), np.int64)
     bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"]
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
@@ -171,19 +176,20 @@ def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
     places = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS)).alias("place"))
     found = places.mapInPandas(describe, "node long, size long, hashes binary, parity binary")
-    return checkpointed(found.join(wanted, "node", "left_semi"))
+    return written(found)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose shingle sets are similar enough, compared exactly.
+def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+
+
+def screened_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` that can be similar enough.
 
     Slots whose parity differs hold a shingle that only one of the sets has. A
     pair with more of them than its sizes allow is dropped before its sets move.
     """
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
-
     def screen(frames):
         for frame in frames:
             if len(frame):
@@ -192,27 +198,70 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
                 yield frame.loc[apart <= total - 2 * least_overlap(total, percent), ["a", "b"]]
 
+    described = pairs.join(_side(sets, "a", "size", "parity"), "a").join(_side(sets, "b", "size", "parity"), "b")
+    return written(described.mapInPandas(screen, "a long, b long"))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose shingle sets are similar enough, compared exactly."""
+
     def compare(frames):
         for frame in frames:
-            keep = []
-            for one, other in zip(frame["hashes_a"], frame["hashes_b"]):
-                x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                keep.append(np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(len(x) + len(y), percent))
+            keep = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(frame["hashes_a"], frame["hashes_b"])]
             yield frame.loc[np.array(keep, bool), ["a", "b"]]
 
-    described = pairs.select("a", "b").distinct().join(side("a", "size", "parity"), "a").join(side("b", "size", "parity"), "b")
-    screened = checkpointed(described.mapInPandas(screen, "a long, b long"))
-    both = screened.join(side("a", "hashes"), "a").join(side("b", "hashes"), "b")
-    return checkpointed(both.mapInPandas(compare, "a long, b long"))
+    both = screened_pairs(pairs, sets, percent).join(_side(sets, "a", "hashes"), "a").join(_side(sets, "b", "hashes"), "b")
+    return written(both.mapInPandas(compare, "a long, b long"))
+
+
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate((one, other)))
+    return np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(len(one) + len(other), percent)
 
 
-def _pairs_in_large_columns(entries: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Pairs of an entry and another one of its column, of different groups and with fitting sizes."""
-    other = others.select("column", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
-    small, large = F.least("size", "other_size"), F.greatest("size", "other_size")
-    joined = entries.join(other, "column").where((F.col("component") != F.col("other_component")) & (100 * small >= percent * large))
-    return joined.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+def _links(one: tuple, other: tuple, percent: int) -> list[tuple[int, int]]:
+    """Links between two lists of ``nodes, groups, sizes, parity, sets``, as few as connect what they connect."""
+    (nodes, groups, sizes, parity, sets), (others, other_groups, other_sizes, other_parity, other_sets) = one, other
+    group = {x: x for x in (*groups.tolist(), *other_groups.tolist())}
+    links = []
+
+    def root(x):
+        while group[x] != x:
+            group[x] = x = group[group[x]]
+        return x
+
+    for i, mine in enumerate(nodes):
+        first = i + 1 if one is other else 0
+        total = sizes[i] + other_sizes[first:]
+        apart = np.bitwise_count(parity[i] ^ other_parity[first:]).sum(axis=1, dtype=np.int64)
+        for j in np.flatnonzero(apart <= total - 2 * least_overlap(total, percent)) + first:
+            a, b = root(int(groups[i])), root(int(other_groups[j]))
+            if a != b and _similar(sets[i], other_sets[j], percent):
+                group[a] = b
+                links.append((int(mine), int(others[j])))
+    return links
+
+
+def _in_order(sets: DataFrame, *order: str) -> DataFrame:
+    return sets.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _link_neighbours(percent: int):
+    """Links within tiles of at most ``TILE_NODES`` neighbouring nodes of a cluster; each tile also links its first node to itself."""
+
+    def run(frames):
+        for frame in frames:
+            found = []
+            for cluster, members in frame.groupby("cluster"):
+                for at in range(0, len(members), TILE_NODES):
+                    part = members.iloc[at : at + TILE_NODES]
+                    nodes = part["node"].to_numpy(np.int64)
+                    parity = np.frombuffer(b"".join(part["parity"]), np.uint64).reshape(len(nodes), -1)
+                    tile = (nodes, nodes, part["size"].to_numpy(np.int64), parity, [np.frombuffer(x, np.uint64) for x in part["hashes"]])
+                    found += [(cluster, a, b) for a, b in [(nodes[0], nodes[0]), *_links(tile, tile, percent)]]
+            yield pd.DataFrame(found, columns=["cluster", "a", "b"], dtype="int64")
+
+    return run
 
 
 def _tile(frames):
@@ -235,8 +284,8 @@ def _tile(frames):
                 )
 
 
-def _tile_links(percent: int):
-    """Links between the nodes of two tiles, as few as connect what they connect."""
+def _link_tiles(percent: int):
+    """Links between the nodes of two tiles."""
 
     def run(frames):
         for frame in frames:
@@ -244,60 +293,55 @@ def _tile_links(percent: int):
             for row in frame.itertuples(index=False):
                 sides = []
                 for side in ("", "other_"):
-                    read = {c: np.frombuffer(getattr(row, f"{side}{c}"), np.int64) for c in ("nodes", "components", "sizes")}
-                    parity = np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(read["nodes"]), -1)
-                    sets = np.split(np.frombuffer(getattr(row, f"{side}hashes"), np.uint64), np.cumsum(read["sizes"])[:-1])
-                    sides.append((read["nodes"], read["components"], read["sizes"], parity, sets))
-                (nodes, groups, sizes, parity, sets), (others, other_groups, other_sizes, other_parity, other_sets) = sides
-                group = {x: x for x in (*groups.tolist(), *other_groups.tolist())}
-
-                def root(x):
-                    while group[x] != x:
-                        group[x] = x = group[group[x]]
-                    return x
-
-                for i, mine in enumerate(nodes):
-                    total = sizes[i] + other_sizes
-                    apart = np.bitwise_count(parity[i] ^ other_parity).sum(axis=1, dtype=np.int64)
-                    for j in np.flatnonzero(apart <= total - 2 * least_overlap(total, percent)):
-                        one, other = root(int(groups[i])), root(int(other_groups[j]))
-                        if one != other:
-                            both = np.sort(np.concatenate((sets[i], other_sets[j])))
-                            if np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(int(total[j]), percent):
-                                group[one] = other
-                                links.append((int(mine), int(others[j])))
+                    nodes, groups, sizes = (np.frombuffer(getattr(row, f"{side}{c}"), np.int64) for c in ("nodes", "components", "sizes"))
+                    parity = np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(nodes), -1)
+                    sides.append((nodes, groups, sizes, parity, np.split(np.frombuffer(getattr(row, f"{side}hashes"), np.uint64), np.cumsum(sizes)[:-1])))
+                links += _links(*sides, percent)
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
 
 
-def _link_large_columns(large: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect what is similar in large columns ``column, node, size``, with the links known so far.
+def _link_across_tiles(clusters: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links of ``clusters``, which span several tiles, given those within tiles.
 
-    Near copies are mostly linked to one of a few members, so a few rounds leave
-    large groups. Nodes of different groups are then compared tile by tile; a
-    pair of tiles that one group fills is passed over.
+    Groups of near copies mostly join when one member of each is compared with a
+    few others, so a few rounds leave large groups. Nodes of different groups are
+    then compared tile by tile; a pair of tiles that one group fills is passed over.
     """
-    order = [F.xxhash64("node", F.lit(turn)) for turn in range(FEW_ROUNDS + 1)]
+
+    def grouped(members: DataFrame) -> DataFrame:
+        return members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+
     for turn in range(FEW_ROUNDS):
-        grouped = checkpointed(large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
-        member = F.struct("node", "size", "component")
-        few = grouped.groupBy("column").agg(F.array(F.min_by(member, order[turn]), F.max_by(member, order[turn])).alias("few"))
-        pairs = _pairs_in_large_columns(grouped, few.select("column", F.inline("few")), percent)
+        members = written(grouped(clusters))
+        order = F.xxhash64("node", F.lit(turn))
+        few = members.groupBy("cluster").agg(F.array(F.min_by(F.struct("node", "component"), order), F.max_by(F.struct("node", "component"), order)).alias("few"))
+        few = few.select("cluster", F.inline("few").alias("other", "other_component"))
+        one_each = members.groupBy("cluster", "component").agg(F.min_by("node", F.xxhash64("node", F.lit(-1 - turn))).alias("node"))
+        pairs = one_each.join(few, "cluster").where("component != other_component").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
         links = links.unionByName(similar_pairs(pairs, sets, percent))
 
-    # Nodes that share a large column, directly or through others, are in one cluster.
-    heads = large.groupBy("column").agg(F.min("node").alias("b"))
-    clusters = connected_components(large.join(heads, "column").select(F.col("node").alias("a"), "b").distinct()).withColumnRenamed("component", "cluster")
-    placed = sets.join(clusters, "node").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    ordered = placed.repartitionByRange("cluster", "component", "size", "node").sortWithinPartitions("cluster", "component", "size", "node")
+    ordered = _in_order(grouped(sets.join(clusters, "node")), "cluster", "component", "size", "node")
     columns = "lowest long, highest long, nodes binary, components binary, sizes binary, parities binary, hashes binary"
-    tiles = checkpointed(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
+    tiles = written(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
     others = tiles.select("cluster", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "cluster"))
     one_group = (F.col("lowest") == F.col("highest")) & (F.col("lowest") == F.col("other_lowest")) & (F.col("lowest") == F.col("other_highest"))
     tile_pairs = tiles.join(others, "cluster").where((F.col("tile") <= F.col("other_tile")) & ~one_group)
-    found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_tile_links(percent), "a long, b long")
-    return links.unionByName(checkpointed(found))
+    found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_link_tiles(percent), "a long, b long")
+    return links.unionByName(written(found))
+
+
+def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect what is similar within clusters ``node, cluster``. Most clusters fit in a tile, so their sets move once."""
+    ordered = _in_order(sets.join(clusters, "node"), "cluster", "size", "node")
+    found = written(ordered.mapInPandas(_link_neighbours(percent), "cluster long, a long, b long"))
+    links = found.where("a != b").select("a", "b")
+    wide = found.where("a = b").groupBy("cluster").count().where("count > 1").select("cluster")
+    spread = written(clusters.join(wide, "cluster", "left_semi"))
+    if spread.isEmpty():
+        return links
+    return _link_across_tiles(spread, links, written(sets.join(spread, "node", "left_semi")), percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -308,29 +352,31 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     are linked with nothing. Rows with a null id are left out; rows that repeat
     an id are described each, and linked by any of their texts.
     """
-    described = checkpointed(shingle_sets(docs, width, percent))
+    described = written(shingle_sets(docs, width, percent))
     key = ["set_id", "n_shingles"]
-    classes = checkpointed(described.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("node"), F.first("columns").alias("columns")))
+    filled = described.where("n_shingles > 0")
+    classes = filled.groupBy(*key).agg(F.min("doc_id").alias("node"), F.first("columns").alias("columns"))
     entries = classes.select(F.explode("columns").alias("column"), "node", F.col("n_shingles").alias("size"))
     product = entries.repartition("column").sortWithinPartitions("column").mapInPandas(
         _column_pairs(percent), "a long, b long, size_a long, size_b long, common long, column long"
     )
-    product = checkpointed(product)
+    product = written(product)
     pairs = product.where("column is null").groupBy("a", "b", "size_a", "size_b").agg(F.sum("common").alias("common"))
     # A pair may also share large columns, which aren't counted here.
-    large = product.where("column is not null").select("column", F.col("a").alias("node"), F.col("size_a").alias("size"))
+    large = product.where("column is not null").select("column", F.col("a").alias("node"))
     in_large = large.groupBy("node").agg(F.count("*").alias("large"))
     pairs = pairs.join(in_large.withColumnRenamed("node", "a"), "a", "left").withColumn("common", F.col("common") + F.coalesce("large", F.lit(0)))
-    candidates = pairs.where(_could_be_similar(percent)).select("a", "b")
+    candidates = written(pairs.where(_could_be_similar(percent)).select("a", "b").distinct())
 
-    candidates = checkpointed(candidates)
     nodes = reduce(DataFrame.unionByName, (candidates.select(F.col(c).alias("node")) for c in ("a", "b")), large.select("node"))
     sets = _sets_of(nodes, docs, width)
-    links = similar_pairs(candidates, sets, percent)
-    if not large.isEmpty():
-        links = _link_large_columns(large, links, sets, percent)
+    # What shares a large column, directly or through others, is in one cluster.
+    heads = large.groupBy("column").agg(F.min("node").alias("b"))
+    in_columns = large.join(heads, "column").select(F.col("node").alias("a"), "b").distinct()
+    clusters = connected_components(screened_pairs(candidates, sets, percent).unionByName(in_columns))
+    links = link_clusters(written(clusters.withColumnRenamed("component", "cluster")), sets, percent)
 
-    same_set = described.where("n_shingles > 0").join(classes.select(*key, "node"), key).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
+    same_set = filled.join(filled.groupBy(*key).agg(F.min("doc_id").alias("b")), key).select(F.col("doc_id").alias("a"), "b")
     groups = connected_components(links.unionByName(same_set))
     return described.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

@@ -127,7 +127,9 @@ def test_lines_of_many_sites_keep_their_first_copy(spark):
     assert found == {0: rows[0][1], **{i: f"own line {i}" for i in range(1, 8)}, 8: None, 9: ""}
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
+@pytest.mark.parametrize("tile_nodes", [512, 40])
+def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, tile_nodes):
+    monkeypatch.setattr(shingle_join, "TILE_NODES", tile_nodes)
     rng = np.random.default_rng(3)
     start = [f"w{x}" for x in rng.integers(0, 10**6, 150)]
     rows = [(x["doc_id"], x["text"]) for x in docs.collect()]
