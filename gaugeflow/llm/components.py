@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.common import written
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Equal for equal sets of distinct edges."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for all nodes of ``a, b``; a component is named by its least node.
 
@@ -16,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregated before the shuffle, and no neighbourhood is gathered in one row.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
+    digest = _digest(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
@@ -24,8 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         small_least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(small_least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         after = written(small.where("a != b").distinct())
-        if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
-            break
+        before, digest = digest, _digest(after)
         edges = after
+        if digest == before:
+            break
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

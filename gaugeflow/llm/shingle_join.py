@@ -16,6 +16,7 @@ copies, are then compared tile by tile where their members aren't connected yet.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -33,8 +34,8 @@ LEAST_PERCENT = 80
 COMMON_DOCUMENTS = 40
 # Columns up to this size give all their pairs.
 WHOLE_COLUMN = 64
-# Rounds in which one member of each group is compared with two others of its cluster only.
-FEW_ROUNDS = 3
+# Rounds in which tiles give as few pairs as would connect their groups.
+FEW_ROUNDS = 2
 TILE_NODES = 512
 _FILTER_BITS = 23
 _PARITY_BITS = 2048
@@ -210,7 +211,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(frame["hashes_a"], frame["hashes_b"])]
             yield frame.loc[np.array(keep, bool), ["a", "b"]]
 
-    both = screened_pairs(pairs, sets, percent).join(_side(sets, "a", "hashes"), "a").join(_side(sets, "b", "hashes"), "b")
+    both = pairs.join(_side(sets, "a", "hashes"), "a").join(_side(sets, "b", "hashes"), "b")
     return written(both.mapInPandas(compare, "a long, b long"))
 
 
@@ -219,8 +220,11 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return np.count_nonzero(both[1:] == both[:-1]) >= least_overlap(len(one) + len(other), percent)
 
 
-def _links(one: tuple, other: tuple, percent: int) -> list[tuple[int, int]]:
-    """Links between two lists of ``nodes, groups, sizes, parity, sets``, as few as connect what they connect."""
+def _links(one: tuple, other: tuple, percent: int, every: bool = False) -> list[tuple[int, int]]:
+    """Links between two lists of ``nodes, groups, sizes, parity, sets``, as few as connect what they connect, or every one between groups.
+
+    Without sets, pairs that can be similar enough count as links.
+    """
     (nodes, groups, sizes, parity, sets), (others, other_groups, other_sizes, other_parity, other_sets) = one, other
     group = {x: x for x in (*groups.tolist(), *other_groups.tolist())}
     links = []
@@ -234,11 +238,15 @@ def _links(one: tuple, other: tuple, percent: int) -> list[tuple[int, int]]:
         first = i + 1 if one is other else 0
         total = sizes[i] + other_sizes[first:]
         apart = np.bitwise_count(parity[i] ^ other_parity[first:]).sum(axis=1, dtype=np.int64)
-        for j in np.flatnonzero(apart <= total - 2 * least_overlap(total, percent)) + first:
+        near = (apart <= total - 2 * least_overlap(total, percent)) & (groups[i] != other_groups[first:])
+        # Parity says little about very long texts; their sizes rule out most others.
+        near &= 100 * np.minimum(sizes[i], other_sizes[first:]) >= percent * np.maximum(sizes[i], other_sizes[first:])
+        for j in np.flatnonzero(near) + first:
             a, b = root(int(groups[i])), root(int(other_groups[j]))
-            if a != b and _similar(sets[i], other_sets[j], percent):
-                group[a] = b
+            if a != b and (sets is None or _similar(sets[i], other_sets[j], percent)):
                 links.append((int(mine), int(others[j])))
+                if not every:
+                    group[a] = b
     return links
 
 
@@ -265,7 +273,7 @@ def _link_neighbours(percent: int):
 
 
 def _tile(frames):
-    """Rows of at most ``TILE_NODES`` neighbouring nodes of one cluster, with their sets."""
+    """Rows of at most ``TILE_NODES`` neighbouring nodes of one cluster."""
     for frame in frames:
         for cluster, nodes in frame.groupby("cluster"):
             for at in range(0, len(nodes), TILE_NODES):
@@ -275,29 +283,29 @@ def _tile(frames):
                         "cluster": [cluster],
                         "lowest": [part["component"].min()],
                         "highest": [part["component"].max()],
+                        "smallest": [part["size"].min()],
+                        "largest": [part["size"].max()],
                         "nodes": [part["node"].to_numpy(np.int64).tobytes()],
                         "components": [part["component"].to_numpy(np.int64).tobytes()],
                         "sizes": [part["size"].to_numpy(np.int64).tobytes()],
                         "parities": [b"".join(part["parity"])],
-                        "hashes": [b"".join(part["hashes"])],
                     }
                 )
 
 
-def _link_tiles(percent: int):
-    """Links between the nodes of two tiles."""
+def _pairs_of_tiles(percent: int, every: bool):
+    """Pairs of nodes of two tiles that can be similar enough: as few as would connect them, or every one between groups."""
 
     def run(frames):
         for frame in frames:
-            links = []
+            pairs = []
             for row in frame.itertuples(index=False):
                 sides = []
                 for side in ("", "other_"):
                     nodes, groups, sizes = (np.frombuffer(getattr(row, f"{side}{c}"), np.int64) for c in ("nodes", "components", "sizes"))
-                    parity = np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(nodes), -1)
-                    sides.append((nodes, groups, sizes, parity, np.split(np.frombuffer(getattr(row, f"{side}hashes"), np.uint64), np.cumsum(sizes)[:-1])))
-                links += _links(*sides, percent)
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+                    sides.append((nodes, groups, sizes, np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(nodes), -1), None))
+                pairs += _links(*sides, percent, every)
+            yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return run
 
@@ -305,31 +313,27 @@ def _link_tiles(percent: int):
 def _link_across_tiles(clusters: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All links of ``clusters``, which span several tiles, given those within tiles.
 
-    Groups of near copies mostly join when one member of each is compared with a
-    few others, so a few rounds leave large groups. Nodes of different groups are
-    then compared tile by tile; a pair of tiles that one group fills is passed over.
+    Tiles are compared by the parity of their members' sets; a pair of tiles that
+    one group fills is passed over. The first rounds compare the sets of as few
+    pairs as would connect the groups. That leaves few groups that look similar,
+    and the last round compares every pair between them.
     """
-
-    def grouped(members: DataFrame) -> DataFrame:
-        return members.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-
-    for turn in range(FEW_ROUNDS):
-        members = written(grouped(clusters))
-        order = F.xxhash64("node", F.lit(turn))
-        few = members.groupBy("cluster").agg(F.array(F.min_by(F.struct("node", "component"), order), F.max_by(F.struct("node", "component"), order)).alias("few"))
-        few = few.select("cluster", F.inline("few").alias("other", "other_component"))
-        one_each = members.groupBy("cluster", "component").agg(F.min_by("node", F.xxhash64("node", F.lit(-1 - turn))).alias("node"))
-        pairs = one_each.join(few, "cluster").where("component != other_component").select(F.col("node").alias("a"), F.col("other").alias("b")).distinct()
-        links = links.unionByName(similar_pairs(pairs, sets, percent))
-
-    ordered = _in_order(grouped(sets.join(clusters, "node")), "cluster", "component", "size", "node")
-    columns = "lowest long, highest long, nodes binary, components binary, sizes binary, parities binary, hashes binary"
-    tiles = written(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
-    others = tiles.select("cluster", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "cluster"))
-    one_group = (F.col("lowest") == F.col("highest")) & (F.col("lowest") == F.col("other_lowest")) & (F.col("lowest") == F.col("other_highest"))
-    tile_pairs = tiles.join(others, "cluster").where((F.col("tile") <= F.col("other_tile")) & ~one_group)
-    found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_link_tiles(percent), "a long, b long")
-    return links.unionByName(written(found))
+    placed = written(sets.select("node", "size", "parity").join(clusters, "node"))
+    columns = "lowest long, highest long, smallest long, largest long, nodes binary, components binary, sizes binary, parities binary"
+    for turn in range(FEW_ROUNDS + 1):
+        grouped = placed.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # Members of like size lie together, so most pairs of tiles can't hold similar sets.
+        scaled = grouped.withColumn("scale", F.floor(F.log("size") / math.log(100 / percent)) if percent < 100 else F.col("size"))
+        ordered = _in_order(scaled, "cluster", "scale", "component", "size", "node")
+        tiles = written(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
+        others = tiles.select("cluster", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "cluster"))
+        one_group = (F.col("lowest") == F.col("highest")) & (F.col("lowest") == F.col("other_lowest")) & (F.col("lowest") == F.col("other_highest"))
+        fitting = (100 * F.col("largest") >= percent * F.col("other_smallest")) & (100 * F.col("other_largest") >= percent * F.col("smallest"))
+        tile_pairs = tiles.join(others, "cluster").where((F.col("tile") <= F.col("other_tile")) & fitting & ~one_group)
+        found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_pairs_of_tiles(percent, turn == FEW_ROUNDS), "a long, b long")
+        pairs = written(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = written(links.unionByName(similar_pairs(pairs, sets, percent)))
+    return links
 
 
 def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -341,7 +345,7 @@ def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFra
     spread = written(clusters.join(wide, "cluster", "left_semi"))
     if spread.isEmpty():
         return links
-    return _link_across_tiles(spread, links, written(sets.join(spread, "node", "left_semi")), percent)
+    return _link_across_tiles(spread, links, sets, percent)
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
