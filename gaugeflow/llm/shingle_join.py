@@ -8,8 +8,10 @@ make no large columns. Overlaps are added up over the blocks of columns, pairs
 that can't reach the overlap that their sizes ask for are dropped, and what is
 left is compared exactly.
 
-Texts with equal shingle sets count as one. Sets that pairs connect are in one
-cluster; clusters are laid out in tiles of neighbouring rows, and sets are
+Texts with equal shingle sets count as one. Small columns give their pairs. Large
+ones are laid out in tiles, and give as few pairs as connect the members whose
+size and parity allow them to be similar. Sets that pairs connect are in one
+cluster; clusters are laid out in tiles of neighbouring rows too, and sets are
 compared within a tile. Clusters of several tiles, such as large groups of near
 copies, are then compared tile by tile where their members aren't connected yet.
 """
@@ -226,27 +228,27 @@ def _links(one: tuple, other: tuple, percent: int, every: bool = False) -> list[
     Without sets, pairs that can be similar enough count as links.
     """
     (nodes, groups, sizes, parity, sets), (others, other_groups, other_sizes, other_parity, other_sets) = one, other
-    group = {x: x for x in (*groups.tolist(), *other_groups.tolist())}
+    mine = groups.copy()
+    theirs = mine if one is other else other_groups.copy()
     links = []
-
-    def root(x):
-        while group[x] != x:
-            group[x] = x = group[group[x]]
-        return x
-
-    for i, mine in enumerate(nodes):
+    for i in range(len(nodes)):
         first = i + 1 if one is other else 0
-        total = sizes[i] + other_sizes[first:]
-        apart = np.bitwise_count(parity[i] ^ other_parity[first:]).sum(axis=1, dtype=np.int64)
-        near = (apart <= total - 2 * least_overlap(total, percent)) & (groups[i] != other_groups[first:])
         # Parity says little about very long texts; their sizes rule out most others.
-        near &= 100 * np.minimum(sizes[i], other_sizes[first:]) >= percent * np.maximum(sizes[i], other_sizes[first:])
-        for j in np.flatnonzero(near) + first:
-            a, b = root(int(groups[i])), root(int(other_groups[j]))
-            if a != b and (sets is None or _similar(sets[i], other_sets[j], percent)):
-                links.append((int(mine), int(others[j])))
+        fitting = 100 * np.minimum(sizes[i], other_sizes[first:]) >= percent * np.maximum(sizes[i], other_sizes[first:])
+        at = np.flatnonzero(fitting & (theirs[first:] != mine[i])) + first
+        if len(at):
+            total = sizes[i] + other_sizes[at]
+            apart = np.bitwise_count(parity[i] ^ other_parity[at]).sum(axis=1, dtype=np.int64)
+            at = at[apart <= total - 2 * least_overlap(total, percent)]
+        while len(at):
+            j, at = at[0], at[1:]
+            if sets is None or _similar(sets[i], other_sets[j], percent):
+                links.append((int(nodes[i]), int(others[j])))
                 if not every:
-                    group[a] = b
+                    joined = theirs[j]
+                    mine[mine == joined] = mine[i]
+                    theirs[theirs == joined] = mine[i]
+                    at = at[theirs[at] != mine[i]]
     return links
 
 
@@ -255,7 +257,10 @@ def _in_order(sets: DataFrame, *order: str) -> DataFrame:
 
 
 def _link_neighbours(percent: int):
-    """Links within tiles of at most ``TILE_NODES`` neighbouring nodes of a cluster; each tile also links its first node to itself."""
+    """Links within tiles of at most ``TILE_NODES`` neighbouring nodes of a cluster; each tile also links its first node to itself.
+
+    Without ``hashes``, pairs that can be similar enough count as links.
+    """
 
     def run(frames):
         for frame in frames:
@@ -265,7 +270,8 @@ def _link_neighbours(percent: int):
                     part = members.iloc[at : at + TILE_NODES]
                     nodes = part["node"].to_numpy(np.int64)
                     parity = np.frombuffer(b"".join(part["parity"]), np.uint64).reshape(len(nodes), -1)
-                    tile = (nodes, nodes, part["size"].to_numpy(np.int64), parity, [np.frombuffer(x, np.uint64) for x in part["hashes"]])
+                    sets = [np.frombuffer(x, np.uint64) for x in part["hashes"]] if "hashes" in part else None
+                    tile = (nodes, nodes, part["size"].to_numpy(np.int64), parity, sets)
                     found += [(cluster, a, b) for a, b in [(nodes[0], nodes[0]), *_links(tile, tile, percent)]]
             yield pd.DataFrame(found, columns=["cluster", "a", "b"], dtype="int64")
 
@@ -310,42 +316,57 @@ def _pairs_of_tiles(percent: int, every: bool):
     return run
 
 
-def _link_across_tiles(clusters: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links of ``clusters``, which span several tiles, given those within tiles.
+def _pairs_across_tiles(placed: DataFrame, links: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs ``a, b`` that can be similar enough within clusters of several tiles, between the groups that ``links`` connect.
 
-    Tiles are compared by the parity of their members' sets; a pair of tiles that
-    one group fills is passed over. The first rounds compare the sets of as few
-    pairs as would connect the groups. That leaves few groups that look similar,
-    and the last round compares every pair between them.
+    Tiles are compared by the parity of their members' sets; a pair of tiles that one group fills is passed over.
     """
-    placed = written(sets.select("node", "size", "parity").join(clusters, "node"))
     columns = "lowest long, highest long, smallest long, largest long, nodes binary, components binary, sizes binary, parities binary"
-    for turn in range(FEW_ROUNDS + 1):
-        grouped = placed.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Members of like size lie together, so most pairs of tiles can't hold similar sets.
-        scaled = grouped.withColumn("scale", F.floor(F.log("size") / math.log(100 / percent)) if percent < 100 else F.col("size"))
-        ordered = _in_order(scaled, "cluster", "scale", "component", "size", "node")
-        tiles = written(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
-        others = tiles.select("cluster", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "cluster"))
-        one_group = (F.col("lowest") == F.col("highest")) & (F.col("lowest") == F.col("other_lowest")) & (F.col("lowest") == F.col("other_highest"))
-        fitting = (100 * F.col("largest") >= percent * F.col("other_smallest")) & (100 * F.col("other_largest") >= percent * F.col("smallest"))
-        tile_pairs = tiles.join(others, "cluster").where((F.col("tile") <= F.col("other_tile")) & fitting & ~one_group)
-        found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_pairs_of_tiles(percent, turn == FEW_ROUNDS), "a long, b long")
-        pairs = written(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = written(links.unionByName(similar_pairs(pairs, sets, percent)))
-    return links
-
-
-def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` that connect what is similar within clusters ``node, cluster``. Most clusters fit in a tile, so their sets move once."""
+    grouped = placed.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Members of like size lie together, so most pairs of tiles can't hold similar sets.
+    scaled = grouped.withColumn("scale", F.floor(F.log("size") / math.log(100 / percent)) if percent < 100 else F.col("size"))
+    ordered = _in_order(scaled, "cluster", "scale", "component", "size", "node")
+    tiles = written(ordered.mapInPandas(_tile, f"cluster long, {columns}").withColumn("tile", F.monotonically_increasing_id()))
+    others = tiles.select("cluster", *(F.col(c).alias(f"other_{c}") for c in tiles.columns if c != "cluster"))
+    one_group = (F.col("lowest") == F.col("highest")) & (F.col("lowest") == F.col("other_lowest")) & (F.col("lowest") == F.col("other_highest"))
+    fitting = (100 * F.col("largest") >= percent * F.col("other_smallest")) & (100 * F.col("other_largest") >= percent * F.col("smallest"))
+    tile_pairs = tiles.join(others, "cluster").where((F.col("tile") <= F.col("other_tile")) & fitting & ~one_group)
+    found = tile_pairs.repartition(F.xxhash64("tile", "other_tile")).mapInPandas(_pairs_of_tiles(percent, every), "a long, b long")
+    return written(found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _link_within_tiles(clusters: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` within tiles of the clusters ``node, cluster``, and those clusters that span several tiles."""
     ordered = _in_order(sets.join(clusters, "node"), "cluster", "size", "node")
     found = written(ordered.mapInPandas(_link_neighbours(percent), "cluster long, a long, b long"))
-    links = found.where("a != b").select("a", "b")
     wide = found.where("a = b").groupBy("cluster").count().where("count > 1").select("cluster")
-    spread = written(clusters.join(wide, "cluster", "left_semi"))
+    return found.where("a != b").select("a", "b").distinct(), written(clusters.join(wide, "cluster", "left_semi"))
+
+
+def plausible_links(columns: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect what can be similar enough within large columns ``node, cluster``, by size and parity alone."""
+    described = sets.select("node", "size", "parity")
+    links, spread = _link_within_tiles(columns, described, percent)
     if spread.isEmpty():
         return links
-    return _link_across_tiles(spread, links, sets, percent)
+    return links.unionByName(_pairs_across_tiles(spread.join(described, "node"), links, percent, every=False))
+
+
+def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect what is similar within clusters ``node, cluster``. Most clusters fit in a tile, so their sets move once.
+
+    In wider ones, the first rounds compare the sets of as few pairs as would
+    connect the groups. That leaves few groups that look similar, and the last
+    round compares every pair between them.
+    """
+    links, spread = _link_within_tiles(clusters, sets, percent)
+    if spread.isEmpty():
+        return links
+    placed = written(sets.select("node", "size", "parity").join(spread, "node"))
+    for turn in range(FEW_ROUNDS + 1):
+        pairs = _pairs_across_tiles(placed, links, percent, every=turn == FEW_ROUNDS)
+        links = written(links.unionByName(similar_pairs(pairs, sets, percent)))
+    return links
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
@@ -374,9 +395,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     nodes = reduce(DataFrame.unionByName, (candidates.select(F.col(c).alias("node")) for c in ("a", "b")), large.select("node"))
     sets = _sets_of(nodes, docs, width)
-    # What shares a large column, directly or through others, is in one cluster.
-    heads = large.groupBy("column").agg(F.min("node").alias("b"))
-    in_columns = large.join(heads, "column").select(F.col("node").alias("a"), "b").distinct()
+    in_columns = plausible_links(large.select("node", F.col("column").alias("cluster")).distinct(), sets, percent)
     clusters = connected_components(screened_pairs(candidates, sets, percent).unionByName(in_columns))
     links = link_clusters(written(clusters.withColumnRenamed("component", "cluster")), sets, percent)
 
