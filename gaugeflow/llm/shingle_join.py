@@ -154,10 +154,25 @@ def _could_be_similar(percent: int) -> Column:
     return F.col("common") + outside >= F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
 
 
+def _parity(hashes: np.ndarray, bits: int) -> bytes:
+    return np.packbits(np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def _long_parities_fit(one: bytes, other: bytes, total: int, percent: int) -> bool:
+    """Whether two sets with so many shingles in total can be similar enough by ``long_parity``; the longer one is folded to the other's length."""
+    if not one or not other:
+        return True
+    x, y = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return np.bitwise_count(x ^ y).sum(dtype=np.int64) <= total - 2 * least_overlap(total, percent)
+
+
 def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """``node, size, hashes, parity`` of the documents whose ids ``nodes`` has.
+    """``node, size, hashes, parity, long_parity`` of the documents whose ids ``nodes`` has.
 
     ``parity`` has a bit for each slot that an odd number of the hashes falls into.
+    ``long_parity`` has the same for as many slots as a long text needs, and is empty for others.
     """
     # A bitmap of fixed size lets tasks pass over most other texts; joins with these sets leave out the rest.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << _FILTER_BITS))
@@ -172,13 +187,18 @@ def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
             at = frame["place"].to_numpy()
             frame = frame[(shared.value[at >> 5] >> (at & 31)) & 1 == 1]
             sets = [shingle_hashes(lower_words(text), width) for text in frame["text"]]
-            slots = (np.bincount((x & np.uint64(_PARITY_BITS - 1)).astype(np.int64), minlength=_PARITY_BITS) & 1 for x in sets)
             yield pd.DataFrame(
-                {"node": frame["doc_id"], "size": list(map(len, sets)), "hashes": [x.tobytes() for x in sets], "parity": [np.packbits(x).tobytes() for x in slots]}
+                {
+                    "node": frame["doc_id"],
+                    "size": list(map(len, sets)),
+                    "hashes": [x.tobytes() for x in sets],
+                    "parity": [_parity(x, _PARITY_BITS) for x in sets],
+                    "long_parity": [_parity(x, 1 << (2 * len(x)).bit_length()) if 2 * len(x) > _PARITY_BITS else b"" for x in sets],
+                }
             )
 
     places = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS)).alias("place"))
-    found = places.mapInPandas(describe, "node long, size long, hashes binary, parity binary")
+    found = places.mapInPandas(describe, "node long, size long, hashes binary, parity binary, long_parity binary")
     return written(found)
 
 
@@ -199,9 +219,13 @@ def screened_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
                 total = (frame["size_a"] + frame["size_b"]).to_numpy()
                 x, y = (np.frombuffer(b"".join(frame[c]), np.uint8).reshape(len(frame), -1) for c in ("parity_a", "parity_b"))
                 apart = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-                yield frame.loc[apart <= total - 2 * least_overlap(total, percent), ["a", "b"]]
+                near = apart <= total - 2 * least_overlap(total, percent)
+                for i in np.flatnonzero(near & (total > _PARITY_BITS)):
+                    near[i] = _long_parities_fit(frame["long_parity_a"].iat[i], frame["long_parity_b"].iat[i], total[i], percent)
+                yield frame.loc[near, ["a", "b"]]
 
-    described = pairs.join(_side(sets, "a", "size", "parity"), "a").join(_side(sets, "b", "size", "parity"), "b")
+    parities = ("size", "parity", "long_parity")
+    described = pairs.join(_side(sets, "a", *parities), "a").join(_side(sets, "b", *parities), "b")
     return written(described.mapInPandas(screen, "a long, b long"))
 
 
@@ -223,17 +247,16 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 
 def _links(one: tuple, other: tuple, percent: int, every: bool = False) -> list[tuple[int, int]]:
-    """Links between two lists of ``nodes, groups, sizes, parity, sets``, as few as connect what they connect, or every one between groups.
+    """Links between two lists of ``nodes, groups, sizes, parity, long_parity, sets``, as few as connect what they connect, or every one between groups.
 
     Without sets, pairs that can be similar enough count as links.
     """
-    (nodes, groups, sizes, parity, sets), (others, other_groups, other_sizes, other_parity, other_sets) = one, other
+    (nodes, groups, sizes, parity, long_parity, sets), (others, other_groups, other_sizes, other_parity, other_long_parity, other_sets) = one, other
     mine = groups.copy()
     theirs = mine if one is other else other_groups.copy()
     links = []
     for i in range(len(nodes)):
         first = i + 1 if one is other else 0
-        # Parity says little about very long texts; their sizes rule out most others.
         fitting = 100 * np.minimum(sizes[i], other_sizes[first:]) >= percent * np.maximum(sizes[i], other_sizes[first:])
         at = np.flatnonzero(fitting & (theirs[first:] != mine[i])) + first
         if len(at):
@@ -242,7 +265,8 @@ def _links(one: tuple, other: tuple, percent: int, every: bool = False) -> list[
             at = at[apart <= total - 2 * least_overlap(total, percent)]
         while len(at):
             j, at = at[0], at[1:]
-            if sets is None or _similar(sets[i], other_sets[j], percent):
+            fits = _long_parities_fit(long_parity[i], other_long_parity[j], sizes[i] + other_sizes[j], percent)
+            if fits and (sets is None or _similar(sets[i], other_sets[j], percent)):
                 links.append((int(nodes[i]), int(others[j])))
                 if not every:
                     joined = theirs[j]
@@ -271,7 +295,7 @@ def _link_neighbours(percent: int):
                     nodes = part["node"].to_numpy(np.int64)
                     parity = np.frombuffer(b"".join(part["parity"]), np.uint64).reshape(len(nodes), -1)
                     sets = [np.frombuffer(x, np.uint64) for x in part["hashes"]] if "hashes" in part else None
-                    tile = (nodes, nodes, part["size"].to_numpy(np.int64), parity, sets)
+                    tile = (nodes, nodes, part["size"].to_numpy(np.int64), parity, part["long_parity"].tolist(), sets)
                     found += [(cluster, a, b) for a, b in [(nodes[0], nodes[0]), *_links(tile, tile, percent)]]
             yield pd.DataFrame(found, columns=["cluster", "a", "b"], dtype="int64")
 
@@ -295,6 +319,7 @@ def _tile(frames):
                         "components": [part["component"].to_numpy(np.int64).tobytes()],
                         "sizes": [part["size"].to_numpy(np.int64).tobytes()],
                         "parities": [b"".join(part["parity"])],
+                        "long_parities": [part["long_parity"].tolist()],
                     }
                 )
 
@@ -309,7 +334,8 @@ def _pairs_of_tiles(percent: int, every: bool):
                 sides = []
                 for side in ("", "other_"):
                     nodes, groups, sizes = (np.frombuffer(getattr(row, f"{side}{c}"), np.int64) for c in ("nodes", "components", "sizes"))
-                    sides.append((nodes, groups, sizes, np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(nodes), -1), None))
+                    parity = np.frombuffer(getattr(row, f"{side}parities"), np.uint64).reshape(len(nodes), -1)
+                    sides.append((nodes, groups, sizes, parity, getattr(row, f"{side}long_parities"), None))
                 pairs += _links(*sides, percent, every)
             yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
@@ -321,7 +347,7 @@ def _pairs_across_tiles(placed: DataFrame, links: DataFrame, percent: int, every
 
     Tiles are compared by the parity of their members' sets; a pair of tiles that one group fills is passed over.
     """
-    columns = "lowest long, highest long, smallest long, largest long, nodes binary, components binary, sizes binary, parities binary"
+    columns = "lowest long, highest long, smallest long, largest long, nodes binary, components binary, sizes binary, parities binary, long_parities array<binary>"
     grouped = placed.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Members of like size lie together, so most pairs of tiles can't hold similar sets.
     scaled = grouped.withColumn("scale", F.floor(F.log("size") / math.log(100 / percent)) if percent < 100 else F.col("size"))
@@ -345,7 +371,7 @@ def _link_within_tiles(clusters: DataFrame, sets: DataFrame, percent: int) -> tu
 
 def plausible_links(columns: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a, b`` that connect what can be similar enough within large columns ``node, cluster``, by size and parity alone."""
-    described = sets.select("node", "size", "parity")
+    described = sets.select("node", "size", "parity", "long_parity")
     links, spread = _link_within_tiles(columns, described, percent)
     if spread.isEmpty():
         return links
@@ -362,7 +388,7 @@ def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFra
     links, spread = _link_within_tiles(clusters, sets, percent)
     if spread.isEmpty():
         return links
-    placed = written(sets.select("node", "size", "parity").join(spread, "node"))
+    placed = written(sets.select("node", "size", "parity", "long_parity").join(spread, "node"))
     for turn in range(FEW_ROUNDS + 1):
         pairs = _pairs_across_tiles(placed, links, percent, every=turn == FEW_ROUNDS)
         links = written(links.unionByName(similar_pairs(pairs, sets, percent)))

@@ -138,6 +138,10 @@ def test_near_duplicates_match_brute_force(spark, docs, monkeypatch, tile_nodes)
         for at in rng.integers(0, 150, i % 5):
             words[at] = f"n{i}"
         rows.append((100 + i, " ".join(words)))
+    passage = [f"p{x}" for x in range(2_500)]
+    for i in range(90):  # long texts that share a passage, few of them similar
+        words = passage + [f"v{x}" for x in rng.integers(0, 10**6, 700 if i % 9 else 20)]
+        rows.append((500 + i, " ".join(words[i % 3 * 500 :])))
     sets = {}
     for i, text in rows:
         words = lower_words(text)
