@@ -25,32 +25,50 @@ from gaugeflow.llm.common import checkpointed, documents, held_out, lower_words
 
 # The end of a text, counted as a token. No word is empty.
 END = b""
-LONGEST_PIECE = 12
-# Longer words are cut every so many bytes; pieces don't cross such a cut.
-STRETCH = 64
 ROUNDS = 1
 # Words with at least this share of all tokens are sent to every task; at most 1 / share words have it.
 FREQUENT_SHARE = 1 / 1_000_000
 _WORDS_HELD = 300_000
-_ROWS_AT_ONCE = 20_000
+# Short words are taken together up to so many bytes, longer ones alone in stretches of so many.
+_BYTES_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """Sorted piece hashes and log weights by (first piece of a word?, last piece?, piece)."""
+    """Sorted hashes of all pieces and their beginnings, with log weights by (first piece of a word?, last piece?, hash).
+
+    A beginning that is no piece itself has no weight. ``longest`` is the bytes of the longest piece.
+    """
 
     keys: np.ndarray
     log_weights: np.ndarray
+    longest: int
+
+
+@dataclass(frozen=True)
+class _Lattice:
+    """Nodes are numbered by their place in the word, then by word; arcs are sorted by the node they lead to."""
+
+    offsets: np.ndarray  # first node of each place
+    known: int  # places up to this one have no arcs to them
+    ends: np.ndarray  # last node of each word
+    sources: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+    entries: np.ndarray  # in the flattened log weights
+    starts: np.ndarray  # first arc to each node after the known ones, and the number of arcs
+
+
+def _add_byte(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    return (hashes * np.uint64(0x100000001B3) ^ following) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _hash_windows(letters: np.ndarray, length: int) -> np.ndarray:
     """Hashes of all windows of ``length`` bytes in the rows of a byte matrix."""
     width = letters.shape[1] - length + 1
-    hashes = np.full((letters.shape[0], width), length, np.uint64)
+    hashes = np.ones((letters.shape[0], width), np.uint64)
     for k in range(length):
-        hashes *= np.uint64(0x100000001B3)
-        hashes ^= letters[:, k : k + width]
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes = _add_byte(hashes, letters[:, k : k + width])
     return hashes
 
 
@@ -62,84 +80,132 @@ def load_pieces(model_file: str) -> Pieces:
     ranks: dict[bytes, float] = {}
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i).replace("▁", "").encode().lower()
-        if not model.is_control(i) and not model.is_unknown(i) and not model.is_byte(i) and 0 < len(piece) <= LONGEST_PIECE:
+        if not model.is_control(i) and not model.is_unknown(i) and not model.is_byte(i) and piece:
             ranks[piece] = min(ranks.get(piece, np.inf), -model.get_score(i))
     for byte in range(256):
         ranks.setdefault(bytes([byte]), 1e6)
-    keys = np.array([_hash_windows(np.frombuffer(p, np.uint8)[None, :], len(p))[0, 0] for p in ranks], np.uint64)
-    order = np.argsort(keys)
-    weights = 1 / (10 + np.array(list(ranks.values()))[order])
-    return Pieces(keys[order], np.log(np.broadcast_to(weights / weights.sum() / 2, (2, 2, len(keys)))))
-
-
-def _arcs(letters: np.ndarray, pieces: Pieces, first: bool, last: bool):
-    """Arcs of the lattice as (from, to, piece or -1, log weight), each over all rows; rows have equal length."""
-    size = letters.shape[1]
-    by_end: list[list] = [[] for _ in range(size + 1)]
-    for length in range(1, min(LONGEST_PIECE, size) + 1):
-        hashes = _hash_windows(letters, length)
+    longest = max(map(len, ranks))
+    keys, weights = [], []
+    for length in range(1, longest + 1):
+        beginnings = sorted({piece[:length] for piece in ranks if len(piece) >= length})
+        keys.append(_hash_windows(np.frombuffer(b"".join(beginnings), np.uint8).reshape(-1, length), length)[:, 0])
+        weights += [1 / (10 + ranks[x]) if x in ranks else 0.0 for x in beginnings]
+    hashes = np.concatenate(keys)
+    order = np.argsort(hashes)
+    return Pieces(hashes[order], _logs(np.broadcast_to(np.array(weights)[order] / sum(weights) / 2, (2, 2, len(order)))), longest)
+
+
+def _logs(weights: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore"):
+        return np.log(weights)
+
+
+def _lattice(words: list[bytes], pieces: Pieces, known: int, first: bool, last: bool) -> _Lattice:
+    """The lattice of words, longest first, or of a stretch of one that begins ``known`` places early."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer(b"".join(words), np.uint8)
+    rows = np.repeat(np.arange(len(words)), lengths)
+    places = np.arange(len(letters)) - (np.cumsum(lengths) - lengths)[rows]
+    left = lengths[rows] - places
+    offsets = np.concatenate(([0], np.cumsum(np.cumsum(np.bincount(lengths)[::-1])[::-1])))
+    tables = pieces.log_weights.ravel()
+    at, hashes, length, arcs = np.arange(len(letters)), np.ones(len(letters), np.uint64), 0, []
+    while len(at):
+        hashes = _add_byte(hashes, letters[at + length])
+        length += 1
         found = np.minimum(np.searchsorted(pieces.keys, hashes), len(pieces.keys) - 1)
-        known = pieces.keys[found] == hashes
-        for start in range(size - length + 1):
-            if known[:, start].any():
-                table = pieces.log_weights[int(first and start == 0), int(last and start + length == size)]
-                ids = found[:, start]
-                weights = np.where(known[:, start], table[ids], -np.inf)
-                by_end[start + length].append((start, np.where(known[:, start], ids, -1), weights))
-    return by_end
-
-
-def _forward(by_end: list, rows: int) -> np.ndarray:
-    sums = np.full((len(by_end), rows), -np.inf)
-    sums[0] = 0
-    for end, arcs in enumerate(by_end):
-        for start, _, weights in arcs:
-            np.logaddexp(sums[end], sums[start] + weights, out=sums[end])
+        begun = pieces.keys[found] == hashes
+        at, hashes, found = at[begun], hashes[begun], found[begun]
+        starts, row, full = places[at], rows[at], left[at] == length
+        entries = found + len(pieces.keys) * (2 * (first & (starts == 0)) + (last & full))
+        weights = tables[entries]
+        whole = (weights > -np.inf) & (starts + length > known)
+        arcs.append([x[whole] for x in (offsets[starts] + row, offsets[starts + length] + row, weights, entries)])
+        at, hashes = at[~full], hashes[~full]
+    sources, targets, weights, entries = map(np.concatenate, zip(*arcs))
+    order = np.argsort(targets, kind="stable")
+    targets = targets[order]
+    # Every byte is a piece, so each node after the known ones has an arc to it.
+    starts = np.flatnonzero(np.concatenate(([True], targets[1:] != targets[:-1], [True])))
+    return _Lattice(offsets, known, offsets[lengths] + np.arange(len(words)), sources[order], targets, weights[order], entries[order], starts)
+
+
+def _forward(lattice: _Lattice, before: np.ndarray) -> np.ndarray:
+    """Log sums over all ways to each node, from those of the known places."""
+    sums = np.empty(lattice.offsets[-1])
+    done = lattice.offsets[lattice.known + 1]
+    sums[:done] = before
+    for low, high in zip(lattice.offsets[lattice.known + 1 : -1].tolist(), lattice.offsets[lattice.known + 2 :].tolist()):
+        starts = lattice.starts[low - done : high - done + 1]
+        arcs = slice(starts[0], starts[-1])
+        sums[low:high] = np.logaddexp.reduceat(sums[lattice.sources[arcs]] + lattice.weights[arcs], starts[:-1] - starts[0])
     return sums
 
 
-def _stretches(words: list[bytes]):
-    """Parts of words of equal length, as (indexes, byte matrix, first part?, last part?), of bounded size."""
+def _batches(words: list[bytes]):
+    """Indexes of the words that aren't empty, longest first, in batches of bounded size. A word above that is alone."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    groups = {(size, True, True): np.flatnonzero(lengths == size).tolist() for size in np.unique(lengths[(lengths > 0) & (lengths <= STRETCH)])}
-    parts = {key: [words[i] for i in index] for key, index in groups.items()}
-    for i in np.flatnonzero(lengths > STRETCH).tolist():
-        for at in range(0, lengths[i], STRETCH):
-            part = words[i][at : at + STRETCH]
-            key = (len(part), at == 0, at + STRETCH >= lengths[i])
-            groups.setdefault(key, []).append(i)
-            parts.setdefault(key, []).append(part)
-    for (size, first, last), index in groups.items():
-        for at in range(0, len(index), _ROWS_AT_ONCE):
-            some = parts[size, first, last][at : at + _ROWS_AT_ONCE]
-            yield np.array(index[at : at + _ROWS_AT_ONCE]), np.frombuffer(b"".join(some), np.uint8).reshape(len(some), size), first, last
+    order = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+    batch, size = [], 0
+    for i, length in zip(order.tolist(), lengths[order].tolist()):
+        if batch and size + length > _BYTES_AT_ONCE:
+            yield batch
+            batch, size = [], 0
+        batch.append(i)
+        size += length
+    if batch:
+        yield batch
+
+
+def _stretches(words: list[bytes], pieces: Pieces) -> list[tuple]:
+    """What ``_lattice`` takes for each stretch of a batch. A stretch begins so early that any piece may reach into it."""
+    size = len(words[0])
+    stretches = []
+    for at in range(0, size, _BYTES_AT_ONCE):
+        known = min(at, pieces.longest - 1)
+        part = [word[at - known : at + _BYTES_AT_ONCE] for word in words]
+        stretches.append((part, pieces, known, at == known, at + _BYTES_AT_ONCE >= size))
+    return stretches
 
 
 def word_log_probabilities(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Natural log of each word's probability, summed over all its segmentations."""
     total = np.zeros(len(words))
-    for index, letters, first, last in _stretches(words):
-        np.add.at(total, index, _forward(_arcs(letters, pieces, first, last), len(index))[-1])
+    for batch in _batches(words):
+        sums = np.zeros(len(batch))
+        for stretch in _stretches([words[i] for i in batch], pieces):
+            lattice = _lattice(*stretch)
+            sums = _forward(lattice, sums[-pieces.longest :] if lattice.known else sums)
+        total[batch] = sums[lattice.ends]
     return total
 
 
 def expected_counts(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """How often each piece is expected in the words, each taken once, under the present weights."""
-    expected = np.zeros(pieces.log_weights.shape)
-    for index, letters, first, last in _stretches(words):
-        by_end = _arcs(letters, pieces, first, last)
-        ahead = _forward(by_end, len(index))
-        behind = np.full_like(ahead, -np.inf)
-        behind[-1] = 0
-        for end in range(len(by_end) - 1, 0, -1):
-            for start, ids, weights in by_end[end]:
-                through = weights + behind[end]
-                share = np.exp(ahead[start] + through - ahead[-1])
-                used = ids >= 0
-                row = expected[int(first and start == 0), int(last and end == letters.shape[1])]
-                row += np.bincount(ids[used], share[used], len(row))
-                np.logaddexp(behind[start], through, out=behind[start])
-    return expected
+    expected = np.zeros(pieces.log_weights.size)
+    for batch in _batches(words):
+        stretches = _stretches([words[i] for i in batch], pieces)
+        before = [np.zeros(len(batch))]
+        for stretch in stretches[:-1]:
+            before.append(_forward(_lattice(*stretch), before[-1])[-pieces.longest :])
+        after = None
+        for stretch, sums in zip(reversed(stretches), reversed(before)):
+            lattice = _lattice(*stretch)
+            sums = _forward(lattice, sums)
+            shares = np.exp(sums[lattice.sources] + lattice.weights - sums[lattice.targets])
+            passed = np.zeros(len(sums))  # the share of segmentations that pass each node
+            if after is None:
+                passed[lattice.ends] = 1
+            else:
+                passed[-len(after) :] = after
+            done = lattice.offsets[lattice.known + 1]
+            bounds = lattice.starts[lattice.offsets[lattice.known + 1 :] - done].tolist()
+            for low, high in zip(bounds[-2::-1], bounds[:0:-1]):
+                shares[low:high] *= passed[lattice.targets[low:high]]
+                passed[lattice.sources[low:high]] += shares[low:high]  # arcs to one place have different sources
+            expected += np.bincount(lattice.entries, shares, len(expected))
+            after = passed[:done]
+    return expected.reshape(pieces.log_weights.shape)
 
 
 def _count_words(frames):
@@ -186,7 +252,7 @@ def fit_pieces(counts: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Piece
         sums = trained.mapInPandas(expect, "piece int, expected double").groupBy("piece").agg(F.sum("expected").alias("expected")).toPandas()
         expected = np.exp(pieces.log_weights)  # one word's worth of the former weights keeps every piece possible
         expected.reshape(-1)[sums["piece"]] += sums["expected"]
-        pieces = Pieces(pieces.keys, np.log(expected / expected.sum(axis=(1, 2), keepdims=True)))
+        pieces = Pieces(pieces.keys, _logs(expected / expected.sum(axis=(1, 2), keepdims=True)), pieces.longest)
     return pieces
 
 

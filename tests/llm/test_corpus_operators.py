@@ -71,6 +71,29 @@ def test_lattice_sums_all_segmentations():
     assert lattice_lm.word_log_probabilities([word], pieces)[0] == pytest.approx(math.log(total))
 
 
+@pytest.mark.parametrize("bytes_at_once", [1 << 17, 50, 7])
+def test_lattice_takes_long_pieces_and_long_words_whole(monkeypatch, bytes_at_once):
+    monkeypatch.setattr(lattice_lm, "_BYTES_AT_ONCE", bytes_at_once)
+    pieces = lattice_lm.load_pieces(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+    # Made-up words: one long piece, an address, and text without spaces.
+    words = [b"international", b"", b"https://example.com/" + b"understanding-configuration/" * 5, "日本語の文章は空白なしで続く".encode() * 4]
+
+    def weight(piece, first, last):
+        key = lattice_lm._hash_windows(np.frombuffer(piece, np.uint8)[None, :], len(piece))[0, 0]
+        at = np.searchsorted(pieces.keys, key)
+        return pieces.log_weights[int(first), int(last), at] if at < len(pieces.keys) and pieces.keys[at] == key else -math.inf
+
+    assert weight(words[0], True, True) > -math.inf
+    for word, found in zip(words, lattice_lm.word_log_probabilities(words, pieces)):
+        sums = [0.0]
+        for end in range(1, len(word) + 1):
+            sums.append(np.logaddexp.reduce([sums[i] + weight(word[i:end], i == 0, end == len(word)) for i in range(max(0, end - 40), end)]))
+        assert found == pytest.approx(sums[-1])
+    # Each word that is not empty has one first and one last piece.
+    expected = lattice_lm.expected_counts(words, pieces)
+    assert expected[1].sum() == pytest.approx(3) and expected[:, 1].sum() == pytest.approx(3)
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up identifiers.
     text = "é a@b.c@d.e 1.2.3.4.5.6.7.8 999.1.1.1 no 4111-1111 1111 1111, +1 (269) 555-3296 \U0001f600 x_y@z.w"
