@@ -25,7 +25,7 @@ from gaugeflow.llm.common import checkpointed, documents, held_out, lower_words
 
 # The end of a text, counted as a token. No word is empty.
 END = b""
-ROUNDS = 1
+ROUNDS = 2
 # Words with at least this share of all tokens are sent to every task; at most 1 / share words have it.
 FREQUENT_SHARE = 1 / 1_000_000
 _WORDS_HELD = 300_000

@@ -94,6 +94,16 @@ def test_lattice_takes_long_pieces_and_long_words_whole(monkeypatch, bytes_at_on
     assert expected[1].sum() == pytest.approx(3) and expected[:, 1].sum() == pytest.approx(3)
 
 
+def test_piece_weights_are_refined_twice(docs):
+    counts = lattice_lm.count_words(docs.withColumn("held_out", F.lit(False))).cache()
+    start = lattice_lm.load_pieces(os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model")
+    once = lattice_lm.fit_pieces(counts, start, 1)
+    twice = lattice_lm.fit_pieces(counts, once, 1)
+    fitted = lattice_lm.fit_pieces(counts, start)
+    assert np.allclose(np.exp(fitted.log_weights), np.exp(twice.log_weights), atol=1e-12)
+    assert not np.allclose(np.exp(fitted.log_weights), np.exp(once.log_weights), atol=1e-6)
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up identifiers.
     text = "é a@b.c@d.e 1.2.3.4.5.6.7.8 999.1.1.1 no 4111-1111 1111 1111, +1 (269) 555-3296 \U0001f600 x_y@z.w"
