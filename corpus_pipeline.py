@@ -52,10 +52,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    mix = mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
-    copies = mix.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(*COLUMNS)
+    """Each row as often as the mix of sources takes it."""
+    docs = with_row_keys(docs)
+    mix = mix_sources(docs.select("doc_id", "row_key", "source", word_count(F.col("text")).alias("size")), key="row_key")
+    copies = mix.where("copies > 0").select("row_key", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
+    return docs.join(copies, "row_key").select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

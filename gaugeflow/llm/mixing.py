@@ -57,13 +57,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_re
     return weighted.select("source", "rows", "source_size", target.alias("target"))
 
 
-def _round_in_pairs(frame: pd.DataFrame, seed: str) -> pd.DataFrame:
+def _round_in_pairs(frame: pd.DataFrame, seed: str, key: str) -> pd.DataFrame:
     """Round ``part`` of all rows but one at most; the order and the random numbers depend on the rows alone.
 
     Of two rows with a fraction, one passes words to the other. Which one does
     is drawn so that both keep their expected parts.
     """
-    frame = frame.sort_values(["size", "doc_id"], ascending=False, kind="stable", ignore_index=True)
+    frame = frame.sort_values([*dict.fromkeys(("size", "doc_id", key))], ascending=False, kind="stable", ignore_index=True)
     draws = np.random.default_rng(xxhash.xxh64_intdigest(seed)).random(len(frame)).tolist()
     parts, sizes = frame["part"].tolist(), frame["size"].tolist()
     held = -1  # the one row whose part is still a fraction
@@ -83,28 +83,30 @@ def _round_in_pairs(frame: pd.DataFrame, seed: str) -> pd.DataFrame:
     return frame.assign(part=parts)
 
 
-def _rounding(seed: str):
-    def settle(key, frame):
-        return _round_in_pairs(frame, f"{seed}/{key[0]}/{key[1]}")
+def _rounding(seed: str, key: str):
+    def settle(block, frame):
+        return _round_in_pairs(frame, f"{seed}/{block[0]}/{block[1]}", key)
 
     return settle
 
 
-def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """Number of ``copies`` of each row of ``doc_id, source, size`` in the mix.
 
     Returns these columns with ``source_size``, the source's ``target`` and
     ``copies``. The same rows and seed give the same mix. Rows without words
-    are taken like others and add nothing; null sizes count as 0.
+    are taken like others and add nothing; null sizes count as 0. Where ids may
+    be null or repeated, ``key`` names a column that tells rows apart; it is kept.
     """
-    rows = docs.select("doc_id", "source", F.coalesce("size", F.lit(0)).alias("size"))
+    names = [*dict.fromkeys(("doc_id", key))]
+    rows = docs.select(*names, "source", F.coalesce("size", F.lit(0)).alias("size"))
     targets = source_targets(rows)
     whole = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     blocks = F.ceil(F.col("rows") / BLOCK_ROWS)
     targets = targets.select(F.col("source").alias("of"), "source_size", "target", whole.alias("copies"), blocks.alias("blocks"))
     level = (
         rows.join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "size"), "blocks"))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "size", F.when(F.col("doc_id").isNull(), F.col(key))), "blocks"))
         .withColumn("part", F.col("copies") - F.floor("copies"))
         .withColumn("copies", F.floor("copies"))
         .drop("of")
@@ -112,7 +114,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     settled, depth = [], 0
     most = targets.agg(F.max("blocks")).first()[0] or 1
     while True:
-        level = checkpointed(level.groupBy("source", "block").applyInPandas(_rounding(f"{seed}/{depth}"), level.schema))
+        level = checkpointed(level.groupBy("source", "block").applyInPandas(_rounding(f"{seed}/{depth}", key), level.schema))
         if most <= 1:
             break
         fraction = (F.col("part") > 0) & (F.col("part") < 1)
@@ -122,7 +124,7 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     for done in settled:
         level = level.unionByName(done)
     copies = F.col("copies") + F.round("part")
-    return level.select("doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
+    return level.select(*names, "source", "size", "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
