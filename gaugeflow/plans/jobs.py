@@ -20,6 +20,7 @@ output holds (plus identifying columns such as ``line_id``).
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark import StorageLevel
@@ -28,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.formatting import csv_line, number_text, reading_line
-from gaugeflow.operators import classifier, count_windows, event_time, lines, readings
-from gaugeflow.operators.joins import attach_per_key
-from gaugeflow.sources import tables, writers
+from gaugeflow.functions.windows import tumbling_start
+from gaugeflow.operators import classifier, count_windows, event_time, forecast, lines, readings
+from gaugeflow.sources import tables, text, writers
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -181,18 +182,88 @@ def sliding_mean_job(
     """Mean per sensor over sliding processing-time windows, replayed from landing times.
 
     A line becomes available when its file lands, so its processing time is
-    the file's ``landed_at``; lines of unknown files are left out.
+    the file's ``landed_at``. Lines of files without a landing time enter no
+    window; they are written to ``unlanded``.
     """
-    typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "file_name", "ts", "sensor", "value")
+    typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "file_name", "ts", "sensor", "value")
     _, files = _inputs(spark, tables_dir)
-    timed = attach_per_key(typed, files.select("file_name", F.col("landed_at").alias("arrival_time")), ["file_name"])
+    timed = typed.join(files.select("file_name", F.col("landed_at").alias("arrival_time")), "file_name", "left")
     out = event_time.sliding_mean_processing_time(timed.where(F.col("arrival_time").isNotNull()), size, slide)
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
+        writers.write_table(timed.where(F.col("arrival_time").isNull()).drop("arrival_time"), f"{output_dir}/unlanded")
         _preview(spark, tables_dir, preview)
     return out
 
 
+def ingest_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """Typed readings with arrival positions as the table ``readings``, beside the quarantine."""
+    typed = _parsed(spark, tables_dir, output_dir, numbered=True)
+    if output_dir:
+        writers.write_table(typed, f"{output_dir}/readings")
+        _preview(spark, tables_dir, preview)
+    return typed
+
+
+def late_rows_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20, window: int = 3, delay: int = 1
+) -> DataFrame:
+    """Readings that the watermark drops, as the table ``late`` beside the others in ``on_time``."""
+    marked = event_time.with_watermark(tables.readings(spark, tables_dir), delay, window)
+    late = marked.where(F.col("late")).select(
+        "seq", "sensor", "ts", "value", "watermark", "window_end", (F.col("watermark") - F.col("ts")).alias("behind")
+    )
+    if output_dir:
+        writers.write_table(late, f"{output_dir}/late")
+        writers.write_table(marked.where(~F.col("late")).select("seq", "sensor", "ts", "value", "arrival_time"), f"{output_dir}/on_time")
+    return late
+
+
+def text_rollup_job(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, preview: int = 20, window: int = 3600
+) -> DataFrame:
+    """Number, least, greatest and mean of each sensor's values per window, from a folder of text files.
+
+    Windows are ``window`` seconds of ``ts``. The order of files and lines
+    doesn't matter, so large files are read in pieces and nothing is numbered.
+    Malformed lines go to ``quarantine`` with their file and reason.
+    """
+    classified = lines.classify_lines(text.text_lines(spark, input_dir))
+    start = tumbling_start(F.col("ts"), window).alias("window_start")
+    out = lines.well_formed(classified).groupBy("sensor", start).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"), F.avg("value").alias("mean_value"),
+    )
+    if output_dir:
+        writers.write_table(classified.where(F.col("reason").isNotNull()).select("file", "line", "reason"), f"{output_dir}/quarantine")
+        writers.write_table(out, f"{output_dir}/windows")
+        if preview > 0:
+            writers.print_preview(classified.select("line"), preview)
+    return out
+
+
+# Midnight after the readings' first full day, in epoch seconds.
+FORECAST_FROM = 1_748_908_800
+
+
+def daily_forecast_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20, cutoff: int = FORECAST_FROM
+) -> DataFrame:
+    """Each sensor's level for the 24 hours from ``cutoff`` on, learned from the readings before it.
+
+    With an output folder, also writes and prints how far the forecast was off
+    where that day's readings are known, beside each sensor's earlier median.
+    """
+    arrived = tables.readings(spark, tables_dir)
+    out = forecast.forecast_day(arrived, cutoff)
+    if output_dir:
+        writers.write_table(out, f"{output_dir}/forecast")
+        errors = forecast.forecast_errors(arrived, spark.read.parquet(f"{output_dir}/forecast"), cutoff)
+        writers.write_table(errors, f"{output_dir}/errors")
+        writers.print_preview(spark.read.parquet(f"{output_dir}/errors"))
+    return out
+
+
 def preview_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
     """Print the first ``preview`` landed lines in arrival order, untruncated."""
     all_lines, files = _inputs(spark, tables_dir)
@@ -253,6 +324,10 @@ JOBS = {
     "sensor-state": sensor_state_job,
     "fault-scores": fault_scores_job,
     "copy-lines": copy_lines_job,
+    "ingest": ingest_job,
+    "late-rows": late_rows_job,
+    "text-rollup": text_rollup_job,
+    "daily-forecast": daily_forecast_job,
     "filter-sensor": filter_sensor_job,
     "fan-out": fan_out_job,
     "running-sum": running_sum_job,
@@ -263,21 +338,37 @@ JOBS = {
 }
 
 
+# Options of single jobs, by the name of their parameter.
+OPTIONS = {
+    "name": (str, "sensor to keep"),
+    "n": (int, "readings in a group"),
+    "window": (int, "window length in seconds"),
+    "delay": (int, "seconds that the watermark stays behind"),
+    "size": (str, "sliding window length, such as '3 seconds'"),
+    "slide": (str, "distance of sliding windows, such as '1 second'"),
+    "cutoff": (int, "first epoch second to forecast"),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="gaugeflow.plans.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--input", required=True, help="folder holding sensor_lines.parquet and landing_files.parquet")
+    parser.add_argument("--input", required=True, help="folder holding the tables, or the text files for text-rollup")
     parser.add_argument("--output", default=None, help="output folder; earlier output is replaced")
     parser.add_argument("--preview", type=int, default=20, help="input lines to print (0 for none)")
-    parser.add_argument("--name", default="sensor1", help="sensor kept by filter-sensor")
     parser.add_argument("--master", default=None, help="Spark master when not using spark-submit")
+    for option, (kind, about) in OPTIONS.items():
+        parser.add_argument(f"--{option}", type=kind, default=None, help=about)
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    given = {option: getattr(args, option) for option in OPTIONS if getattr(args, option) is not None}
+    if unknown := given.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} takes no --{min(unknown)}")
 
     from gaugeflow.session import build_session
 
     spark = build_session(f"gaugeflow-{args.job}", master=args.master)
-    extra = {"name": args.name} if args.job == "filter-sensor" else {}
-    JOBS[args.job](spark, args.input, args.output, args.preview, **extra)
+    job(spark, args.input, args.output, args.preview, **given)
     return 0
 
 

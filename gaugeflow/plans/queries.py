@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.formatting import reading_line
-from gaugeflow.operators import approx, classifier, count_windows, event_time, labels, lines, readings
+from gaugeflow.operators import approx, classifier, copies, count_windows, event_time, labels, lines, readings, series, sessions
 from gaugeflow.sources import tables
 
 # ---------------------------------------------------------------- lines
@@ -50,6 +50,11 @@ def preview_lines(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
     return lines.first_lines(tables.sensor_lines(spark, tables_dir), tables.landing_files(spark, tables_dir), n)
 
 
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first file with the same content as each landed file."""
+    return copies.redelivered_files(tables.sensor_lines(spark, tables_dir), tables.landing_files(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- readings
 
 
@@ -164,6 +169,16 @@ def sliding_mean_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_time.sliding_mean_event_time(_readings(spark, tables_dir))
 
 
+def sensor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans in which each sensor reported with no gap above a minute, and the silence after them."""
+    return sessions.sensor_sessions(_readings(spark, tables_dir))
+
+
+def minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's last known value at every full minute, up to five minutes old."""
+    return series.grid_series(_readings(spark, tables_dir))
+
+
 def approx_hot_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sensors holding at least 1% of all readings."""
     return approx.hot_sensors(_readings(spark, tables_dir))
