@@ -210,6 +210,28 @@ def reduce_rows(
     raise ValueError(f"unknown fold mode {mode!r}")
 
 
+def fold_in_order(
+    df: DataFrame, fn: ReduceFn, earlier: DataFrame | None = None, key: str = "sensor", order: str = "seq",
+    fields: Sequence[str] = ("ts", "sensor", "value"),
+) -> DataFrame:
+    """``order`` and the result of folding ``fn`` over each key's rows up to that one, for any ``fn``.
+
+    ``earlier`` holds the result that each key starts from. As each result
+    needs the one before, a key's rows are read by one task, as a stream.
+    """
+    rows = df.select(order, *fields, F.lit(True).alias("_new"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(F.lit(None).cast(df.schema[order].dataType).alias(order), *fields, F.lit(False).alias("_new")))
+    schema = T.StructType([*_field_schema(df, [order]), *_field_schema(df, fields)])
+    return _scan_sorted(
+        rows, [key], ["_new", order], ["_new", order, *fields], schema,
+        start=lambda k, row: row[2:],
+        step=lambda result, row: fn(result, row[2:]),
+        finish=lambda k, result: None,
+        per_row=lambda result, row: [row[1], *result] if row[0] else None,
+    )
+
+
 def _fold_groups(data, fn, groups, order, fields, out_fields, complete: int | None = None) -> DataFrame:
     """Fold each group's rows in one pass in ``order``, so ``fn`` needn't be associative."""
     schema = T.StructType([*_field_schema(data, groups), T.StructField("_n", T.LongType()), *out_fields])

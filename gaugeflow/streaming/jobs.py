@@ -25,24 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeflow.functions.windows import event_time
-from gaugeflow.operators import lines, readings
+from gaugeflow.functions.windows import event_time, tumbling_end
+from gaugeflow.operators import custom, history, lines, readings
+from gaugeflow.operators.forecast import usable
 from gaugeflow.operators.running import Running, running_scan
-from gaugeflow.streaming import sinks
-from gaugeflow.streaming.stateful import count_windows_stream, running_stats_stream
-
-AVAILABLE_NOW = {"availableNow": True}
-
-
-def _start(df: DataFrame, write_batch, checkpoint: str, name: str, trigger: dict | None, mode: str = "append") -> StreamingQuery:
-    writer = (
-        df.writeStream.queryName(name)
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(**(trigger or AVAILABLE_NOW))
-    )
-    return writer.start()
+from gaugeflow.streaming import sinks, sources
+from gaugeflow.streaming.sinks import AVAILABLE_NOW
+from gaugeflow.streaming.sinks import start_batches as _start
+from gaugeflow.streaming.state import KeyedState
 
 
 def _same(df: DataFrame) -> DataFrame:
@@ -200,16 +190,6 @@ def start_running_stats(stream: DataFrame, output: str, checkpoint: str, trigger
     return _start(stream, running_stats_batches(_stats_outputs(output), f"{output}/_state"), checkpoint, "running_stats", trigger)
 
 
-def start_running_stats_in_state(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """``start_running_stats`` with the per-sensor state in Spark's state store.
-
-    Lower latency per micro-batch (no state table to read and write), but a
-    sensor's rows of one micro-batch are folded by one task, so keep
-    micro-batches bounded when one sensor dominates.
-    """
-    return _start(running_stats_stream(stream), sinks.fan_out_batches(_stats_outputs(output)), checkpoint, "running_stats_in_state", trigger)
-
-
 def count_window_batches(n: int, output: str):
     """A ``foreachBatch`` function: count windows of ``n`` carried across micro-batches.
 
@@ -304,49 +284,116 @@ def start_count_window(stream: DataFrame, output: str, checkpoint: str, n: int =
     """Complete count-window groups to ``output/groups`` (and CSV), fold steps to ``output/trace``.
 
     Runs on the blocked scans with a per-batch state table (see
-    ``count_window_batches``); ``start_count_window_in_state`` keeps the
-    state in Spark's state store instead.
+    ``count_window_batches``).
     """
     return _start(stream, count_window_batches(n, output), checkpoint, "count_window", trigger)
 
 
-def start_count_window_in_state(stream: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Count windows with the per-sensor state in Spark's state store (one task per sensor and batch)."""
-    folded = count_windows_stream(stream, n)
-
-    def groups(b: DataFrame) -> DataFrame:
-        return b.where(F.col("kind") == "group").select("sensor", "group_no", "ts", "value")
-
-    outputs = {
-        f"{output}/groups": (groups, sinks.write_parquet),
-        f"{output}/csv": (groups, sinks.write_csv_lines),
-        f"{output}/trace": (
-            lambda b: b.where(F.col("kind") == "step").select("seq", "sensor", "group_no", "acc_ts", "acc_value", "in_ts", "in_value"),
-            sinks.write_parquet,
-        ),
-    }
-    return _start(folded, sinks.fan_out_batches(outputs), checkpoint, "count_window_in_state", trigger)
-
-
 def start_tumbling_min(
-    stream: DataFrame, output: str, checkpoint: str, window: int = 3, delay: int = 1, trigger: dict | None = None
+    stream: DataFrame, output: str, checkpoint: str, window: int = 3, delay: int = 1, trigger: dict | None = None, ended: bool = False
 ) -> StreamingQuery:
     """Watermarked event-time tumbling minimum per sensor; rows whose window closed are dropped.
 
-    A window is emitted once, when the watermark (greatest event time seen,
-    minus ``delay``) passes its end.
+    The watermark is the greatest event time of all earlier micro-batches,
+    minus ``delay``. A window closes, and is emitted once, with the first
+    micro-batch that starts with the watermark at its end or later; rows in that
+    micro-batch still count. Start the job once more with ``ended`` after the
+    last input to emit all windows that are still open.
     """
-    timed = stream.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", f"{delay} seconds")
-    windowed = timed.withColumn("w", F.window("event_time", f"{window} seconds"))
-    best = F.min(F.struct(F.col("value"), (-F.col("seq")).alias("neg_seq"), "seq", "ts"))
+    timed = sources.with_end(stream, f"{output}/_end", ended)
+    timed = timed.withColumn("event_time", event_time(F.col("ts"))).withWatermark("event_time", f"{delay} seconds")
+    # Null values are skipped in the aggregate: a filter would move below the watermark and keep their rows from it.
+    best = F.min(F.when(F.col("value").isNotNull(), F.struct(F.col("value"), (-F.col("seq")).alias("neg_seq"), "seq", "ts")))
     out = (
-        windowed.where(F.col("value").isNotNull())
-        .groupBy("w", "sensor")
+        timed.groupBy(F.window("event_time", f"{window} seconds").alias("w"), "sensor")
         .agg(best.alias("_best"))
+        .where(F.col("_best").isNotNull())
         .select("sensor", F.unix_seconds("w.start").alias("window_start"), "_best.seq", "_best.ts", "_best.value")
     )
     cols = ("sensor", "window_start", "seq", "ts", "value")
-    return _start(out, sinks.fan_out_batches(_reading_outputs(output, cols)), checkpoint, "tumbling_min", trigger)
+    return _start(out, sinks.fan_out_batches(_reading_outputs(output, cols)), checkpoint, "tumbling_min", trigger, idle_batches=ended)
+
+
+def start_late_rows(
+    stream: DataFrame, output: str, checkpoint: str, window: int = 3, delay: int = 1, trigger: dict | None = None
+) -> StreamingQuery:
+    """Readings that ``start_tumbling_min`` would drop in these micro-batches, to ``output/late``; the others to ``output/on_time``.
+
+    ``output/_greatest`` holds the greatest event time up to each micro-batch.
+    """
+    greatest = f"{output}/_greatest"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = _read_version(spark, greatest, batch_id - 1)
+        before, until = previous.first() if previous is not None else (None, None)
+        closed, watermark = (F.lit(None if ts is None else ts - delay).cast("long") for ts in (before, until))
+        kept = batch.select("seq", "sensor", "ts", "value", tumbling_end(F.col("ts"), window).alias("window_end"), watermark.alias("watermark")).persist()
+        try:
+            late = F.coalesce(F.col("window_end") <= closed, F.lit(False))
+            sinks.write_parquet(kept.where(late), sinks.batch_path(f"{output}/late", batch_id))
+            sinks.write_parquet(kept.where(~late).select("seq", "sensor", "ts", "value"), sinks.batch_path(f"{output}/on_time", batch_id))
+            now = F.greatest(F.lit(until).cast("long"), F.max("ts"))
+            kept.agg(F.lit(until).cast("long").alias("before"), now.alias("until")).write.mode("overwrite").parquet(f"{greatest}/version={batch_id}")
+        finally:
+            kept.unpersist()
+
+    return _start(stream, write, checkpoint, "late_rows", trigger)
+
+
+def start_spike_alerts(
+    stream: DataFrame, output: str, checkpoint: str, n: int = 20, factor: float = 10.0, trigger: dict | None = None
+) -> StreamingQuery:
+    """Readings far from their sensor's ``n`` latest values, to ``output/alerts``, as ``operators.history`` finds them.
+
+    Each sensor's latest values are kept between micro-batches, which must
+    come in order of ``seq``.
+    """
+    state = KeyedState(f"{output}/_state")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.select("seq", "sensor", "ts", "value").persist()
+        try:
+            before = state.before(batch.sparkSession, batch_id)
+            alerts, latest = history.spike_alerts(kept, n, factor, before)
+            sinks.write_parquet(alerts, sinks.batch_path(f"{output}/alerts", batch_id))
+            state.write(latest, before, batch_id)
+        finally:
+            kept.unpersist()
+
+    return _start(stream, write, checkpoint, "spike_alerts", trigger)
+
+
+def start_custom_reduce(stream: DataFrame, output: str, checkpoint: str, fn: custom.ReduceFn, trigger: dict | None = None) -> StreamingQuery:
+    """Fold ``fn(result, reading)`` over each sensor's readings; every result goes to ``output/rows``.
+
+    Readings and results are ``(ts, sensor, value)``. The first reading is the
+    first result. ``fn`` may be any function: readings are taken one by one in
+    order of ``seq``, and each sensor's last result is kept between
+    micro-batches. Readings without a finite value are left out.
+    """
+    state = KeyedState(f"{output}/_state")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = state.before(batch.sparkSession, batch_id)
+        values = batch.where(usable(F.col("value"))).select("seq", "ts", "sensor", "value")
+        target = sinks.batch_path(f"{output}/rows", batch_id)
+        sinks.write_parquet(custom.fold_in_order(values, fn, before), target)
+        written = batch.sparkSession.read.parquet(target)
+        last = written.groupBy("sensor").agg(F.max_by(F.struct("ts", "value"), "seq").alias("_last")).select("sensor", "_last.*")
+        state.write(last, before, batch_id)
+
+    return _start(stream, write, checkpoint, "custom_reduce", trigger)
+
+
+def hold_value(result: tuple, reading: tuple, change: float = 1.0) -> tuple:
+    """A fold that keeps the last result until the value moves by more than ``change``."""
+    return reading if abs(reading[2] - result[2]) > change else result
+
+
+def start_held_values(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each sensor's value without its small changes: a ``start_custom_reduce`` with ``hold_value``."""
+    return start_custom_reduce(stream, output, checkpoint, hold_value, trigger)
 
 
 def _sliding_mean(timed: DataFrame, time_col: str, size: str, slide: str) -> DataFrame:
@@ -359,15 +406,16 @@ def _sliding_mean(timed: DataFrame, time_col: str, size: str, slide: str) -> Dat
 
 
 def start_sliding_mean_replay(
-    stream: DataFrame, output: str, checkpoint: str, size: str = "3 seconds", slide: str = "1 second", trigger: dict | None = None
+    stream: DataFrame, output: str, checkpoint: str, size: str = "3 seconds", slide: str = "1 second",
+    trigger: dict | None = None, ended: bool = False,
 ) -> StreamingQuery:
     """Sliding mean per sensor on the stored arrival time, each window emitted once when closed.
 
-    Arrival time never decreases, so the watermark has no delay. The watermark
-    is taken before any filter, so every row, whatever its value, moves it;
-    a replay ends with a row stamped after the last window so all windows close.
+    Arrival time never decreases, so the watermark has no delay. Start the job
+    once more with ``ended`` after the last input to emit all windows that are
+    still open.
     """
-    timed = stream.withWatermark("arrival_time", "0 seconds")
+    timed = sources.with_end(stream, f"{output}/_end", ended).withWatermark("arrival_time", "0 seconds")
     out = _sliding_mean(timed, "arrival_time", size, slide)
     cols = ("sensor", "window_start", "window_end", "ts", "value", "n")
     return _start(out, sinks.fan_out_batches(_reading_outputs(output, cols)), checkpoint, "sliding_mean_replay", trigger)
@@ -421,10 +469,15 @@ READINGS_JOBS = {
     "running-stats": start_running_stats,
     "count-window": start_count_window,
     "tumbling-min": start_tumbling_min,
+    "late-rows": start_late_rows,
+    "spike-alerts": start_spike_alerts,
+    "held-values": start_held_values,
     "sliding-mean-replay": start_sliding_mean_replay,
     "sliding-mean-live": start_sliding_mean_live,
     "sensor-state": start_sensor_state_upsert,
 }
+# Jobs that can be told that the input has ended.
+WINDOW_JOBS = {"tumbling-min", "sliding-mean-replay"}
 LANDING_JOBS = {"copy-lines": start_copy_lines, "ingest-lines": start_ingest_lines}
 
 
@@ -437,10 +490,12 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--files-per-trigger", type=int, default=None, help="files per micro-batch")
     parser.add_argument("--every", default=None, help="run continuously, one micro-batch per interval (e.g. '1 second')")
     parser.add_argument("--master", default=None, help="Spark master when not using spark-submit")
+    parser.add_argument("--ended", action="store_true", help="the input is complete: emit the windows still open")
     args = parser.parse_args(argv)
+    if args.ended and args.job not in WINDOW_JOBS:
+        parser.error(f"{args.job} leaves no windows open")
 
     from gaugeflow.session import build_session
-    from gaugeflow.streaming import sources
 
     spark = build_session(f"gaugeflow-stream-{args.job}", master=args.master)
     trigger = {"processingTime": args.every} if args.every else None
@@ -449,7 +504,8 @@ def main(argv: list[str] | None = None) -> int:
         query = LANDING_JOBS[args.job](stream, args.output, args.checkpoint, trigger=trigger)
     else:
         stream = sources.readings_stream(spark, args.landing, args.files_per_trigger)
-        query = READINGS_JOBS[args.job](stream, args.output, args.checkpoint, trigger=trigger)
+        last = {"ended": True} if args.ended else {}
+        query = READINGS_JOBS[args.job](stream, args.output, args.checkpoint, trigger=trigger, **last)
     query.awaitTermination()
     return 0
 
