@@ -237,7 +237,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             keep = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(frame["hashes_a"], frame["hashes_b"])]
             yield frame.loc[np.array(keep, bool), ["a", "b"]]
 
-    both = pairs.join(_side(sets, "a", "hashes"), "a").join(_side(sets, "b", "hashes"), "b")
+    # Written first, so that a short list of nodes goes to the sets instead of all sets being shuffled.
+    nodes = written(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
+    compared = sets.join(nodes, "node", "left_semi")
+    both = pairs.join(_side(compared, "a", "hashes"), "a").join(_side(compared, "b", "hashes"), "b")
     return written(both.mapInPandas(compare, "a long, b long"))
 
 
@@ -382,8 +385,9 @@ def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Links ``a, b`` that connect what is similar within clusters ``node, cluster``. Most clusters fit in a tile, so their sets move once.
 
     In wider ones, the first rounds compare the sets of as few pairs as would
-    connect the groups. That leaves few groups that look similar, and the last
-    round compares every pair between them.
+    connect all groups that look similar. If all of these pairs are, nothing is
+    left to connect. Otherwise few groups that look similar remain, and the
+    last round compares every pair between them.
     """
     links, spread = _link_within_tiles(clusters, sets, percent)
     if spread.isEmpty():
@@ -391,7 +395,10 @@ def link_clusters(clusters: DataFrame, sets: DataFrame, percent: int) -> DataFra
     placed = written(sets.select("node", "size", "parity", "long_parity").join(spread, "node"))
     for turn in range(FEW_ROUNDS + 1):
         pairs = _pairs_across_tiles(placed, links, percent, every=turn == FEW_ROUNDS)
-        links = written(links.unionByName(similar_pairs(pairs, sets, percent)))
+        found = similar_pairs(pairs, sets, percent)
+        links = written(links.unionByName(found))
+        if found.count() == pairs.count():
+            break
     return links
 
 
