@@ -256,22 +256,35 @@ def fit_pieces(counts: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Piece
     return pieces
 
 
+def token_shares(tokens: int, words: int, ends: int, once: int, twice: int) -> tuple[float, float, float, float]:
+    """How the probability of a token is dealt out: discount of a word's count, what counts are divided by, share of the lattice, share of the end.
+
+    ``words`` are the distinct ones seen in training, ``ends`` its texts. The
+    lattice has what the discounts leave. It makes words only, so the end,
+    seen once more than it was, goes by its count alone.
+    """
+    discount = (once + 1) / (once + 2 * twice + 2)
+    whole = tokens + 2
+    return discount, whole, (discount * words + 1) / whole, (ends + 1) / whole
+
+
 def score_texts(docs: DataFrame, model_file: str, rounds: int = ROUNDS) -> DataFrame:
     """Score ``doc_id, text, held_out`` by models learnt from the rows that aren't held out.
 
-    Returns one row per ``doc_id`` with ``held_out``, ``n_tokens`` (words and
+    Returns, for each row, ``doc_id, held_out``, ``n_tokens`` (words and
     the end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (log10, smoothed word unigrams) and ``score`` (log10, the
-    lattice). Null texts count as empty. Rows that share an id count as parts
-    of one document. Rare words are matched by 64-bit hash.
+    lattice). Null texts count as empty. Rows are scored one by one, whatever their ids.
+    Rare words are matched by 64-bit hash.
     """
-    docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     counts = checkpointed(count_words(docs))
     times = {n: F.sum(F.when(F.col("count") == n, 1)) for n in (1, 2)}
-    sums = counts.agg(F.sum("count"), F.sum(F.when(F.col("count") > 0, 1)), F.sum("everywhere"), times[1], times[2]).first()
-    tokens, types, everywhere, once, twice = (int(x or 0) for x in sums)
-    discount = (once + 1) / (once + 2 * twice + 2)
-    cut_share = (discount * types + 1) / (tokens + 1)
+    ends = F.sum(F.when(F.length("word") == 0, F.col("count")))
+    sums = counts.agg(F.sum("count"), F.sum(F.when(F.col("count") > 0, 1)), F.sum("everywhere"), times[1], times[2], ends).first()
+    tokens, types, everywhere, once, twice, ends = (int(x or 0) for x in sums)
+    discount, divisor, cut_share, end_share = token_shares(tokens, types - (ends > 0), ends, once, twice)
     pieces = fit_pieces(counts, load_pieces(model_file), rounds)
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
@@ -279,8 +292,8 @@ def score_texts(docs: DataFrame, model_file: str, rounds: int = ROUNDS) -> DataF
         for frame in frames:
             words, seen = list(map(bytes, frame["word"])), frame["count"].to_numpy(float)
             cut = np.log(cut_share) + word_log_probabilities(words, shared.value)
-            whole = np.log(np.maximum(seen - discount, 1e-300) / (tokens + 1))
-            scores = np.logaddexp(whole, cut)
+            whole = np.log(np.maximum(seen - discount, 1e-300) / divisor)
+            scores = np.where([word == END for word in words], np.log(end_share), np.logaddexp(whole, cut))
             base = np.log10((seen + 0.1) / (tokens + 0.1 * (types + 1)))
             yield frame.assign(known=(seen > 0).astype(float), base=base, score=scores / np.log(10))
 
@@ -292,30 +305,32 @@ def score_texts(docs: DataFrame, model_file: str, rounds: int = ROUNDS) -> DataF
 
     def score(frames):
         """One row of sums per text over its frequent words, and one per text and rarer word, to be joined."""
+        names = ["row", "doc_id", "key", "times", "held_out", "n_tokens", "known", "base", "score"]
         index, weights = common.value
         for frame in frames:
             sums, rare = [], []
-            for doc_id, text, out in frame[["doc_id", "text", "held_out"]].itertuples(index=False, name=None):
+            for row, doc_id, text, out in frame[["row", "doc_id", "text", "held_out"]].itertuples(index=False, name=None):
                 words = lower_words(text)
                 words.append(END)
                 found = list(map(index.get, words))
                 at = np.array([i for i in found if i is not None], np.int64)
-                sums.append((doc_id, xxhash.xxh64_intdigest(str(doc_id)) - 2**63, 0.0, out, len(words), *weights[at].sum(axis=0)))
+                sums.append((row, doc_id, xxhash.xxh64_intdigest(str(row)) - 2**63, 0.0, out, len(words), *weights[at].sum(axis=0)))
                 if len(at) < len(words):
                     for word, n in Counter(w for w, i in zip(words, found) if i is None).items():
-                        rare.append((doc_id, xxhash.xxh64_intdigest(word, 42), n))
-            yield pd.DataFrame(sums, columns=["doc_id", "key", "times", "held_out", "n_tokens", "known", "base", "score"])
+                        rare.append((row, xxhash.xxh64_intdigest(word, 42), n))
+            yield pd.DataFrame(sums, columns=names)
             for at in range(0, len(rare), 100_000):
-                part = pd.DataFrame(rare[at : at + 100_000], columns=["doc_id", "key", "times"])
+                part = pd.DataFrame(rare[at : at + 100_000], columns=["row", "key", "times"])
                 part["key"] = part["key"].to_numpy(np.uint64).view(np.int64)
-                yield part.reindex(columns=["doc_id", "key", "times", "held_out", "n_tokens", "known", "base", "score"]).astype({"held_out": object})
+                yield part.reindex(columns=names).astype({"doc_id": object, "held_out": object})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.mapInPandas(score, f"doc_id {kind}, key long, times double, held_out boolean, n_tokens long, known double, base double, score double")
+    keyed = docs.withColumn("row", F.monotonically_increasing_id())
+    parts = keyed.mapInPandas(score, "row long, doc_id string, key long, times double, held_out boolean, n_tokens long, known double, base double, score double")
     rarer = weighed.where(~frequent).select(F.xxhash64("word").alias("key"), *(F.col(c).alias(f"rare_{c}") for c in ("known", "base", "score")))
     joined = parts.join(rarer, "key", "left")
     total = {c: F.sum(F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)) + F.col("times") * F.coalesce(f"rare_{c}", F.lit(0.0))) for c in ("known", "base", "score")}
-    return joined.groupBy("doc_id").agg(
+    scored = joined.groupBy("row").agg(
+        F.max("doc_id").cast(kind).alias("doc_id"),
         F.max("held_out").alias("held_out"),
         F.sum("n_tokens").alias("n_tokens"),
         F.round(total["known"]).cast("long").alias("n_known"),
@@ -323,6 +338,7 @@ def score_texts(docs: DataFrame, model_file: str, rounds: int = ROUNDS) -> DataF
         total["base"].alias("base_score"),
         total["score"].alias("score"),
     )
+    return scored.drop("row")
 
 
 def document_log_probability(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ from gaugeflow.llm.common import documents, kept_in_worker, open_filesystem, sha
 # Words of at least this share of some task's words can enter the lexicon, of which the most frequent stay.
 LEAST_SHARE = 1 / 50_000
 LEXICON_WORDS = 50_000
-_WORDS_HELD = 500_000
+_WORDS_HELD = 100_000
 _TEXTS_AT_ONCE = 500
 _COUNTED_AT_ONCE = 5_000_000
 # Characters that Python's split takes for white space and the tokenizer doesn't.
@@ -286,23 +286,30 @@ def _load_encoder(lexicon_file: str, tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json, lexicon)
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, decoded: bool = False) -> DataFrame:
     """Add ``token_ids``: each whole text's ids as packed little-endian unsigned 32-bit integers.
 
-    Null and empty texts have no ids. A column of that name is replaced.
+    With ``decoded``, also add the text that the ids stand for, by the same
+    worker. Null and empty texts have no ids and an empty text. Columns of
+    these names are replaced.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     lexicon = publish_lexicon(docs, tokenizer_json)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = kept_in_worker(lexicon, lambda: _load_encoder(lexicon, shared.value))
+    def coders() -> tuple[TextEncoder, TextDecoder | None]:
+        return _load_encoder(lexicon, shared.value), TextDecoder(shared.value) if decoded else None
+
+    @F.pandas_udf("token_ids binary, decoded string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        encoder, decoder = kept_in_worker(f"{lexicon} {decoded}", coders)
         parts = (encoder.encode(texts[at : at + _TEXTS_AT_ONCE].tolist()) for at in range(0, len(texts), _TEXTS_AT_ONCE))
-        return pd.Series([ids for part in parts for ids in part], dtype=object)
+        ids = [found for part in parts for found in part]
+        return pd.DataFrame({"token_ids": ids, "decoded": [decoder.decode(found or b"") if decoder else None for found in ids]}, dtype=object)
 
-    return docs.withColumn("token_ids", encode("text"))
+    found = docs.withColumn("_found", encode("text")).withColumn("token_ids", F.col("_found.token_ids"))
+    return (found.withColumn("decoded", F.col("_found.decoded")) if decoded else found).drop("_found")
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -322,7 +329,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; digests stand for the ids and the decoded texts."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    both = decode_texts(encode_texts(documents(spark, tables_dir).select("doc_id", "text"), file), file)
+    both = encode_texts(documents(spark, tables_dir).select("doc_id", "text"), file, decoded=True)
     return both.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -40,6 +40,11 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @property
+    def has_features(self) -> bool:
+        """False where there was nothing to tell toxic texts from clean ones by."""
+        return bool(self.buckets.any())
+
 
 def gram_buckets(text: str | None) -> list[np.ndarray]:
     """Hash buckets of all n-grams of a text, lower-cased, with a space at both ends, in pieces of bounded size."""
@@ -89,7 +94,7 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, features:
     rows = labelled.where("label in (0, 1)").select("text", "label", F.xxhash64("doc_id").alias("order"))
     share = min(1.0, 1.05 * sample_rows / max(1, labelled.where("label in (0, 1)").count()))
     if share < 1:
-        rows = rows.where(F.pmod("order", F.lit(1_000_000)) < int(share * 1_000_000))
+        rows = rows.where(F.col("order") < F.lit(int(share * 2**64) - 2**63))
     sample = checkpointed(rows.repartition(COUNTING_TASKS, "order").select("text", "label"))
 
     sizes = {x["label"]: x["count"] for x in sample.groupBy("label").count().collect()}
@@ -134,12 +139,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts have no features and score by the intercept. Columns
     of the input named like the added ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Plain arrays, so that workers need not have this package.
+    shared, intercept = docs.sparkSession.sparkContext.broadcast((model.buckets, model.weights)), model.intercept
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        m = shared.value
-        sums = np.array([m.weights[_distinct(text, m.buckets)].sum() for text in texts]) + m.intercept
+        buckets, weights = shared.value
+        sums = np.array([weights[_distinct(text, buckets)].sum() for text in texts]) + intercept
         return pd.Series(1 / (1 + np.exp(-np.clip(sums, -700, 700))))
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -234,3 +234,22 @@ def test_top_inner_products_match_brute_force(spark):
         expected += [(int(ids[q]), rank, int(ids[i]), int(scores[i])) for rank, i in enumerate(best, 1)]
     assert found == sorted(expected)
     assert metric_tree.top_inner_products(points.where("false"), points, 5).count() == 0
+
+
+def test_token_probabilities_add_up_to_one():
+    # Made-up counts of words; 4 texts ended.
+    counts = [1, 1, 2, 2, 9]
+    discount, divisor, lattice, end = lattice_lm.token_shares(sum(counts) + 4, len(counts), 4, counts.count(1), counts.count(2))
+    assert sum((n - discount) / divisor for n in counts) + lattice + end == pytest.approx(1)
+
+
+def test_the_end_of_a_text_goes_by_its_count_and_rows_are_scored_alone(spark):
+    rows = [(7, "a b c"), (7, ""), (None, None), (2**60 + 1, "a b c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("held_out", F.lit(False))
+    found = lattice_lm.score_texts(docs, os.environ["TOKENIZER_DIR"] + "/piece_bpe_32k.model").collect()
+    assert sorted((row["doc_id"] or 0, row["n_tokens"]) for row in found) == [(0, 1), (7, 1), (7, 4), (2**60 + 1, 4)]
+    assert {round(row["score"], 9) for row in found if row["n_tokens"] == 1} == {round(math.log10(5 / 12), 9)}
+
+
+def test_a_model_without_examples_has_no_features(spark, docs):
+    assert not toxicity.fit_toxicity(docs.select("doc_id", "text", F.lit(1).alias("label"))).has_features

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -29,3 +31,10 @@ def test_each_row_gets_its_own_copies(spark):
     assert Counter(x["source"] for x in mixed) == {"a": 20, "b": 40, "c": 60}
     copies = Counter((x["doc_id"], x["text"]) for x in mixed)
     assert max(copies.values()) <= 2 and {i for i, _ in copies} == {None, 7}
+
+
+@pytest.mark.parametrize("labels", [[], [(1, 1)]])
+def test_labels_that_tell_nothing_reject_nothing(spark, tmp_path, labels):
+    docs = table(spark, [(1, PROSE, "a"), (2, None, "a"), (None, "", "b")])
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
