@@ -30,10 +30,14 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the classifier, fitted on the ``labels`` table, doesn't take for toxic, with new row keys."""
+    """Documents that the classifier, fitted on the ``labels`` table, doesn't take for toxic, with new row keys.
+
+    All stay if the labels don't tell toxic texts from clean ones.
+    """
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     model = fit_toxicity(labelled_documents(docs, labels))
-    return score_toxicity(docs, model).where("predicted = 0").select(*COLUMNS, F.monotonically_increasing_id().alias("row_key"))
+    kept = score_toxicity(docs, model).where("predicted = 0") if model.has_features else docs
+    return kept.select(*COLUMNS, F.monotonically_increasing_id().alias("row_key"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
