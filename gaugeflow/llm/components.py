@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.common import written
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Equal for equal sets of distinct edges."""
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each larger node ``a`` has one edge only, to a ``b`` that has no smaller neighbour itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return nodes.where((F.col("down") > 1) | ((F.col("down") == 1) & (F.col("up") == 1))).isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,18 +25,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregated before the shuffle, and no neighbourhood is gathered in one row.
     """
     edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
-    digest = _digest(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         large = written(large)
         small_least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(small_least, "a").select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
-        after = written(small.where("a != b").distinct())
-        before, digest = digest, _digest(after)
-        edges = after
-        if digest == before:
-            break
+        edges = written(small.where("a != b").distinct())
     roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
