@@ -239,12 +239,13 @@ def fit_pieces(counts: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Piece
     trained = counts.where((F.col("count") > 0) & (F.length("word") > 0)).select("word")
     shape = pieces.log_weights.shape
     for _ in range(rounds):
-        shared = counts.sparkSession.sparkContext.broadcast(pieces)
+        # Plain arrays, so that workers need not have this package.
+        shared = counts.sparkSession.sparkContext.broadcast((pieces.keys, pieces.log_weights, pieces.longest))
 
         def expect(frames, shared=shared):
-            expected = np.zeros(shape)
+            expected, known = np.zeros(shape), Pieces(*shared.value)
             for frame in frames:
-                expected += expected_counts(list(map(bytes, frame["word"])), shared.value)
+                expected += expected_counts(list(map(bytes, frame["word"])), known)
             flat = expected.ravel()
             used = np.flatnonzero(flat > 0)
             yield pd.DataFrame({"piece": used, "expected": flat[used]})
@@ -286,12 +287,13 @@ def score_texts(docs: DataFrame, model_file: str, rounds: int = ROUNDS) -> DataF
     tokens, types, everywhere, once, twice, ends = (int(x or 0) for x in sums)
     discount, divisor, cut_share, end_share = token_shares(tokens, types - (ends > 0), ends, once, twice)
     pieces = fit_pieces(counts, load_pieces(model_file), rounds)
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+    shared = docs.sparkSession.sparkContext.broadcast((pieces.keys, pieces.log_weights, pieces.longest))
 
     def weigh(frames):
+        known = Pieces(*shared.value)
         for frame in frames:
             words, seen = list(map(bytes, frame["word"])), frame["count"].to_numpy(float)
-            cut = np.log(cut_share) + word_log_probabilities(words, shared.value)
+            cut = np.log(cut_share) + word_log_probabilities(words, known)
             whole = np.log(np.maximum(seen - discount, 1e-300) / divisor)
             scores = np.where([word == END for word in words], np.log(end_share), np.logaddexp(whole, cut))
             base = np.log10((seen + 0.1) / (tokens + 0.1 * (types + 1)))
