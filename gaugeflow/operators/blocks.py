@@ -4,7 +4,8 @@ Running aggregates in arrival order are prefix scans. A scan partitioned by
 sensor alone sends a hot sensor (a tenth or a third of all rows) to a single
 task. Cutting the order column into blocks lets every ``(key, block)`` group
 be scanned in its own task; the blocks are then stitched together with a
-small per-block carry (see ``running``).
+small per-block carry (see ``running``). Only keys with more rows than a block
+are cut (``split_large_keys``); all others stay whole and need no carry.
 
 Block boundaries are approximate quantiles of the order column, so every block
 holds about ``rows_per_block`` rows whatever the density of the column. They
@@ -15,17 +16,22 @@ are computed once, on the driver, as a list whose length is bounded by
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.session import materialize_small
+
 # Rows per block. A block is scanned in one task, so it must fit comfortably in
 # a task's memory even when a single key owns a third of it.
 DEFAULT_ROWS_PER_BLOCK = 4_000_000
 
 BLOCK = "_block"
+# Block of the keys that aren't cut.
+WHOLE = -1
 
 
 # Session setting that overrides DEFAULT_ROWS_PER_BLOCK for every scan.
@@ -108,3 +114,31 @@ def assign_blocks(
     ).transform(df.withColumn(tmp_in, order.cast("double")))
     block = F.when(F.col(tmp_in).isNull(), F.lit(last)).otherwise(F.col(tmp_out))
     return bucketed.withColumn(block_col, block.cast("long")).drop(tmp_in, tmp_out)
+
+
+def split_large_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    rows_per_block: int | None = None,
+    plan: BlockPlan | None = None,
+    rows_per_key: int | None = None,
+) -> DataFrame | None:
+    """Add the block of each row, where only keys with more rows than a block are cut; None if there are none.
+
+    Rows of other keys, and of null keys, are in the block ``WHOLE``.
+    ``rows_per_key`` is a bound on a key's rows, where one is known. There are
+    at most ``rows / rows_per_block`` large keys, so their list can go to all tasks.
+    """
+    limit = resolve_rows_per_block(df, rows_per_block)
+    if rows_per_key is not None and rows_per_key <= limit:
+        return None
+    if plan.single if plan is not None else df.count() <= limit:
+        return None
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
+    large = materialize_small(counts.where(F.col("_key_rows") > limit).select(*keys, F.lit(True).alias("_large")))
+    if large.isEmpty():
+        return None
+    cut = assign_blocks(df, order, plan or plan_blocks(df, order, rows_per_block))
+    marked = cut.join(F.broadcast(large), on=list(keys), how="left")
+    return marked.withColumn(BLOCK, F.when(F.col("_large"), F.col(BLOCK)).otherwise(F.lit(WHOLE))).drop("_large")

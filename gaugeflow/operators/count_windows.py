@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.blocks import BlockPlan, plan_blocks
+from gaugeflow.operators.blocks import BlockPlan
 from gaugeflow.operators.readings import READING_COLUMNS, fan_out
 from gaugeflow.operators.running import Running, running_scan
 
@@ -71,16 +71,15 @@ def count_window_trace(
     incomplete groups alike. ``acc_ts`` is the group's first timestamp and
     ``acc_value`` the sum of the group's earlier non-null values.
     """
-    data = readings.select(*READING_COLUMNS)
-    if plan is None:
-        plan = plan_blocks(data, F.col("seq"), rows_per_block)
-    grouped = with_groups(data, n, plan=plan)
+    grouped = with_groups(readings.select(*READING_COLUMNS), n, rows_per_block=rows_per_block, plan=plan)
     folded = running_scan(
         grouped,
         ["sensor", "group_no"],
         ["seq"],
         [Running("acc_ts", "first", "ts"), Running("acc_value", "sum", "value", inclusive=False)],
+        rows_per_block=rows_per_block,
         plan=plan,
+        rows_per_key=n,
     )
     return folded.where(F.col("pos") > 0).select(
         "seq",

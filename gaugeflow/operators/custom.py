@@ -6,8 +6,8 @@ stay inside Spark's generated code. Opaque Python runs through Arrow batches
 JVM boundary.
 
 Folds (``reduce_rows``) and user aggregates (``aggregate_rows``) keep arrival
-order and never hand an unbounded group to one Python call: rows are folded
-per ``(key, window, block)`` with blocks of arrival order, and the block
+order and never hand an unbounded group to one Python call: groups with more
+rows than a block are folded per block of arrival order, and the block
 partials are folded again in block order. This equals a single left fold in
 arrival order whenever the reduce function (or the aggregate's merge) is
 associative; it need not be commutative. All the project's reducers (running
@@ -36,7 +36,7 @@ from gaugeflow.functions.exchange import (
     masked_columns,
 )
 from gaugeflow.functions.windows import tumbling_start
-from gaugeflow.operators.blocks import BLOCK, assign_blocks, plan_blocks
+from gaugeflow.operators.blocks import BLOCK, split_large_keys
 
 Row = tuple
 ReduceFn = Callable[[Row, Row], Row]
@@ -199,14 +199,16 @@ def reduce_rows(
     if mode == "time":
         data = df.withColumn("window_start", tumbling_start(F.col("ts"), window).cast("long"))
         return _fold_groups(data, fn, [*keys, "window_start"], order, fields, out_fields)
-    plan = plan_blocks(df, F.col(order), rows_per_block)
     if mode == "count":
         from gaugeflow.operators.count_windows import with_groups
 
-        grouped = with_groups(df, n, keys=tuple(keys), order=(order,), plan=plan).drop("pos")
+        grouped = with_groups(df, n, keys=tuple(keys), order=(order,), rows_per_block=rows_per_block).drop("pos")
         return _fold_groups(grouped, fn, [*keys, "group_no"], order, fields, out_fields, complete=n)
     if mode == "running":
-        return _running_fold(assign_blocks(df, F.col(order), plan), fn, keys, order, fields, out_fields)
+        data = split_large_keys(df, keys, F.col(order), rows_per_block)
+        if data is None:
+            return _fold_whole_keys(df, fn, keys, order, fields, out_fields)
+        return _running_fold(data, fn, keys, order, fields, out_fields)
     raise ValueError(f"unknown fold mode {mode!r}")
 
 
@@ -246,6 +248,18 @@ def _fold_groups(data, fn, groups, order, fields, out_fields, complete: int | No
     return _values_out(folded, groups, fields)
 
 
+def _fold_whole_keys(data, fn, keys, order, fields, out_fields) -> DataFrame:
+    """The fold up to each row, for keys that one task can read."""
+    folded = _scan_sorted(
+        data, keys, [order], [order, *fields], T.StructType([*_field_schema(data, [order]), *out_fields]),
+        start=lambda k, row: row[1:],
+        step=lambda acc, row: fn(acc, row[1:]),
+        finish=lambda k, acc: None,
+        per_row=lambda acc, row: [row[0], *acc],
+    )
+    return _values_out(folded, [order], fields)
+
+
 def _running_fold(data, fn, keys, order, fields, out_fields) -> DataFrame:
     """Block totals, an exclusive prefix of them per key, then a seeded scan per block."""
     key_fields = _field_schema(data, keys)
@@ -340,9 +354,9 @@ def aggregate_rows(
 ) -> DataFrame:
     """Apply ``agg`` per group (Columns may be window expressions), rows added in ``order``.
 
-    Each ``(group, block)`` builds an accumulator with ``create`` and ``add``;
-    accumulators are combined with ``merge`` in block order; ``result`` gives
-    the output row. Output: the group columns (Column groups named ``_g<i>``)
+    A group builds an accumulator with ``create`` and ``add``; ``result`` gives
+    the output row. Groups with more rows than a block build one for each block
+    and combine them with ``merge`` in block order. Output: the group columns (Column groups named ``_g<i>``)
     plus ``result_schema``.
     """
     named = []
@@ -354,18 +368,24 @@ def aggregate_rows(
             named.append(name)
         else:
             named.append(g)
-    plan = plan_blocks(data, F.col(order), rows_per_block)
-    data = assign_blocks(data, F.col(order), plan)
     key_fields = _field_schema(data, named)
+    out_schema = T.StructType([*key_fields, *agg.result_schema.fields])
+    split = split_large_keys(data, named, F.col(order), rows_per_block)
+    if split is None:
+        return _scan_sorted(
+            data, named, [order], fields, out_schema,
+            start=lambda k, row: agg.add(agg.create(), row),
+            step=agg.add,
+            finish=lambda k, acc: [*k, *agg.result(acc)],
+        )
     acc_names = agg.acc_schema.names
     partial_schema = T.StructType([*key_fields, T.StructField(BLOCK, T.LongType()), *agg.acc_schema.fields])
     partials = _scan_sorted(
-        data, [*named, BLOCK], [order], fields, partial_schema,
+        split, [*named, BLOCK], [order], fields, partial_schema,
         start=lambda k, row: agg.add(agg.create(), row),
         step=agg.add,
         finish=lambda k, acc: [*k, *acc],
     )
-    out_schema = T.StructType([*key_fields, *agg.result_schema.fields])
     return _scan_sorted(
         partials, named, [BLOCK], acc_names, out_schema,
         start=lambda k, row: row,

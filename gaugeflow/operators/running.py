@@ -5,17 +5,22 @@ key that come before it (or up to and including it) in ``order``. It is the
 engine behind running sums, minima and maxima, count-window ranks, line
 numbering and the global watermark.
 
-Plan, for keys K and order O:
+Keys with no more rows than a block are scanned whole, by one window over the
+key. If larger ones exist, the plan for keys K and order O is:
 
-1. Cut O into row-balanced blocks (``blocks.plan_blocks``).
+1. Cut O into row-balanced blocks (``blocks.plan_blocks``), for the rows of
+   large keys only (``blocks.split_large_keys``).
 2. Scan each ``(K, block)`` group with a window: one task per group, so a hot
    key is spread over as many tasks as it has blocks.
-3. Reduce each group to one row of totals (partial aggregation map-side), and
-   scan those totals per key over blocks to get the carry into each block.
+3. Reduce each group of a large key to one row of totals (partial aggregation
+   map-side), and scan those totals per key over blocks to get the carry into
+   each block.
 4. Join the carry back on ``(K, block)`` and combine it with the local values.
    The large side is already partitioned on ``(K, block)`` by step 2, so only
    the small carry table moves.
 
+Without keys, as for the watermark, the whole order is one large key.
+
 All aggregates are monoids (sum, count, min, max, first), so the result is
 exact. Min and max follow Spark's ordering, where NaN is greater than every
 number; sums propagate NaN and infinities; nulls are skipped as in SQL.
@@ -29,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.blocks import BLOCK, BlockPlan, assign_blocks, plan_blocks
+from gaugeflow.operators.blocks import BLOCK, WHOLE, BlockPlan, assign_blocks, plan_blocks, split_large_keys
 
 KINDS = ("sum", "count", "min", "max", "first")
 
@@ -115,28 +120,36 @@ def running_scan(
     rows_per_block: int | None = None,
     plan: BlockPlan | None = None,
     init: DataFrame | None = None,
+    rows_per_key: int | None = None,
 ) -> DataFrame:
     """Add one column per ``aggs`` entry holding its running value on each row.
 
-    ``keys`` must not be null (rows with null keys would not find their carry).
-    ``order`` should identify rows uniquely within a key; its first column
-    defines the blocks. ``plan`` may be passed to reuse cut points.
+    Rows with a null key are scanned together, in one task, and start from no
+    state. ``order`` should identify rows uniquely within a key; its first
+    column defines the blocks. ``plan`` may be passed to reuse cut points, and
+    ``rows_per_key`` where no key can have more rows than that.
 
     ``init``, when given, is the state each key starts from: one row per key
     with the key columns, one column per aggregate (named as the aggregate) and
-    ``_rows``, the number of rows it summarises. It is folded into the small
-    carry table, never joined to the large side on the key alone, so a hot key
-    costs nothing extra. Stream jobs pass the state of earlier micro-batches;
+    ``_rows``, the number of rows it summarises. For large keys it is folded into
+    the small carry table, never joined to their rows on the key alone. Stream jobs pass the state of earlier micro-batches;
     line numbering passes each file's offset.
     """
     if not order:
         raise ValueError("running_scan needs at least one order column")
     keys, order = list(keys), list(order)
     block_on = F.col(order[0])
-    if plan is None:
-        plan = plan_blocks(df, block_on, rows_per_block)
-    data = assign_blocks(df, block_on, plan)
-    part = [*keys, BLOCK]
+    if keys:
+        data = split_large_keys(df, keys, block_on, rows_per_block, plan, rows_per_key)
+        whole = data is None
+    else:
+        if plan is None:
+            plan = plan_blocks(df, block_on, rows_per_block)
+        data = assign_blocks(df, block_on, plan)
+        whole = plan.single and init is None
+    if data is None:
+        data = df
+    part = [*keys, BLOCK] if BLOCK in data.columns else keys
     order_cols = [F.col(o).asc_nulls_last() for o in order]
     base = Window.partitionBy(*part).orderBy(*order_cols)
     w_in = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -145,12 +158,17 @@ def running_scan(
     local = data.select(
         "*", *[_local(a, w_in if a.inclusive else w_ex).alias(f"_l_{a.name}") for a in aggs]
     )
-    if plan.single and init is None:
+    if whole and init is None:
         return local.select(
             *[c for c in df.columns], *[F.col(f"_l_{a.name}").alias(a.name) for a in aggs]
         )
+    if whole:
+        start = init.select(*keys, *[F.col(a.name).alias(f"_c_{a.name}") for a in aggs], F.col("_rows").alias("_c_rows"))
+        return _with_carry(df, local, start, part, aggs)
 
-    totals = data.groupBy(*part).agg(
+    # Without earlier state, keys that are whole have nothing to carry.
+    carried = data if init is not None else data.where(F.col(BLOCK) != WHOLE)
+    totals = carried.groupBy(*part).agg(
         *[_total(a, order).alias(f"_t_{a.name}") for a in aggs],
         F.count(F.lit(1)).alias("_t_rows"),
     )
@@ -184,7 +202,12 @@ def running_scan(
             ],
             (F.coalesce(F.col("_i_rows"), F.lit(0)) + F.coalesce(F.col("_c_rows"), F.lit(0))).alias("_c_rows"),
         )
-    joined = local.join(carry, on=part, how="left")
+    return _with_carry(df, local, carry, part, aggs)
+
+
+def _with_carry(df: DataFrame, local: DataFrame, carry: DataFrame, part: Sequence[str], aggs: Sequence[Running]) -> DataFrame:
+    """The columns of ``df`` and each aggregate, its local value combined with what came before the part."""
+    joined = local.join(carry, on=list(part), how="left")
     return joined.select(
         *[joined[c] for c in df.columns],
         *[

@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.formatting import csv_line, number_text, reading_line
 from gaugeflow.functions.windows import tumbling_start
 from gaugeflow.operators import classifier, count_windows, event_time, forecast, lines, readings
+from gaugeflow.operators.blocks import BlockPlan
+from gaugeflow.session import written_once
 from gaugeflow.sources import tables, text, writers
 
 
@@ -44,11 +46,6 @@ def _preview(spark: SparkSession, tables_dir: str, n: int) -> None:
         writers.print_preview(lines.first_lines(all_lines, files, n), n)
 
 
-def _positions(spark: SparkSession, tables_dir: str):
-    """Block cuts of the arrival positions, from the line count alone."""
-    return lines.position_plan(_inputs(spark, tables_dir)[0])
-
-
 def _parsed(spark: SparkSession, tables_dir: str, output_dir: str | None, numbered: bool) -> DataFrame:
     """Well-formed lines as readings; writes the quarantine when there is an output."""
     all_lines, files = _inputs(spark, tables_dir)
@@ -62,6 +59,16 @@ def _parsed(spark: SparkSession, tables_dir: str, output_dir: str | None, number
     return typed
 
 
+def _numbered(spark: SparkSession, tables_dir: str, output_dir: str | None) -> tuple[DataFrame, BlockPlan]:
+    """Well-formed lines as readings with their arrival positions, and the block cuts of these.
+
+    Scans over several blocks read their input more than once, so the readings are then written first.
+    """
+    typed = _parsed(spark, tables_dir, output_dir, numbered=True)
+    plan = lines.position_plan(_inputs(spark, tables_dir)[0])
+    return (typed if plan.single else written_once(typed, "numbered-readings")), plan
+
+
 def copy_lines_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
     """Every landed line, byte for byte, written as plain text."""
     all_lines, _ = _inputs(spark, tables_dir)
@@ -96,8 +103,8 @@ def fan_out_job(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 
 def running_sum_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
     """Running sum per sensor in arrival order, each row with its own timestamp."""
-    typed = _parsed(spark, tables_dir, output_dir, numbered=True)
-    out = readings.running_sum(typed, plan=_positions(spark, tables_dir)).select("line_id", "ts", "sensor", "value")
+    typed, plan = _numbered(spark, tables_dir, output_dir)
+    out = readings.running_sum(typed, plan=plan).select("line_id", "ts", "sensor", "value")
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
         _preview(spark, tables_dir, preview)
@@ -110,8 +117,8 @@ def running_stats_job(spark: SparkSession, tables_dir: str, output_dir: str | No
     The stats are computed once and kept (memory, spilling to disk) while the
     three outputs are written from them.
     """
-    typed = _parsed(spark, tables_dir, output_dir, numbered=True)
-    stats = readings.running_stats(typed, plan=_positions(spark, tables_dir)).select(
+    typed, plan = _numbered(spark, tables_dir, output_dir)
+    stats = readings.running_stats(typed, plan=plan).select(
         "line_id", "sensor", "first_ts", "min_value", "max_value", "sum_value"
     )
     if output_dir:
@@ -133,8 +140,8 @@ def count_window_job(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20, n: int = 3
 ) -> DataFrame:
     """Sums of consecutive groups of ``n`` readings per sensor, with the fold trace."""
-    typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "ts", "sensor", "value")
-    plan = _positions(spark, tables_dir)
+    typed, plan = _numbered(spark, tables_dir, output_dir)
+    typed = typed.select("seq", "line_id", "ts", "sensor", "value")
     out = count_windows.count_window_sums(typed, n, plan=plan)
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
@@ -155,8 +162,8 @@ def tumbling_min_job(
 
     Every window still open when the input ends is emitted.
     """
-    typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "ts", "sensor", "value")
-    marked = event_time.with_watermark(typed, delay, window, plan=_positions(spark, tables_dir))
+    typed, plan = _numbered(spark, tables_dir, output_dir)
+    marked = event_time.with_watermark(typed.select("seq", "line_id", "ts", "sensor", "value"), delay, window, plan=plan)
     out = event_time.tumbling_min(marked.where(~F.col("late")), window, carry=("line_id",)).select(
         "sensor", "window_start", "line_id", "ts", "value"
     )

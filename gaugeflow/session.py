@@ -73,3 +73,14 @@ def materialize_small(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Write a large derived table as Parquet under the shared checkpoint folder and read it back.
+
+    For tables that several passes read: each pass then reads only the columns
+    it needs, and neither it nor a lost executor computes the table again.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

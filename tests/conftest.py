@@ -52,7 +52,7 @@ def odd() -> str:
 
 @pytest.fixture()
 def small_blocks(spark):
-    """Force several blocks per scan so the carry between blocks is exercised."""
-    spark.conf.set("gaugeflow.rowsPerBlock", "700")
+    """Blocks so small that busy sensors and files are cut and others aren't, so the carry between blocks is exercised."""
+    spark.conf.set("gaugeflow.rowsPerBlock", "100")
     yield
     spark.conf.unset("gaugeflow.rowsPerBlock")

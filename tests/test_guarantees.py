@@ -15,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import classifier, readings
+from gaugeflow.operators.blocks import split_large_keys
+from gaugeflow.operators.running import Running, running_scan
 from gaugeflow.plans import jobs
 from gaugeflow.plans import queries as q
 from gaugeflow.sources import tables
@@ -167,3 +169,28 @@ def test_running_scan_splits_sensors_by_block(spark, odd, small_blocks):
     # Readings are shuffled by (sensor, block), never gathered into one partition.
     assert re.search(r"Exchange hashpartitioning\(sensor#\d+, _block#\d+", plan)
     assert "SinglePartition" not in plan
+
+
+def test_only_sensors_larger_than_a_block_are_cut(spark):
+    # Made-up readings: one busy sensor among many quiet ones, and one without a name.
+    names = ["busy" if i % 2 else f"quiet{i % 40}" for i in range(400)] + [None] * 3
+    table = spark.createDataFrame(list(enumerate(names)), "seq long, sensor string")
+    cut = split_large_keys(table, ["sensor"], F.col("seq"), rows_per_block=50)
+    blocks = {r["sensor"]: r["n"] for r in cut.groupBy("sensor").agg(F.countDistinct("_block").alias("n")).collect()}
+    assert blocks.pop("busy") >= 4
+    assert set(blocks.values()) == {1} and None in blocks
+    assert split_large_keys(table, ["sensor"], F.col("seq"), rows_per_block=200) is None
+
+
+@pytest.mark.parametrize("rows_per_block", [1, 20, 1000])
+def test_running_scan_goes_on_from_earlier_state(spark, rows_per_block):
+    rows = [(i, "busy" if i % 3 else f"s{i % 5}", float(i % 7) if i % 11 else None) for i in range(120)]
+    table = spark.createDataFrame(rows, "seq long, sensor string, value double")
+    start = spark.createDataFrame([("busy", 100.0, 4), ("s0", None, 2), ("unseen", 1.0, 1)], "sensor string, total double, _rows long")
+    scanned = running_scan(table, ["sensor"], ["seq"], [Running("total", "sum", "value")], rows_per_block, init=start)
+    totals, want = {"busy": 100.0}, {}
+    for seq, sensor, value in rows:
+        if value is not None:
+            totals[sensor] = totals.get(sensor, 0.0) + value
+        want[seq] = totals.get(sensor)
+    assert {r["seq"]: r["total"] for r in scanned.collect()} == want
