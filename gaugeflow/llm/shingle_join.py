@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.common import documents, lower_words, shingle_hashes, written
+from gaugeflow.llm.common import documents, lower_words, shingle_hashes, small_batches, written
 from gaugeflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -199,7 +199,8 @@ def _sets_of(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
     places = docs.where("doc_id is not null").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << _FILTER_BITS)).alias("place"))
     found = places.mapInPandas(describe, "node long, size long, hashes binary, parity binary, long_parity binary")
-    return written(found)
+    with small_batches(docs.sparkSession):
+        return written(found)
 
 
 def _side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -241,7 +242,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     nodes = written(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct())
     compared = sets.join(nodes, "node", "left_semi")
     both = pairs.join(_side(compared, "a", "hashes"), "a").join(_side(compared, "b", "hashes"), "b")
-    return written(both.mapInPandas(compare, "a long, b long"))
+    with small_batches(pairs.sparkSession):
+        return written(both.mapInPandas(compare, "a long, b long"))
 
 
 def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -410,7 +412,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     are linked with nothing. Rows with a null id are left out; rows that repeat
     an id are described each, and linked by any of their texts.
     """
-    described = written(shingle_sets(docs, width, percent))
+    with small_batches(docs.sparkSession):
+        described = written(shingle_sets(docs, width, percent))
     key = ["set_id", "n_shingles"]
     filled = described.where("n_shingles > 0")
     classes = filled.groupBy(*key).agg(F.min("doc_id").alias("node"), F.first("columns").alias("columns"))
