@@ -59,3 +59,15 @@ def _differing(pairs: DataFrame, lines: DataFrame, places: DataFrame) -> DataFra
     theirs = texts.join(pairs.select("first_file").distinct(), texts["file_name"] == F.col("first_file"), "left_semi")
     theirs = theirs.select(F.col("file_name").alias("first_file"), "place", F.col("line").alias("_line"))
     return ours.join(theirs, ["first_file", "place"]).where("line != _line").select("file_name").distinct()
+
+
+def merge_routes(typed_lines: DataFrame, readings: DataFrame) -> DataFrame:
+    """Every distinct reading of landed lines and log once: ``ts, sensor, value, n_lines, n_log``.
+
+    The counts say how often each route delivered it. Values are compared as
+    numbers: 0.0 is -0.0, and NaN is NaN; null is only null.
+    """
+    columns = ("ts", "sensor", "value")
+    by_line = typed_lines.select(*columns, F.lit(1).alias("line"), F.lit(0).alias("log"))
+    by_log = readings.select(*columns, F.lit(0).alias("line"), F.lit(1).alias("log"))
+    return by_line.unionByName(by_log).groupBy(*columns).agg(F.sum("line").alias("n_lines"), F.sum("log").alias("n_log"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.formatting import csv_line, number_text, reading_line
 from gaugeflow.functions.windows import tumbling_start
-from gaugeflow.operators import classifier, count_windows, event_time, forecast, lines, readings
+from gaugeflow.operators import archives, classifier, copies, count_windows, event_time, forecast, lines, readings, revisions
 from gaugeflow.operators.blocks import BlockPlan
 from gaugeflow.session import written_once
 from gaugeflow.sources import tables, text, writers
@@ -271,6 +271,48 @@ def daily_forecast_job(
     return out
 
 
+def merge_routes_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """One history of the readings in landed lines and log, as the table ``history`` beside the quarantine."""
+    typed = _parsed(spark, tables_dir, output_dir, numbered=False)
+    out = copies.merge_routes(typed, tables.readings(spark, tables_dir))
+    if output_dir:
+        writers.write_table(out, f"{output_dir}/history")
+        _preview(spark, tables_dir, preview)
+    return out
+
+
+def hourly_history_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
+    """Every version of the hourly figures per sensor, one for each hour of arrival that changed them.
+
+    With an output folder, the readings' loads are added to those that earlier
+    runs stored in ``loads``, and the versions of all loads replace ``versions``.
+    """
+    figures = revisions.load_figures(tables.readings(spark, tables_dir))
+    if not output_dir:
+        return revisions.versions(figures)
+    revisions.add_loads(figures, f"{output_dir}/loads")
+    stored = revisions.stored_loads(spark, f"{output_dir}/loads")
+    out = revisions.versions(figures if stored is None else stored)
+    writers.write_table(out, f"{output_dir}/versions")
+    return out
+
+
+def archive_files_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20, archive_bytes: int = archives.ARCHIVE_BYTES
+) -> DataFrame:
+    """Landed files packed into text files of about ``archive_bytes`` in ``archives``, with the table ``index`` of their places."""
+    all_lines, files = _inputs(spark, tables_dir)
+    placed = archives.archive_index(all_lines, files, archive_bytes)
+    out = placed.drop("position")
+    if output_dir:
+        placed = written_once(placed, "archive-index")
+        out = placed.drop("position")
+        archives.write_archives(all_lines, placed, f"{output_dir}/archives")
+        writers.write_table(out, f"{output_dir}/index")
+        _preview(spark, tables_dir, preview)
+    return out
+
+
 def preview_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, preview: int = 20) -> DataFrame:
     """Print the first ``preview`` landed lines in arrival order, untruncated."""
     all_lines, files = _inputs(spark, tables_dir)
@@ -335,6 +377,9 @@ JOBS = {
     "late-rows": late_rows_job,
     "text-rollup": text_rollup_job,
     "daily-forecast": daily_forecast_job,
+    "merge-routes": merge_routes_job,
+    "hourly-history": hourly_history_job,
+    "archive-files": archive_files_job,
     "filter-sensor": filter_sensor_job,
     "fan-out": fan_out_job,
     "running-sum": running_sum_job,
@@ -354,6 +399,7 @@ OPTIONS = {
     "size": (str, "sliding window length, such as '3 seconds'"),
     "slide": (str, "distance of sliding windows, such as '1 second'"),
     "cutoff": (int, "first epoch second to forecast"),
+    "archive_bytes": (int, "bytes after which an archive ends"),
 }
 
 

@@ -149,6 +149,11 @@ def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_time.late_rows(_readings(spark, tables_dir))
 
 
+def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many readings each watermark delay would lose."""
+    return event_time.delay_losses(_readings(spark, tables_dir))
+
+
 def tumbling_min_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-value reading per sensor and 3-second window, late rows kept."""
     return event_time.tumbling_min_row(_readings(spark, tables_dir))

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.operators import copies
+from gaugeflow.operators import archives, copies, revisions
 from gaugeflow.plans import jobs
 from tests.frames import assert_same_rows, duck
 from gaugeflow.plans.sql import read_sql
@@ -89,3 +89,50 @@ def test_files_with_clashing_digests_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(copies.F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
     found = {row["file_name"]: (row["first_file"], row["redelivered"]) for row in copies.redelivered_files(lines, files).collect()}
     assert found == {"a": ("a", False), "b": ("b", False), "c": ("a", True), "d": ("b", True), "e": ("e", False), "f": ("f", False)}
+
+
+def test_routes_merge_into_one_history(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        jobs.merge_routes_job(spark, odd, out, preview=0)
+    found = spark.read.parquet(f"{out}/history").fillna("none", "sensor")
+    as_text = F.coalesce(F.col("value").cast("string"), F.lit("none")).alias("value_text")
+    want = duck(odd).sql(f"SELECT *, value IS NULL AS missing, coalesce(value, 0) AS v FROM ({read_sql('readings_of_both_routes')})")
+    got = found.select("*", F.col("value").isNull().alias("missing"), F.coalesce("value", F.lit(0.0)).alias("v"))
+    # NaN equals no other key in Python, so these rows are compared by their counts alone.
+    numbers = "v = v AND NOT isnan(v)"
+    assert_same_rows(got.where(numbers).drop("value"), want.filter(numbers), ["ts", "sensor", "missing", "v"])
+    assert found.where("isnan(value)").count() == want.filter("isnan(v)").aggregate("count(*)").fetchall()[0][0] > 0
+    assert found.select("ts", "sensor", as_text).distinct().count() == found.count()
+    typed = jobs.ingest_job(spark, odd).count()
+    assert tuple(found.agg(F.sum("n_lines"), F.sum("n_log")).first()) == (typed, spark.read.parquet(f"{odd}/readings.parquet").count())
+
+
+def test_history_grows_by_loads_and_takes_repeated_ones(spark, odd, tmp_path):
+    readings = spark.read.parquet(f"{odd}/readings.parquet")
+    middle = readings.agg(F.date_trunc("hour", F.percentile_approx("arrival_time", 0.5))).first()[0]
+    out, parts = str(tmp_path / "out"), []
+    for name, part in (("early", F.col("arrival_time") < middle), ("late", F.col("arrival_time") >= middle)):
+        parts.append(str(tmp_path / name))
+        readings.where(part).write.parquet(f"{parts[-1]}/readings.parquet")
+    for tables in (parts[1], parts[0], parts[1]):
+        jobs.hourly_history_job(spark, tables, out)
+    history = spark.read.parquet(f"{out}/versions")
+    assert_same_rows(history, duck(odd).sql(read_sql("hourly_figures_by_load")), ["sensor", "window_start", "load"])
+    before = jobs.hourly_history_job(spark, parts[0]).where("superseded is null").drop("load", "superseded")
+    last = readings.where(F.col("arrival_time") < middle).agg(F.date_trunc("hour", F.max("arrival_time"))).first()[0]
+    assert_same_rows(revisions.known_after(history, last).drop("load", "superseded"), before.toArrow(), ["sensor", "window_start"])
+
+
+def test_landed_files_come_back_from_archives(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        index = jobs.archive_files_job(spark, odd, out, preview=0, archive_bytes=20_000)
+    assert index.select("archive").distinct().count() > 3
+    want = {}
+    for name, line in duck(odd).sql("SELECT file_name, line FROM sensor_lines ORDER BY file_name, line_no, line_id").fetchall():
+        want[name] = want.get(name, b"") + line.encode() + b"\n"
+    names = [row["file_name"] for row in index.collect()]
+    restored = archives.restore_files(spark, f"{out}/archives", spark.read.parquet(f"{out}/index"), names).collect()
+    assert {row["file_name"]: bytes(row["content"]) for row in restored} == {name: want.get(name, b"") for name in names}
+    assert len(restored) == len(names) and set(want) <= set(names)
