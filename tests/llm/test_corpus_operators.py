@@ -236,6 +236,28 @@ def test_top_inner_products_match_brute_force(spark):
     assert metric_tree.top_inner_products(points.where("false"), points, 5).count() == 0
 
 
+def test_tree_search_matches_brute_force_over_many_cells(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.integers(-3_000, 3_000, size=(12, 6))
+    data = np.concatenate([centres[rng.integers(0, 12, 1_500)] + rng.integers(-40, 40, size=(1_500, 6)), np.repeat(centres[:1], 700, axis=0)])
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(data)]
+    points = spark.createDataFrame(rows + rows[:40], "vec_id long, point array<double>").repartition(5)
+    found = metric_tree.top_inner_products(points, points.where("vec_id % 20 = 0"), 7, page_rows=32).collect()
+    expected = []
+    for q in range(0, len(data), 20):
+        scores = data @ data[q]
+        best = [i for i in np.lexsort((np.arange(len(data)), -scores)) if i != q][:7]
+        expected += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
+def test_scores_of_large_components_are_exact(spark):
+    vectors = spark.createDataFrame([(0, [4e7, 1.0]), (1, [4e7, 3.0]), (2, [4e7, 2.0])], "vec_id long, embedding array<double>")
+    points = metric_tree.usable_vectors(vectors)
+    found = metric_tree.top_inner_products(points, points.where("vec_id = 0"), 2).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 2_560_000_000**2 + 64 * 192), (0, 2, 2, 2_560_000_000**2 + 64 * 128)]
+
+
 def test_token_probabilities_add_up_to_one():
     # Made-up counts of words; 4 texts ended.
     counts = [1, 1, 2, 2, 9]
