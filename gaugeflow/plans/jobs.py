@@ -193,9 +193,10 @@ def sliding_mean_job(
     window; they are written to ``unlanded``.
     """
     typed = _parsed(spark, tables_dir, output_dir, numbered=True).select("seq", "line_id", "file_name", "ts", "sensor", "value")
-    _, files = _inputs(spark, tables_dir)
+    all_lines, files = _inputs(spark, tables_dir)
     timed = typed.join(files.select("file_name", F.col("landed_at").alias("arrival_time")), "file_name", "left")
-    out = event_time.sliding_mean_processing_time(timed.where(F.col("arrival_time").isNotNull()), size, slide)
+    landed = timed.where(F.col("arrival_time").isNotNull())
+    out = event_time.sliding_mean_processing_time(landed, size, slide, n_rows=all_lines.count())
     if output_dir:
         writers.write_readings_csv(out, f"{output_dir}/readings")
         writers.write_table(timed.where(F.col("arrival_time").isNull()).drop("arrival_time"), f"{output_dir}/unlanded")
