@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.blocks import BLOCK, assign_blocks, plan_blocks
+from gaugeflow.operators.blocks import BLOCK, WHOLE, split_large_keys
 from gaugeflow.operators.forecast import usable
 
 HISTORY = 20
@@ -22,6 +22,12 @@ def _last(values: Column, n: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - F.lit(n - 1), F.lit(1)), F.lit(n))
 
 
+def in_blocks(readings: DataFrame, rows_per_block: int | None = None) -> DataFrame:
+    """Readings with their block; sensors with no more rows than a block have a single one."""
+    cut = split_large_keys(readings, ["sensor"], F.col("seq"), rows_per_block)
+    return readings.withColumn(BLOCK, F.lit(WHOLE).cast("long")) if cut is None else cut
+
+
 def with_history(
     readings: DataFrame, n: int = HISTORY, earlier: DataFrame | None = None, rows_per_block: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -29,14 +35,14 @@ def with_history(
 
     ``earlier`` and the second table hold ``sensor, history``. Values must not be null.
     """
-    blocks = assign_blocks(readings, F.col("seq"), plan_blocks(readings, F.col("seq"), rows_per_block))
+    blocks = in_blocks(readings, rows_per_block)
     in_block = Window.partitionBy("sensor", BLOCK).orderBy("seq")
     local = blocks.withColumn("history", F.collect_list("value").over(in_block.rowsBetween(-n, -1)))
     is_last = F.lead("seq").over(in_block).isNull()
     ends = local.withColumn("_last", is_last).where("_last").select("sensor", BLOCK, _last(F.concat("history", F.array("value")), n).alias("end"))
     if earlier is not None:
         known = earlier.join(readings.select("sensor").distinct(), "sensor", "left_semi")
-        ends = ends.unionByName(known.select("sensor", F.lit(-1).cast("long").alias(BLOCK), F.col("history").alias("end")))
+        ends = ends.unionByName(known.select("sensor", F.lit(WHOLE - 1).cast("long").alias(BLOCK), F.col("history").alias("end")))
     # Each block adds at least one value, so the n blocks before one hold all that can count.
     of_sensor = Window.partitionBy("sensor").orderBy(BLOCK)
     before = _last(F.flatten(F.collect_list("end").over(of_sensor.rowsBetween(-n, -1))), n)
