@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from gaugeflow.operators.joins import attach_per_key
+from gaugeflow.session import LISTING_TASKS_CONF
 from gaugeflow.streaming import sinks, sources
 from tests.frames import assert_same_rows
 
@@ -40,6 +41,16 @@ def test_landing_folder_lines_keep_every_byte(spark, tmp_path):
     assert set(landed) == {"gw1/a.csv", "gw1/b.csv"}
 
 
+def test_landed_files_are_split_once_and_listed_by_few_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"1,s1,2\n3,s2,4\n")
+    spark.conf.set(LISTING_TASKS_CONF, "10000")
+    got = sources.landed_text(spark, str(tmp_path))
+    assert int(spark.conf.get(LISTING_TASKS_CONF)) == 4 * spark.sparkContext.defaultParallelism
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    for_each_line = plan[: plan.index("Generate")]
+    assert "split(" not in for_each_line and "regexp_extract(" not in for_each_line
+
+
 def test_replayed_batch_replaces_its_output(spark, tmp_path):
     out = str(tmp_path / "out")
     write = sinks.fan_out_batches({out: (lambda b: b, sinks.write_parquet)})
