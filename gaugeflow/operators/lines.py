@@ -52,6 +52,16 @@ def file_offsets(
     return scanned.select("file_name", "n_lines", F.coalesce("offset", F.lit(0)).cast("long").alias("offset"))
 
 
+# Lines that one task numbers, about; it sorts them in memory.
+LINES_PER_TASK = 500_000
+
+
+def _numbering_tasks(lines: DataFrame) -> int | None:
+    """Tasks that keep the lines of each bounded; None where the session's number of partitions does."""
+    tasks = lines.count() // LINES_PER_TASK + 1
+    return tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def number_lines(
     lines: DataFrame,
     files: DataFrame,
@@ -73,6 +83,7 @@ def number_lines(
         aggs=[Running("seq", "count", F.lit(1), inclusive=False)],
         rows_per_block=rows_per_block,
         init=offsets,
+        tasks=_numbering_tasks(lines),
     )
     return numbered.withColumn("seq", F.col("seq").cast("long"))
 

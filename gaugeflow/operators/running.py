@@ -121,13 +121,15 @@ def running_scan(
     plan: BlockPlan | None = None,
     init: DataFrame | None = None,
     rows_per_key: int | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add one column per ``aggs`` entry holding its running value on each row.
 
     Rows with a null key are scanned together, in one task, and start from no
     state. ``order`` should identify rows uniquely within a key; its first
     column defines the blocks. ``plan`` may be passed to reuse cut points, and
-    ``rows_per_key`` where no key can have more rows than that.
+    ``rows_per_key`` where no key can have more rows than that. ``tasks`` is the
+    number of tasks that scan the rows; by default the session decides.
 
     ``init``, when given, is the state each key starts from: one row per key
     with the key columns, one column per aggregate (named as the aggregate) and
@@ -155,7 +157,8 @@ def running_scan(
     w_in = base.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_ex = base.rowsBetween(Window.unboundedPreceding, -1)
 
-    local = data.select(
+    dealt = data.repartition(tasks, *part) if tasks and part else data
+    local = dealt.select(
         "*", *[_local(a, w_in if a.inclusive else w_ex).alias(f"_l_{a.name}") for a in aggs]
     )
     if whole and init is None:
