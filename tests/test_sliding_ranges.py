@@ -2,7 +2,9 @@
 
 import random
 
-from gaugeflow.operators import event_time, history
+from pyspark.sql import functions as F
+
+from gaugeflow.operators import event_time, history, lines
 from gaugeflow.operators.blocks import BLOCK
 
 
@@ -25,3 +27,13 @@ def test_only_sensors_larger_than_a_block_are_cut(spark):
     cut = history.in_blocks(spark.createDataFrame(rows, "seq long, sensor string, value double"), 100)
     blocks = {row["sensor"]: row["n"] for row in cut.select("sensor", BLOCK).distinct().groupBy("sensor").count().withColumnRenamed("count", "n").collect()}
     assert blocks.pop("large") > 1 and set(blocks.values()) == {1}
+
+
+def test_numbering_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 10)
+    rows = [(i, f"f{i % 40:02d}", i // 40, "1,a,2") for i in range(2000)]
+    landed = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+    files = landed.select("file_name", F.timestamp_seconds(F.lit(0)).alias("landed_at")).distinct()
+    numbered = lines.number_lines(landed, files)
+    assert numbered.rdd.getNumPartitions() == 201
+    assert {(r.line_id, r.seq) for r in numbered.collect()} == {(i, i % 40 * 50 + i // 40) for i in range(2000)}
