@@ -19,9 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from gaugeflow.llm.common import documents, kept_in_worker, open_filesystem, shared_folder
@@ -30,6 +32,7 @@ from gaugeflow.llm.common import documents, kept_in_worker, open_filesystem, sha
 LEAST_SHARE = 1 / 50_000
 LEXICON_WORDS = 50_000
 _WORDS_HELD = 100_000
+_FREQUENT_HELD = 50_000
 _TEXTS_AT_ONCE = 500
 _COUNTED_AT_ONCE = 5_000_000
 # Characters that Python's split takes for white space and the tokenizer doesn't.
@@ -98,30 +101,50 @@ class Lexicon:
     def __init__(self, block) -> None:
         self._block = block
         states, arcs, words, id_bytes = struct.unpack_from(_HEADER, block)
-        view, at = memoryview(block), struct.calcsize(_HEADER)
+        at = struct.calcsize(_HEADER)
 
-        def numbers(count: int):
+        def numbers(count: int, kind: str = "<u4") -> np.ndarray:
             nonlocal at
-            at += 4 * count
-            return view[at - 4 * count : at].cast("I")
+            found = np.frombuffer(block, kind, count, at)
+            at += found.nbytes
+            return found
 
-        self._first_arc, self._targets, self._skipped = numbers(states + 1), numbers(arcs), numbers(arcs)
+        first_arc, self._targets, self._skipped = numbers(states + 1), numbers(arcs), numbers(arcs)
         self._offsets = numbers(words + 1)
-        self._ids, self._labels, self._finals = at, at + id_bytes, at + id_bytes + arcs
+        self._ids = at
+        at += id_bytes
+        labels, self._finals = numbers(arcs, "u1"), numbers(states, "u1")
         self._root = states - 1
+        # Arcs lie in order of state and letter, so both together find an arc. No state has the last one.
+        self._arcs = np.append(np.repeat(np.arange(states), np.diff(first_arc)) << 8 | labels, states << 8)
+
+    def find_all(self, words: list[bytes]) -> list[bytes | None]:
+        """Packed ids of each word, or None if the lexicon lacks it. All words are walked at once, letter by letter."""
+        lengths = np.array([len(word) for word in words], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        states, numbers = np.full(len(words), self._root), np.zeros(len(words), np.int64)
+        walking, depth = np.flatnonzero(lengths), 0
+        while len(walking):
+            wanted = states[walking] << 8 | letters[starts[walking] + depth]
+            arcs = np.searchsorted(self._arcs, wanted)
+            fits = self._arcs[arcs] == wanted
+            states[walking[~fits]] = -1
+            walking, arcs = walking[fits], arcs[fits]
+            numbers[walking] += self._skipped[arcs]
+            states[walking] = self._targets[arcs]
+            depth += 1
+            walking = walking[lengths[walking] > depth]
+        found = np.flatnonzero((states >= 0) & (self._finals[states] == 1))
+        ids: list[bytes | None] = [None] * len(words)
+        firsts, ends = (self._ids + self._offsets[numbers[found] + i].astype(np.int64) for i in (0, 1))
+        for i, first, end in zip(found.tolist(), firsts.tolist(), ends.tolist()):
+            ids[i] = self._block[first:end]
+        return ids
 
     def find(self, word: bytes) -> bytes | None:
         """Packed ids of a word, or None if the lexicon lacks it."""
-        state, number, labels = self._root, 0, self._labels
-        for i in range(len(word)):
-            arc = self._block.find(word[i : i + 1], labels + self._first_arc[state], labels + self._first_arc[state + 1]) - labels
-            if arc < 0:
-                return None
-            number += self._skipped[arc]
-            state = self._targets[arc]
-        if not self._block[self._finals + state]:
-            return None
-        return self._block[self._ids + self._offsets[number] : self._ids + self._offsets[number + 1]]
+        return self.find_all([word])[0]
 
 
 def load_tokenizer(tokenizer_json: str) -> Tokenizer:
@@ -163,12 +186,13 @@ def merge_words(tokenizer: Tokenizer, stems: list[str], ends: np.ndarray) -> lis
 
 
 class TextEncoder:
-    """Encodes texts word by word; the ids of words met lately are kept, up to a fixed number."""
+    """Encodes texts word by word; the ids of words met lately are kept, up to a fixed number, those of the lexicon's words the longest."""
 
     def __init__(self, tokenizer_json: str, lexicon: Lexicon) -> None:
         self._tokenizer = load_tokenizer(tokenizer_json)
         self._lexicon = lexicon
         self._known: dict[str, bytes] = {}
+        self._frequent: dict[str, bytes] = {}
         self._ends = word_ends(self._tokenizer)
         self._signs = {"": b""} | {x: _pack(self._tokenizer.encode(x, add_special_tokens=False).ids) for x in _SIGNS}
         added = json.loads(tokenizer_json)["added_tokens"]
@@ -178,7 +202,7 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; null texts have none."""
         if len(self._known) > _WORDS_HELD:
-            self._known = {}
+            self._known = self._frequent.copy()
         split = [self._split(text or "") for text in texts]
         self._learn({word for words in split if words is not None for word in words if word not in self._known})
         known = self._known.__getitem__
@@ -207,18 +231,17 @@ class TextEncoder:
             else:
                 plain.append((word, stem, sign))
                 stems[stem] = b""
-        unseen = []
-        for stem in stems:
-            ids = self._lexicon.find(stem.encode())
-            if ids is None:
-                unseen.append(stem)
-            else:
-                stems[stem] = ids
+        found = self._lexicon.find_all([stem.encode() for stem in stems])
+        frequent = {stem: ids for stem, ids in zip(stems, found) if ids is not None}
+        unseen = [stem for stem in stems if stem not in frequent]
+        stems.update(frequent)
         for at in range(0, len(unseen), _MERGED_AT_ONCE):
             part = unseen[at : at + _MERGED_AT_ONCE]
             stems.update(zip(part, merge_words(self._tokenizer, part, self._ends)))
         for word, stem, sign in plain:
             self._known[word] = stems[stem] + self._signs[sign]
+            if stem in frequent and len(self._frequent) < _FREQUENT_HELD:
+                self._frequent[word] = self._known[word]
         for at in range(0, len(odd), _MERGED_AT_ONCE):
             part = odd[at : at + _MERGED_AT_ONCE]
             for word, found in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -301,15 +324,26 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, decoded: bool = False) ->
     def coders() -> tuple[TextEncoder, TextDecoder | None]:
         return _load_encoder(lexicon, shared.value), TextDecoder(shared.value) if decoded else None
 
-    @F.pandas_udf("token_ids binary, decoded string")
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        encoder, decoder = kept_in_worker(f"{lexicon} {decoded}", coders)
-        parts = (encoder.encode(texts[at : at + _TEXTS_AT_ONCE].tolist()) for at in range(0, len(texts), _TEXTS_AT_ONCE))
-        ids = [found for part in parts for found in part]
-        return pd.DataFrame({"token_ids": ids, "decoded": [decoder.decode(found or b"") if decoder else None for found in ids]}, dtype=object)
-
-    found = docs.withColumn("_found", encode("text")).withColumn("token_ids", F.col("_found.token_ids"))
-    return (found.withColumn("decoded", F.col("_found.decoded")) if decoded else found).drop("_found")
+    added = ["token_ids", "decoded"] if decoded else ["token_ids"]
+    others = docs.drop(*added)
+    names = [*others.columns, *added]
+    text = names.index("text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            encoder, decoder = kept_in_worker(f"{lexicon} {decoded}", coders)
+            # Few texts at once, so that a worker never holds the ids and decoded texts of a whole batch.
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
+                ids = encoder.encode(part.column(text).to_pylist())
+                found = [pa.array(ids, pa.binary())]
+                if decoder:
+                    found.append(pa.array([decoder.decode(x) for x in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*part.columns, *found], names)
+
+    kinds = {"token_ids": T.BinaryType(), "decoded": T.StringType()}
+    schema = T.StructType([*others.schema.fields, *(T.StructField(name, kinds[name]) for name in added)])
+    return others.mapInArrow(encode, schema).select(*dict.fromkeys([*docs.columns, *added]))
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

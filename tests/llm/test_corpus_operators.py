@@ -218,6 +218,24 @@ def test_lexicon_finds_its_words_alone():
     lexicon = tokenizing.Lexicon(tokenizing.build_lexicon(list(words.items())))
     assert all(lexicon.find(w) == ids for w, ids in words.items())
     assert lexicon.find(b"") is None and lexicon.find(b"zz") is None
+    assert lexicon.find_all([b"zz", *words, b""]) == [None, *words.values(), None]
+
+
+def test_encoder_looks_up_frequent_words_once(monkeypatch):
+    tokenizer_json = open(os.environ["TOKENIZER_DIR"] + "/word_bpe_49k.json", encoding="utf-8").read()
+    tokenizer = tokenizing.load_tokenizer(tokenizer_json)
+    stems = ["the", "water"]
+    found = tokenizing.merge_words(tokenizer, stems, tokenizing.word_ends(tokenizer))
+    lexicon = tokenizing.Lexicon(tokenizing.build_lexicon([(x.encode(), ids) for x, ids in zip(stems, found)]))
+    walked, walk = [], lexicon.find_all
+    lexicon.find_all = lambda words: walked.extend(words) or walk(words)
+    monkeypatch.setattr(tokenizing, "_WORDS_HELD", 1)
+    encoder = tokenizing.TextEncoder(tokenizer_json, lexicon)
+    for text in ["The water, warmly", "the water, warmly", "The water, warmly"]:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode([text]) == [np.array(ids, "<u4").tobytes()]
+    # "the" is known with and without its capital; what the lexicon lacks is forgotten.
+    assert [walked.count(x) for x in (b"the", b"water", b"warmly")] == [2, 1, 3]
 
 
 def test_top_inner_products_match_brute_force(spark):
