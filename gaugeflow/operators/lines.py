@@ -53,13 +53,17 @@ def file_offsets(
 
 
 # Lines that one task numbers, about; it sorts them in memory.
-LINES_PER_TASK = 500_000
+LINES_PER_TASK = 250_000
 
 
 def _numbering_tasks(lines: DataFrame) -> int | None:
-    """Tasks that keep the lines of each bounded; None where the session's number of partitions does."""
+    """Tasks that keep the lines of each bounded; None where one for each core is enough.
+
+    The session's number of partitions keeps no such bound: adaptive execution
+    joins small ones, by their compressed size, until a task has millions of lines.
+    """
     tasks = lines.count() // LINES_PER_TASK + 1
-    return tasks if tasks > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    return tasks if tasks > lines.sparkSession.sparkContext.defaultParallelism else None
 
 
 def number_lines(

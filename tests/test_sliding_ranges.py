@@ -31,6 +31,20 @@ def test_only_sensors_larger_than_a_block_are_cut(spark):
 
 def test_numbering_takes_more_tasks_for_more_lines(spark, monkeypatch):
     monkeypatch.setattr(lines, "LINES_PER_TASK", 10)
+    _check_numbering(spark)
+
+
+def test_numbering_tasks_are_bounded_whatever_the_number_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 10)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        _check_numbering(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _check_numbering(spark):
     rows = [(i, f"f{i % 40:02d}", i // 40, "1,a,2") for i in range(2000)]
     landed = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
     files = landed.select("file_name", F.timestamp_seconds(F.lit(0)).alias("landed_at")).distinct()
