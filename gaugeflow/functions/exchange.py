@@ -1,10 +1,13 @@
-"""Exact doubles and integers between Spark and pandas.
+"""Exact doubles and integers between Spark and Python functions.
 
 Arrow hands a null double to pandas as NaN and turns a NaN coming back into
 null, and it turns integers beside a null into floats. Python functions here see
 Python semantics instead: a null is None, NaN stays NaN and integers stay exact. Inputs carry a null mask that restores None; double
 outputs travel as exact text (``repr``, ``NaN``, ``Infinity``) and are cast
 back, which round-trips every double.
+
+Functions of single rows need no pandas: Arrow's own values keep nulls, NaN and
+integers apart (``python_values``, ``arrow_batch``).
 """
 
 from __future__ import annotations
@@ -12,7 +15,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,3 +96,36 @@ def decode_doubles(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def as_schema(schema: str | T.StructType) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def python_values(column: pa.Array) -> list:
+    """The values of a column for Python functions; timestamps are pandas ones, in the session's time zone."""
+    if pa.types.is_timestamp(column.type):
+        local = pc.local_timestamp(column) if column.type.tz else column
+        return [None if v is pd.NaT else v for v in local.to_pandas()]
+    return column.to_pylist()
+
+
+def _arrow_column(values: Sequence[Any], kind: pa.DataType) -> pa.Array:
+    if pa.types.is_floating(kind):
+        return pa.array([None if v is None or v is pd.NA else float(v) for v in values], kind)
+    if pa.types.is_timestamp(kind) and kind.tz:
+        return pc.assume_timezone(pa.array(values, pa.timestamp(kind.unit), from_pandas=True), kind.tz)
+    return pa.array(values, kind, from_pandas=True)
+
+
+def arrow_batch(rows: Sequence[Sequence[Any]], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows that Python functions returned, as a batch of ``schema``."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([_arrow_column(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+
+def group_starts(keys: Sequence[pa.Array], last: Sequence[pa.Scalar] | None) -> np.ndarray:
+    """Positions of the rows whose keys differ from those of the row before; ``last`` has the keys before the first row."""
+    new = np.zeros(len(keys[0]), bool)
+    new[0] = last is None or any(not column[0].equals(value) for column, value in zip(keys, last))
+    for column in keys:
+        after, before = column[1:], column[:-1]
+        differs = pc.fill_null(pc.not_equal(after, before), False)
+        new[1:] |= pc.or_(differs, pc.xor(after.is_null(), before.is_null())).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new)

@@ -21,11 +21,16 @@ from dataclasses import dataclass
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugeflow.functions.exchange import (
+    arrow_batch,
+    group_starts,
+    python_values,
     as_schema as _as_schema,
     decode_doubles as _decode_doubles,
     double_names as _double_names,
@@ -97,10 +102,6 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 # ---------------------------------------------------------------- folds
 
 
-def _plain(v: Any) -> Any:
-    return v.item() if hasattr(v, "item") else v
-
-
 def _field_schema(df: DataFrame, fields: Sequence[str], prefix: str = "") -> list[T.StructField]:
     by_name = {f.name: f for f in df.schema.fields}
     return [T.StructField(f"{prefix}{f}", by_name[f].dataType, True) for f in fields]
@@ -121,54 +122,59 @@ def _scan_sorted(
     step: Callable[[Any, tuple], Any],
     finish: Callable[[tuple, Any], list | None],
     per_row: Callable[[Any, tuple], list | None] | None = None,
+    dealt: bool = False,
 ) -> DataFrame:
     """Walk each group's rows in ``order`` with per-group Python state.
 
-    Rows are hash-partitioned by ``groups`` and sorted within partitions, so
-    one ``mapInPandas`` pass visits every group's rows contiguously; the state
-    of the current group carries across Arrow batches. ``start(key, row)``
-    opens a group with its first row, ``step(state, row)`` folds a row,
-    ``finish(key, state)`` may emit the group's row, ``per_row(state, row)``
-    may emit a row after each step. Null doubles arrive as None, NaN as NaN.
+    Rows are hash-partitioned by ``groups`` (unless they are ``dealt`` so that
+    each group is in one partition) and sorted within partitions, so one
+    ``mapInArrow`` pass visits every group's rows contiguously; the state of the
+    current group carries across Arrow batches. ``start(key, row)`` opens a group
+    with its first row, ``step(state, row)`` folds a row, ``finish(key, state)``
+    may emit the group's row, ``per_row(state, row)`` may emit a row after each
+    step. Nulls arrive as None, NaN as NaN.
     """
     groups, order, fields = list(groups), list(order), list(fields)
     rows = data.select(*dict.fromkeys([*groups, *order, *fields]))
-    sorted_rows, doubles = _with_null_masks(rows.repartition(*[F.col(g) for g in groups]).sortWithinPartitions(*groups, *order))
-    width = len(groups)
-    out_doubles = _double_names(schema)
+    placed = rows if dealt else rows.repartition(*[F.col(g) for g in groups])
+    out_types = to_arrow_schema(schema)
 
-    def frame(rows: list) -> pd.DataFrame:
-        return _encode_doubles(pd.DataFrame(rows, columns=schema.names, dtype=object), out_doubles)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, key, state, out = None, None, None, []
+
+        def fold(state: Any, rows: list[tuple]) -> Any:
+            for row in rows:
+                state = step(state, row)
+                if per_row is not None and (emitted := per_row(state, row)) is not None:
+                    out.append(emitted)
+            return state
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, state, out = None, None, []
         for batch in batches:
-            batch = _python_nulls(batch, doubles)
-            for rec in batch[groups + fields].itertuples(index=False, name=None):
-                rec = tuple(_plain(v) for v in rec)
-                k, row = rec[:width], rec[width:]
-                if key is None or k != key:
-                    if key is not None:
-                        done = finish(key, state)
-                        if done is not None:
-                            out.append(done)
-                    key, state = k, start(k, row)
-                else:
-                    state = step(state, row)
-                if per_row is not None:
-                    emitted = per_row(state, row)
-                    if emitted is not None:
-                        out.append(emitted)
+            if not batch.num_rows:
+                continue
+            keys = [batch.column(g) for g in groups]
+            firsts = group_starts(keys, last)
+            last = [column[-1] for column in keys]
+            rows = list(zip(*[python_values(batch.column(f)) for f in fields]))
+            ends = [*firsts.tolist(), len(rows)]
+            state = fold(state, rows[: ends[0]])
+            opened = zip(*[python_values(column.take(firsts)) for column in keys])
+            for first, end, new in zip(ends, ends[1:], opened):
+                if key is not None and (done := finish(key, state)) is not None:
+                    out.append(done)
+                key, state = new, start(new, rows[first])
+                if per_row is not None and (emitted := per_row(state, rows[first])) is not None:
+                    out.append(emitted)
+                if end > first + 1:
+                    state = fold(state, rows[first + 1 : end])
             if len(out) >= 10_000:
-                yield frame(out)
-                out = []
-        if key is not None:
-            done = finish(key, state)
-            if done is not None:
-                out.append(done)
-        yield frame(out)
+                yield arrow_batch(out, out_types)
+                out.clear()
+        if key is not None and (done := finish(key, state)) is not None:
+            out.append(done)
+        yield arrow_batch(out, out_types)
 
-    return _decode_doubles(sorted_rows.mapInPandas(run, _transport_schema(schema)), schema)
+    return placed.sortWithinPartitions(*groups, *order).mapInArrow(run, schema)
 
 
 def reduce_rows(
@@ -351,6 +357,8 @@ def aggregate_rows(
     order: str = "seq",
     fields: Sequence[str] = ("ts", "sensor", "value"),
     rows_per_block: int | None = None,
+    rows_per_group: int | None = None,
+    dealt: bool = False,
 ) -> DataFrame:
     """Apply ``agg`` per group (Columns may be window expressions), rows added in ``order``.
 
@@ -358,6 +366,10 @@ def aggregate_rows(
     the output row. Groups with more rows than a block build one for each block
     and combine them with ``merge`` in block order. Output: the group columns (Column groups named ``_g<i>``)
     plus ``result_schema``.
+
+    ``rows_per_group`` is a bound on a group's rows, where one is known, which
+    saves counting them. Rows that are ``dealt`` so that each group is in one
+    partition aren't shuffled again, unless groups are cut into blocks.
     """
     named = []
     data = df
@@ -370,13 +382,14 @@ def aggregate_rows(
             named.append(g)
     key_fields = _field_schema(data, named)
     out_schema = T.StructType([*key_fields, *agg.result_schema.fields])
-    split = split_large_keys(data, named, F.col(order), rows_per_block)
+    split = split_large_keys(data, named, F.col(order), rows_per_block, rows_per_key=rows_per_group)
     if split is None:
         return _scan_sorted(
             data, named, [order], fields, out_schema,
             start=lambda k, row: agg.add(agg.create(), row),
             step=agg.add,
             finish=lambda k, acc: [*k, *agg.result(acc)],
+            dealt=dealt,
         )
     acc_names = agg.acc_schema.names
     partial_schema = T.StructType([*key_fields, T.StructField(BLOCK, T.LongType()), *agg.acc_schema.fields])

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeflow.functions.parsing import STRIP_CHARS, TS_PATTERN, VALUE_PATTERN
-from gaugeflow.operators import custom
+from gaugeflow.functions.windows import tumbling_start
+from gaugeflow.operators import custom, event_time
 from gaugeflow.sources import tables
 
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
@@ -124,13 +125,18 @@ MEAN = custom.UserAggregate(
 def custom_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean per sensor over sliding 3-second arrival windows through a user aggregate."""
     r = tables.readings(spark, tables_dir).select("seq", "ts", "sensor", "value", "arrival_time")
-    r = r.where(F.col("value").isNotNull())
-    windows = F.window("arrival_time", "3 seconds", "1 second")
-    out = custom.aggregate_rows(r, MEAN, [windows.getField("start"), "sensor"], fields=("ts", "value"))
+    arrival, size, slide = F.unix_micros("arrival_time"), 3_000_000, 1_000_000
+    # No window holds more readings than the fullest two stretches of its length.
+    stretches = r.groupBy(tumbling_start(arrival, size)).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.sum("n")).first()
+    fullest, n_rows = (n or 0 for n in stretches)
+    windows = event_time.in_sliding_windows(r, arrival, size, slide, n_rows=n_rows)
+    out = custom.aggregate_rows(
+        windows, MEAN, ["_start", "sensor"], fields=("ts", "value"), rows_per_group=2 * fullest, dealt=True
+    )
     return out.select(
         "sensor",
-        F.col("_g0").alias("window_start"),
-        (F.col("_g0") + F.expr("INTERVAL 3 SECONDS")).alias("window_end"),
+        F.timestamp_micros("_start").alias("window_start"),
+        F.timestamp_micros(F.col("_start") + F.lit(size)).alias("window_end"),
         "ts",
         "value",
         "n",

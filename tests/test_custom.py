@@ -76,6 +76,21 @@ def test_user_aggregate_matches_sliding_mean(spark, sf0001):
     assert_same_rows(got, want, ["sensor", "window_start"])
 
 
+def test_user_aggregate_deals_readings_out_by_their_number(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(event_time, "ROWS_PER_TASK", 500)
+    n_rows = tables.readings(spark, sf0001).where(F.col("value").isNotNull()).count()
+    got = cq.custom_aggregate(spark, sf0001)
+    assert got.rdd.getNumPartitions() == n_rows // 500 + 1
+    assert_same_rows(got, q.sliding_window_mean(spark, sf0001), ["sensor", "window_start"])
+
+
+def test_folds_keep_nulls_nan_and_times(spark):
+    rows = spark.sql("""SELECT * FROM VALUES (1L, 'a', 5L, double('NaN'), timestamp'2025-06-02 01:00:00'), (2L, 'a', NULL, NULL, NULL),
+        (3L, NULL, 7L, 1.5D, timestamp'2025-06-02 02:00:00'), (4L, NULL, 8L, NULL, NULL) AS t(seq, sensor, ts, value, at)""")
+    got = custom.reduce_rows(rows, lambda a, b: b, fields=("ts", "value", "at"))
+    assert_same_rows(got, rows.drop("sensor"), ["seq"], rel=0.0)
+
+
 def test_reducer_on_made_up_ties_keeps_later_arrival(spark):
     # Made-up readings: disorder, a tie on the minimum and a window boundary.
     rows = [(0, 5, "a", 7.0), (1, 3, "a", 2.0), (2, 4, "a", 2.0), (3, 3, "b", -1.0),
